@@ -15,7 +15,9 @@ in one task, so the rank is found with a distributed selection instead:
    partition is a *slice*: a contiguous value range of one or more groups.
    A group that holds a third of all values is spread over a third of the
    slices, so no task ever holds a whole large group.
-4. Per-slice counts give each slice's offset within its group (a window over
+4. The sliced values are checkpointed, so that every later step sees the
+   same slice of each value.
+5. Per-slice counts give each slice's offset within its group (a window over
    at most one row per slice). Only the slices that contain a target rank
    are kept; a running sum inside those slices finds the values at the
    target ranks.
@@ -120,12 +122,16 @@ def exact_profile(
               .select(_KEY, _VAL, _CNT)
               .repartitionByRange(slices, _KEY, _VAL)
               .withColumn(_SLICE, F.spark_partition_id()))
-    # Both branches below must see the same slice of every value. Within one
-    # query Spark reuses the range exchange, so they do; if exchange reuse is
-    # switched off, the slices are pinned by a reliable checkpoint instead.
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        checkpoint_root(df.sparkSession)
-        ranked = ranked.checkpoint(eager=True)
+    # Both branches below (slice totals, and the values inside target slices)
+    # must see the same slice of every value. A partition id is only stable
+    # for one read of one exchange: a second read may be planned differently
+    # (for example as a local read once the join below becomes a broadcast).
+    # A reliable checkpoint in the shared checkpoint folder pins the slices;
+    # it holds distinct values only and survives the loss of executors.
+    checkpoint_root(df.sparkSession)
+    pinned = ranked.checkpoint(eager=True)
+    # Fresh column identities keep joins with the other branches unambiguous.
+    ranked = pinned.select(*[F.col(c).alias(c) for c in pinned.columns])
 
     per_slice = ranked.groupBy(_KEY, _SLICE).agg(F.sum(_CNT).alias(_SLICE_N))
     before = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -48,13 +48,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet", cluster: bool = True) -> None:
     """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
 
-    Rows are first clustered by the partition columns, so each partition is
-    written as one file instead of one small file per task.
+    With ``cluster`` (for small derived tables) rows are first clustered by
+    the partition columns, so each partition is written as one file instead
+    of one small file per task. Raw rows are written as they are spread, so
+    that a partition holding a large share of them is still written by many
+    tasks.
     """
-    (df.repartition(*partition_by).write.format(fmt).mode("overwrite")
+    if cluster:
+        df = df.repartition(*partition_by)
+    (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 

@@ -6,6 +6,7 @@ from wattgrid.streaming.continuous import (
     maintain_minute_means,
     read_deduplicated,
     read_ingested,
+    read_minute_means,
 )
 from wattgrid.streaming.refresh import (
     read_appended,
@@ -20,6 +21,7 @@ __all__ = [
     "read_appended",
     "read_deduplicated",
     "read_ingested",
+    "read_minute_means",
     "refresh_power_and_activity",
     "refresh_power_profile",
 ]

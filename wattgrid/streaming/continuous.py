@@ -11,87 +11,62 @@
   appear exactly once across restarts.
 * ``deduplicate_electricity``: keeps each physical reading once, with its
   earliest arrival time, however far apart its copies arrive. The stored
-  table itself is the state: each batch is merged into the date partitions
+  table itself is the state: each batch is merged into the day partitions
   it touches (``min(received_at)`` per reading), and that merge is
   idempotent, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wattgrid.functions.time import floor_minute, wall_date
+from wattgrid.functions.time import wall_date
 from wattgrid.operators.dedup import keep_earliest
 from wattgrid.plans.power import READING_IDENTITY
-from wattgrid.session import checkpoint_root
 from wattgrid.sources.schemas import ELECTRICITY_SCHEMA
 from wattgrid.sources.store import overwrite_partitions, path_exists
-from wattgrid.streaming.refresh import _run, date_filter, read_appended
-
-DAY = "day"
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder before it overwrites its own input.
-
-    A merge reads the partitions it is about to replace; the reliable
-    checkpoint ends that dependency (and survives executor loss).
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _read_days(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
-    flt = date_filter(days, DAY)
-    if isinstance(flt, DataFrame):
-        return df.join(flt, df[DAY].eqNullSafe(flt[DAY]), "left_semi")
-    return df.where(flt)
+from wattgrid.streaming.refresh import (
+    DAY,
+    _start,
+    minute_means,
+    minute_table_schema,
+    read_appended,
+    run_until_idle,
+)
+from wattgrid.streaming.state import cut_lineage, merge_changed, read_partitions
 
 
 def maintain_minute_means(spark: SparkSession, source_path: str, schema: T.StructType,
-                          time_column: str, value: Column, output_column: str,
+                          time_column: str, value: str, output_column: str,
                           table_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding the mean of ``value`` per minute of ``time_column``.
 
     The table has columns ``minute``, ``output_column`` and the partition
     column ``day`` (date of the minute, null for the null minute).
     """
-    stream = read_appended(spark, source_path, schema)
-    means = (stream.groupBy(floor_minute(time_column).alias("minute"))
-             .agg(F.avg(value.cast("double")).alias(output_column)))
-    stored_schema = T.StructType([T.StructField("minute", T.TimestampNTZType()),
-                                  T.StructField(output_column, T.DoubleType()),
-                                  T.StructField(DAY, T.DateType())])
+    means = minute_means(read_appended(spark, source_path, schema), time_column, value,
+                         output_column)
+    table_schema = minute_table_schema(output_column)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("minute", output_column, wall_date("minute").alias(DAY)).persist()
+        changed = changed.persist()
         try:
-            if changed.isEmpty():
-                return
-            days = changed.select(DAY).distinct()
-            if path_exists(spark, table_path):
-                # Struct keys match null minutes too, so the null minute's new
-                # value replaces its old one like any other minute's.
-                key = F.struct("minute").alias("_key")
-                old = _read_days(spark, table_path, stored_schema, days).select("*", key)
-                kept = old.join(changed.select(key), "_key", "left_anti").drop("_key")
-                merged = kept.unionByName(changed)
-            else:
-                merged = changed
-            overwrite_partitions(_cut(merged), table_path, [DAY])
+            if not changed.isEmpty():
+                merge_changed(spark, table_path, table_schema, changed, ["minute"], DAY)
         finally:
             changed.unpersist()
 
-    def start():
-        writer = (means.writeStream.outputMode("update").foreachBatch(apply)
-                  .option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+    run_until_idle(lambda: _start(means, apply, checkpoint, "update", available_now))
 
-    _run(start)
+
+def read_minute_means(spark: SparkSession, table_path: str, output_column: str) -> DataFrame:
+    """The minute table kept by ``maintain_minute_means``, without its partition column."""
+    return (spark.read.schema(minute_table_schema(output_column)).parquet(table_path)
+            .select("minute", output_column))
+
+
+INGESTED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
 
 def ingest_electricity(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
@@ -103,13 +78,11 @@ def ingest_electricity(spark: SparkSession, source_path: str, table_path: str, c
     def start():
         writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("date")
                   .option("checkpointLocation", checkpoint).option("path", table_path))
-        writer = writer.trigger(availableNow=True) if available_now else writer
+        if available_now:
+            writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    _run(start)
-
-
-INGESTED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    run_until_idle(start)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -118,42 +91,41 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*INGESTED_SCHEMA.fieldNames()))
 
 
+DEDUPLICATED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+
+
 def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: str,
                             checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding each electricity reading once, earliest arrival kept.
 
-    The table is partitioned by ``date`` (reading date), so each batch only
-    reads and rewrites the dates it touches.
+    The table is partitioned by ``day`` (reading date), so each batch only
+    reads and rewrites the days it touches.
     """
-    columns = list(READING_IDENTITY) + ["received_at"]
-    stored_schema = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+    identity = list(READING_IDENTITY)
+    columns = DEDUPLICATED_SCHEMA.fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = keep_earliest(batch, READING_IDENTITY, "received_at") \
-            .withColumn(DAY, wall_date("timestamp")).persist()
+        fresh = (keep_earliest(batch, identity, "received_at")
+                 .withColumn(DAY, wall_date("timestamp")).select(*columns).persist())
         try:
             if fresh.isEmpty():
                 return
             if path_exists(spark, table_path):
                 days = fresh.select(DAY).distinct()
-                before = _read_days(spark, table_path, stored_schema, days)
-                merged = keep_earliest(before.unionByName(fresh), list(READING_IDENTITY) + [DAY],
-                                       "received_at")
+                before = read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
+                merged = keep_earliest(before.unionByName(fresh), identity + [DAY], "received_at")
             else:
                 merged = fresh
-            overwrite_partitions(_cut(merged.select(*columns, DAY)), table_path, [DAY])
+            overwrite_partitions(cut_lineage(merged.select(*columns)), table_path, [DAY],
+                                 cluster=False)
         finally:
             fresh.unpersist()
 
-    def start():
-        writer = (read_appended(spark, source_path, ELECTRICITY_SCHEMA).writeStream
-                  .foreachBatch(apply).option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-
-    _run(start)
+    run_until_idle(lambda: _start(read_appended(spark, source_path, ELECTRICITY_SCHEMA), apply,
+                                  checkpoint, "append", available_now))
 
 
 def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
-    return spark.read.schema(schema).parquet(table_path).select(*ELECTRICITY_SCHEMA.fieldNames())
+    """The table kept by ``deduplicate_electricity``, columns as in the source."""
+    return (spark.read.schema(DEDUPLICATED_SCHEMA).parquet(table_path)
+            .select(*ELECTRICITY_SCHEMA.fieldNames()))

@@ -1,22 +1,29 @@
 """Keep the stored derived tables current as source rows arrive.
 
 The sources are append-only folders of Parquet files. Rows may arrive in
-any order and arbitrarily late, so no watermark is used (it would drop
-late rows) and no aggregation state is kept. Instead each micro-batch:
-
-1. lands its rows in a copy of the source partitioned by reading date and
-   batch id (``<state>/landed/<source>/_date=.../_batch=.../``). Writing a
-   batch's own partitions with dynamic overwrite is idempotent, so a batch
-   replayed after a failure replaces its earlier attempt instead of adding
-   to it;
-2. recomputes the derived rows of the dates that batch touched (the null
-   date included) from the landed copy, reading only those date partitions;
-3. replaces exactly those date partitions of the stored table, and runs the
-   blocking non-empty check on the stored table.
-
-The checkpoint (one per input) records which files were consumed, so a
-restart resumes where it stopped; with ``availableNow`` a run consumes what
-has arrived and stops, and a run with nothing new writes nothing.
+any order and arbitrarily late, including rows without a time, so no
+watermark is used (it would drop late rows). Raw rows pass through one
+stateful streaming aggregation each, which compresses them to exactly what
+the derived table needs:
+
+* daily power profile: the count of every distinct ``(date, area, power)``
+  value. The state grows with the number of distinct readings values per
+  day, not with the number of rows. Each micro-batch merges the counts it
+  changed into a date-partitioned counts table, recomputes the profile of
+  the touched dates from those counts (exact percentiles need the whole
+  distribution of a date, which the counts are), and replaces only those
+  date partitions of the stored profile.
+* power and activity by minute: the running mean per minute of each input,
+  kept in one minute table per input (partitioned by day). After a batch of
+  either input, the touched days are re-aligned from both minute tables and
+  replace their day partitions of the stored table.
+
+After every update the blocking non-empty check runs on the stored table.
+The streaming checkpoint (one per input) versions the aggregation state
+together with the consumed files, so a restart resumes exactly where it
+stopped; merges write absolute values, so a replayed batch changes nothing.
+With ``availableNow`` a run consumes what has arrived and stops; a run
+with nothing new starts no batch and rewrites nothing.
 """
 
 from __future__ import annotations
@@ -24,28 +31,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattgrid.functions.time import wall_date
+from wattgrid.functions.time import floor_minute, wall_date
+from wattgrid.operators.align import Series, align
 from wattgrid.operators.checks import enforce
+from wattgrid.operators.profile import exact_profile
 from wattgrid.plans import assets
-from wattgrid.plans.alignment import power_activity_by_minute
-from wattgrid.plans.power import daily_power_profile
 from wattgrid.sources import keys as K
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
-from wattgrid.sources.store import TableStore, overwrite_partitions, path_exists
+from wattgrid.sources.store import TableStore, path_exists
+from wattgrid.streaming.state import merge_changed, read_partitions
 
 log = logging.getLogger("wattgrid.refresh")
 
-DATE = "_date"
-BATCH = "_batch"
-
-# The touched dates of one batch are collected to build a partition filter.
-# Dates are calendar days, so even a batch spanning years stays far below
-# this bound; above it the filter becomes a semi join instead.
-MAX_LISTED_DATES = 20_000
+DAY = "day"
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType,
@@ -57,76 +59,70 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def landed_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(DATE, T.DateType()),
-                                         T.StructField(BATCH, T.LongType())])
-
-
-def land_batch(batch: DataFrame, batch_id: int, time_column: str, landed_path: str) -> DataFrame:
-    """Write one batch into the landed copy; return the batch's distinct dates."""
-    rows = batch.select("*", wall_date(time_column).alias(DATE), F.lit(batch_id).cast("long").alias(BATCH))
-    overwrite_partitions(rows, landed_path, [DATE, BATCH])
-    return rows.select(DATE).distinct()
-
+def run_until_idle(start: Callable[[], object]) -> None:
+    """Start a streaming query and wait for it; re-raise its failure."""
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
-def date_filter(dates: DataFrame, column: str = DATE) -> Column | DataFrame:
-    """A partition filter selecting ``dates`` (null included)."""
-    listed = dates.limit(MAX_LISTED_DATES + 1).collect()
-    if len(listed) > MAX_LISTED_DATES:
-        return dates
-    values = [r[0] for r in listed]
-    cond = F.col(column).isin([v for v in values if v is not None]) if any(
-        v is not None for v in values) else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
 
+def _start(stream: DataFrame, apply, checkpoint: str, mode: str, available_now: bool):
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
-def read_landed(spark: SparkSession, landed_path: str, schema: T.StructType,
-                dates: DataFrame) -> DataFrame:
-    """Rows of the landed copy on the given dates, reading only their partitions."""
-    df = spark.read.schema(landed_schema(schema)).parquet(landed_path)
-    flt = date_filter(dates)
-    if isinstance(flt, DataFrame):
-        return df.join(flt, df[DATE].eqNullSafe(flt[DATE]), "left_semi")
-    return df.where(flt)
 
-
-def _run(query_builder: Callable[[], object]) -> None:
-    query = query_builder()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+VALUE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.DateType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("power", T.DoubleType()),
+    T.StructField("rows", T.LongType()),
+])
 
 
 def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: TableStore,
                           state_dir: str, available_now: bool = True) -> None:
     """Apply newly arrived electricity rows to the stored daily power profile."""
-    landed = f"{state_dir}/landed/electricity"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    counts_path = f"{state_dir}/value_counts/electricity"
+    stream = read_appended(spark, electricity_path, ELECTRICITY_SCHEMA)
+    counts = (stream.groupBy(wall_date("timestamp").alias("timestamp"), F.col("area"),
+                             F.col("power").cast("double").alias("power"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         try:
-            dates = land_batch(batch, batch_id, "timestamp", landed).persist()
-            if dates.isEmpty():
+            if changed.isEmpty():
                 return
-            rows = read_landed(spark, landed, ELECTRICITY_SCHEMA, dates)
-            profile = daily_power_profile(rows)
-            outputs.replace_partitions(profile, K.POWER_BY_AREA_AND_DATE, [assets.PROFILE_PARTITION])
+            merged = merge_changed(spark, counts_path, VALUE_COUNTS_SCHEMA, changed,
+                                   ["timestamp", "area", "power"], "timestamp")
+            profile = exact_profile(merged, ["timestamp", "area"], "power", weight="rows")
+            outputs.replace_partitions(profile, K.POWER_BY_AREA_AND_DATE,
+                                       [assets.PROFILE_PARTITION])
             result = enforce(assets.power_profile_check(spark, outputs),
                              f"{K.POWER_BY_AREA_AND_DATE} not empty")
             log.info("batch %d: profile holds %d rows", batch_id, result["row_count"])
         finally:
-            batch.unpersist()
+            changed.unpersist()
+
+    run_until_idle(lambda: _start(counts, apply, f"{state_dir}/checkpoints/electricity",
+                                  "update", available_now))
+
+
+def minute_table_schema(column: str) -> T.StructType:
+    return T.StructType([T.StructField("minute", T.TimestampNTZType()),
+                         T.StructField(column, T.DoubleType()),
+                         T.StructField(DAY, T.DateType())])
 
-    def start():
-        writer = (read_appended(spark, electricity_path, ELECTRICITY_SCHEMA).writeStream
-                  .foreachBatch(apply)
-                  .option("checkpointLocation", f"{state_dir}/checkpoints/electricity"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
 
-    _run(start)
+def minute_means(stream: DataFrame, time_column: str, value: str, column: str) -> DataFrame:
+    """Streaming running mean of ``value`` per minute (update mode emits changed minutes)."""
+    return (stream.groupBy(floor_minute(time_column).alias("minute"))
+            .agg(F.avg(F.col(value).cast("double")).alias(column))
+            .select("minute", column, wall_date("minute").alias(DAY)))
 
 
 def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activity_path: str,
@@ -134,46 +130,46 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
     """Apply newly arrived rows of either input to the stored minute table.
 
     The inputs are consumed one after the other, each with its own
-    checkpoint; each batch recomputes the days it touched from the landed
-    copies of both inputs, so the order does not change the final table.
+    checkpoint and minute table. Each batch re-aligns the days it touched
+    from both minute tables, so the order of arrivals does not change the
+    final table.
     """
-    landed = {"electricity": f"{state_dir}/landed/electricity",
-              "activity": f"{state_dir}/landed/activity"}
-
-    def recompute(dates: DataFrame) -> None:
-        e = read_landed(spark, landed["electricity"], ELECTRICITY_SCHEMA, dates) \
-            if _has_data(spark, landed["electricity"]) else _empty(spark, ELECTRICITY_SCHEMA)
-        a = read_landed(spark, landed["activity"], ACTIVITY_SCHEMA, dates) \
-            if _has_data(spark, landed["activity"]) else _empty(spark, ACTIVITY_SCHEMA)
-        rows = power_activity_by_minute(e, a, sort=False)
-        stored = rows.select(*assets.MINUTE_SCHEMA.fieldNames(),
-                             wall_date("minute").alias(assets.MINUTE_PARTITION))
-        outputs.replace_partitions(stored, K.POWER_AND_ACTIVITY_BY_MINUTE, [assets.MINUTE_PARTITION])
+    inputs = {
+        "electricity": (electricity_path, ELECTRICITY_SCHEMA, "timestamp", "power", "avg_power"),
+        "activity": (activity_path, ACTIVITY_SCHEMA, "TIMESTAMP", "RAW_INTENSITY",
+                     "avg_raw_intensity"),
+    }
+    tables = {name: f"{state_dir}/minutes/{name}" for name in inputs}
+
+    def realign(days: DataFrame) -> None:
+        series = []
+        for name, (_, _, _, _, column) in inputs.items():
+            schema = minute_table_schema(column)
+            if path_exists(spark, tables[name]):
+                minutes = read_partitions(spark, tables[name], schema, DAY, days)
+            else:
+                minutes = spark.createDataFrame([], schema)
+            series.append(Series(minutes.select("minute", column), means={column: F.col(column)}))
+        rows = align(series, ["minute"]).select(
+            *assets.MINUTE_SCHEMA.fieldNames(), wall_date("minute").alias(assets.MINUTE_PARTITION))
+        outputs.replace_partitions(rows, K.POWER_AND_ACTIVITY_BY_MINUTE, [assets.MINUTE_PARTITION])
         enforce(assets.power_and_activity_check(spark, outputs),
                 f"{K.POWER_AND_ACTIVITY_BY_MINUTE} not empty")
 
-    def apply_for(name: str, time_column: str):
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+    def apply_for(name: str, column: str):
+        def apply(changed: DataFrame, batch_id: int) -> None:
+            changed = changed.persist()
             try:
-                dates = land_batch(batch, batch_id, time_column, landed[name]).persist()
-                if not dates.isEmpty():
-                    recompute(dates)
+                if changed.isEmpty():
+                    return
+                merged = merge_changed(spark, tables[name], minute_table_schema(column), changed,
+                                       ["minute"], DAY)
+                realign(merged.select(DAY).distinct())
             finally:
-                batch.unpersist()
+                changed.unpersist()
         return apply
 
-    for name, path, schema, ts in (("electricity", electricity_path, ELECTRICITY_SCHEMA, "timestamp"),
-                                   ("activity", activity_path, ACTIVITY_SCHEMA, "TIMESTAMP")):
-        _run(lambda: (read_appended(spark, path, schema).writeStream
-                      .foreachBatch(apply_for(name, ts))
-                      .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
-                      .trigger(availableNow=True).start()))
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], landed_schema(schema))
+    for name, (path, schema, ts, value, column) in inputs.items():
+        means = minute_means(read_appended(spark, path, schema), ts, value, column)
+        run_until_idle(lambda: _start(means, apply_for(name, column),
+                                      f"{state_dir}/checkpoints/{name}", "update", True))
