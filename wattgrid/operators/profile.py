@@ -205,7 +205,8 @@ def approx_profile(
     for name, q in quantiles:
         r = target_rank(n, q)
         idx = F.least(F.greatest(
-            F.round((r.cast("double") + F.lit(0.5)) * F.lit(float(grid)) / m.cast("double"), 0)
+            F.round(F.try_divide((r.cast("double") + F.lit(0.5)) * F.lit(float(grid)),
+                                 m.cast("double")), 0)
             .cast("int"), F.lit(0)), F.lit(grid))
         pick = (F.when(n == 0, F.lit(None).cast("double"))
                 .when(r >= m, F.lit(float("nan")))

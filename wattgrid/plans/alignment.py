@@ -151,9 +151,11 @@ def daily_power_activity_correlation(electricity: DataFrame, activity: DataFrame
     p, a = F.col("avg_power"), F.col("avg_raw_intensity")
     paired = aligned.where(F.col(MINUTE).isNotNull() & p.isNotNull() & a.isNotNull()
                            & ~F.isnan(p) & ~F.isnan(a))
+    # Built from population moments with a guarded division: the built-in
+    # corr raises on a zero variance when ANSI mode is on.
     daily = paired.groupBy(wall_date(MINUTE).alias("date")).agg(
         F.count(F.lit(1)).alias("minutes"),
-        F.corr(p, a).alias("_corr"),
+        F.try_divide(F.covar_pop(p, a), F.sqrt(F.var_pop(p) * F.var_pop(a))).alias("_corr"),
         F.min(p).alias("_p_lo"), F.max(p).alias("_p_hi"),
         F.min(a).alias("_a_lo"), F.max(a).alias("_a_hi"))
     defined = ((F.col("minutes") >= 2) & (F.col("_p_lo") < F.col("_p_hi"))
