@@ -9,7 +9,8 @@ import pytest
 from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
 from wattgrid import runs
 
-NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR)
+               if f.endswith(".sql") and "$" not in reference_sql(f[:-4]))
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -31,3 +32,32 @@ def test_power_activity_rows_sorted_nulls_first(spark, medium_dir):
     assert minutes[:len(nulls)] == nulls
     rest = minutes[len(nulls):]
     assert rest == sorted(rest)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dates_touched_after(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    cutoff = "2025-03-10 12:00:00"
+    df = runs.dates_touched_after(spark, folder, cutoff)
+    cols, expected = duckdb_rows(folder, reference_sql("dates_touched_after")
+                                 .replace("$cutoff", f"'{cutoff}'"))
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+@pytest.mark.parametrize("name", ["daily_power_profile_backfill",
+                                  "power_activity_by_minute_backfill"])
+def test_backfills(spark, medium_dir, scratch, name):
+    from wattgrid.plans import assets
+    from wattgrid.sources.folder import folder_sources, warehouse
+
+    store = warehouse(scratch)
+    build = (assets.build_power_profile if name.startswith("daily")
+             else assets.build_power_and_activity)
+    build(spark, folder_sources(medium_dir), store)
+    df = getattr(runs, name)(spark, medium_dir, "2025-03-30", "2025-04-02", store=store)
+    sql = (reference_sql(name).replace("$from_date", "'2025-03-30'")
+           .replace("$to_date", "'2025-04-02'"))
+    cols, expected = duckdb_rows(medium_dir, sql)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)

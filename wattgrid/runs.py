@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.checks import CheckFailed, ordered_percentiles
-from wattgrid.plans import alignment, assets, power, profiles, quality
+from wattgrid.plans import alignment, anomalies, assets, clusters, power, profiles, quality, samples
 from wattgrid.session import new_work_dir
 from wattgrid.sources import keys as K
 from wattgrid.sources.folder import folder_sources, read_source, warehouse
@@ -248,3 +248,21 @@ def power_activity_by_minute_backfill(spark: SparkSession, folder: str, from_dat
     """Recompute stored power and activity by minute for a day range, replacing only those days."""
     return assets.backfill_power_and_activity(spark, folder_sources(folder),
                                               store or warehouse_store(spark), from_date, to_date)
+
+
+# -- per-reading scores, load shapes, latest samples -----------------------
+
+def power_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every power reading scored against its plug's readings at the same hour of day."""
+    return anomalies.power_anomaly_scores(_e(spark, folder))
+
+
+def daily_load_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Area-days grouped into typical 24-hour load shapes."""
+    return clusters.daily_load_clusters(_e(spark, folder))
+
+
+def activity_sample_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last-delivered sample per wearable and minute, in file and row order."""
+    df = read_source(spark, folder, "activity_sample")
+    return samples.latest_samples(df, samples.file_arrival_order())

@@ -7,6 +7,8 @@ from wattgrid.streaming.continuous import (
     read_deduplicated,
     read_ingested,
     read_minute_means,
+    read_upserted,
+    upsert_activity_samples,
 )
 from wattgrid.streaming.refresh import (
     read_appended,
@@ -24,4 +26,6 @@ __all__ = [
     "read_minute_means",
     "refresh_power_and_activity",
     "refresh_power_profile",
+    "read_upserted",
+    "upsert_activity_samples",
 ]

@@ -14,17 +14,21 @@
   table itself is the state: each batch is merged into the day partitions
   it touches (``min(received_at)`` per reading), and that merge is
   idempotent, so a replayed batch changes nothing.
+* ``upsert_activity_samples``: one stored wearable sample per device and
+  minute, a re-synced sample replacing the one stored before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.time import wall_date
 from wattgrid.operators.dedup import keep_earliest
 from wattgrid.plans.power import READING_IDENTITY
-from wattgrid.sources.schemas import ELECTRICITY_SCHEMA
+from wattgrid.plans.samples import KEY, file_arrival_order, latest_samples
+from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.sources.store import overwrite_partitions, path_exists
 from wattgrid.streaming.refresh import (
     DAY,
@@ -129,3 +133,37 @@ def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``deduplicate_electricity``, columns as in the source."""
     return (spark.read.schema(DEDUPLICATED_SCHEMA).parquet(table_path)
             .select(*ELECTRICITY_SCHEMA.fieldNames()))
+
+
+UPSERTED_SCHEMA = T.StructType(
+    [T.StructField("minute", T.TimestampNTZType())] + ACTIVITY_SCHEMA.fields
+    + [T.StructField(DAY, T.DateType())])
+
+
+def upsert_activity_samples(spark: SparkSession, source_path: str, table_path: str,
+                            checkpoint: str, available_now: bool = True) -> None:
+    """Keep ``table_path`` holding the last-arrived sample per device and minute.
+
+    Each batch keeps its own latest sample per key (batch id, then file and
+    row order) and replaces those keys in the day partitions they fall in;
+    later batches always win. Replaying a batch writes the same rows again.
+    """
+    stream = read_appended(spark, source_path, ACTIVITY_SCHEMA).select(
+        "*", file_arrival_order().alias("_arrival"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest = (latest_samples(batch, F.col("_arrival"))
+                  .withColumn(DAY, wall_date("minute")).persist())
+        try:
+            if not latest.isEmpty():
+                merge_changed(spark, table_path, UPSERTED_SCHEMA, latest, KEY, DAY)
+        finally:
+            latest.unpersist()
+
+    run_until_idle(lambda: _start(stream, apply, checkpoint, "append", available_now))
+
+
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table kept by ``upsert_activity_samples``."""
+    return (spark.read.schema(UPSERTED_SCHEMA).parquet(table_path)
+            .select("minute", *ACTIVITY_SCHEMA.fieldNames()))
