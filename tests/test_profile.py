@@ -189,12 +189,18 @@ def read_schemas(df) -> list[str]:
     return re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
 
 
-def test_profile_plan_stays_in_the_jvm_and_prunes_columns(spark, medium_dir):
+def test_profile_plan_stays_in_the_jvm_and_reads_pinned_counts(spark, medium_dir):
     df = spark.read.parquet(f"{medium_dir}/electricity.parquet")
     out = daily_power_profile(df)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "MapInPandas" not in plan
-    schemas = read_schemas(out)
-    assert schemas, plan
-    for schema in schemas:
-        assert "energy" not in schema and "received_at" not in schema, schema
+    # after the counts are pinned, the raw table is not scanned again
+    assert not read_schemas(out), plan
+    assert "ExistingRDD" in plan
+
+
+def test_minute_plans_prune_columns(spark, medium_dir):
+    from wattgrid.plans.alignment import power_by_minute
+    df = spark.read.parquet(f"{medium_dir}/electricity.parquet")
+    schemas = read_schemas(power_by_minute(df))
+    assert schemas == ["struct<timestamp:timestamp_ntz,power:double>"]

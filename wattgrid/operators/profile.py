@@ -10,14 +10,14 @@ in one task, so the rank is found with a distributed selection instead:
 1. Count equal values per group (``(key, value) -> c``). Partial
    aggregation runs before the shuffle, so repeated values and hot keys
    shrink where they are read.
-2. Group totals (``n``, min, max, mean) come from those counts.
-3. The distinct values are range-partitioned on ``(key, value)``. Each
+2. The distinct values are range-partitioned on ``(key, value)``. Each
    partition is a *slice*: a contiguous value range of one or more groups.
    A group that holds a third of all values is spread over a third of the
    slices, so no task ever holds a whole large group.
-4. The sliced values are checkpointed, so that every later step sees the
-   same slice of each value.
-5. Per-slice counts give each slice's offset within its group (a window over
+3. The sliced counts are checkpointed, so that every later step sees the
+   same slice of each value, and the raw input is read once.
+4. Group totals (``n``, min, max, mean) come from the counts, and per-slice
+   counts give each slice's offset within its group (a window over
    at most one row per slice). Only the slices that contain a target rank
    are kept; a running sum inside those slices finds the values at the
    target ranks.
@@ -108,36 +108,40 @@ def exact_profile(
         F.coalesce(F.sum(F.when(F.col(_VAL).isNotNull(), F.col("_w"))), F.lit(0)).alias(_CNT),
         F.sum("_w").alias(_ROWS))
 
+    # Range-partition the counts into slices and pin them with a reliable
+    # checkpoint (see below). Rows of null values stay in: they keep their
+    # group present and carry its row count, and sort before every value.
+    sliced = (counts.repartitionByRange(slices, _KEY, _VAL)
+              .withColumn(_SLICE, F.spark_partition_id()))
+    # Every later step (group totals, slice totals, the values inside target
+    # slices) must see the same slice of every value. A partition id is only
+    # stable for one read of one exchange: a second read may be planned
+    # differently (for example as a local read once a join becomes a
+    # broadcast). The checkpoint in the shared checkpoint folder pins the
+    # slices, lets the raw input be scanned only once, holds distinct values
+    # only, and survives the loss of executors.
+    checkpoint_root(df.sparkSession)
+    pinned = sliced.checkpoint(eager=True)
+    # Fresh column identities keep joins between the branches unambiguous.
+    sliced = pinned.select(*[F.col(c).alias(c) for c in pinned.columns])
+
     v = F.col(_VAL)
     weighted = v.cast("double") * F.col(_CNT)
-    stats = counts.groupBy(_KEY).agg(
+    stats = sliced.groupBy(_KEY).agg(
         F.sum(_CNT).alias(_N),
         F.sum(_ROWS).alias(_ROWS),
         F.min(v).alias("min"),
         nan_aware_max(v, fractional).alias("max"),
         F.try_divide(F.sum(weighted), F.sum(_CNT).cast("double")).alias("mean"),
     )
-
-    ranked = (counts.where(F.col(_CNT) > 0)
-              .select(_KEY, _VAL, _CNT)
-              .repartitionByRange(slices, _KEY, _VAL)
-              .withColumn(_SLICE, F.spark_partition_id()))
-    # Both branches below (slice totals, and the values inside target slices)
-    # must see the same slice of every value. A partition id is only stable
-    # for one read of one exchange: a second read may be planned differently
-    # (for example as a local read once the join below becomes a broadcast).
-    # A reliable checkpoint in the shared checkpoint folder pins the slices;
-    # it holds distinct values only and survives the loss of executors.
-    checkpoint_root(df.sparkSession)
-    pinned = ranked.checkpoint(eager=True)
-    # Fresh column identities keep joins with the other branches unambiguous.
-    ranked = pinned.select(*[F.col(c).alias(c) for c in pinned.columns])
+    ranked = sliced.where(F.col(_CNT) > 0).select(_KEY, _VAL, _CNT, _SLICE)
 
     per_slice = ranked.groupBy(_KEY, _SLICE).agg(F.sum(_CNT).alias(_SLICE_N))
-    before = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(_KEY)
+    before = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     targets = (per_slice
                .withColumn(_OFFSET, F.coalesce(F.sum(_SLICE_N).over(before), F.lit(0)))
-               .join(stats.select(_KEY, _N), _KEY))
+               .withColumn(_N, F.sum(_SLICE_N).over(group)))
     holds = F.lit(False)
     for name, q in quantiles:
         t = f"_t_{name}"
@@ -171,7 +175,7 @@ def approx_profile(
     value: str,
     quantiles: Sequence[tuple[str, float]] = DEFAULT_QUANTILES,
     accuracy: int = 10_000,
-    grid: int = 1000,
+    grid: int = 500,
 ) -> DataFrame:
     """Like ``exact_profile`` with approximate percentiles, in one aggregation.
 
