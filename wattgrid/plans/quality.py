@@ -39,24 +39,27 @@ def electricity_quality_report(electricity: DataFrame) -> DataFrame:
     """Counts of missing, invalid and repeated readings, in one row.
 
     ``repeated_rows`` is the row count minus the number of distinct rows
-    over all eight columns (null equals null, NaN equals NaN). The distinct
-    rows are counted with a partial aggregation, so repeats collapse before
-    the shuffle.
+    over all eight columns (null equals null, NaN equals NaN). Everything is
+    counted from the distinct rows and their multiplicities: one
+    aggregation with partial aggregation before its shuffle, so repeats
+    collapse where they are read, then one small global sum.
     """
+    distinct = distinct_rows(electricity, ELECTRICITY_COLUMNS)
+    copies = F.col("_copies")
     p = F.col("power")
-    counts = electricity.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        count_if(F.col("area").isNull()).alias("null_area"),
-        count_if(p.isNull()).alias("null_power"),
-        count_if(F.isnan(p)).alias("nan_power"),
-        count_if((p < 0) & ~F.isnan(p)).alias("negative_power"),
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
+
+    return distinct.agg(
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.col("timestamp").isNull()).alias("null_timestamp"),
+        rows_where(F.col("area").isNull()).alias("null_area"),
+        rows_where(p.isNull()).alias("null_power"),
+        rows_where(F.isnan(p)).alias("nan_power"),
+        rows_where((p < 0) & ~F.isnan(p)).alias("negative_power"),
+        (F.coalesce(F.sum(copies), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
     )
-    distinct = distinct_rows(electricity, ELECTRICITY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_distinct"))
-    return counts.crossJoin(distinct).select(
-        "row_count", "null_timestamp", "null_area", "null_power", "nan_power", "negative_power",
-        (F.col("row_count") - F.col("_distinct")).alias("repeated_rows"))
 
 
 def daily_row_counts(sources: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -92,22 +95,21 @@ def orphan_device_readings(readings: Mapping[str, DataFrame], devices: DataFrame
     """Readings whose device is missing from the registry, per reading table.
 
     Each table is first reduced to one row per device (partial aggregation
-    before the shuffle), so the anti join with the registry moves one row
-    per device, and a device sending a third of all readings costs nothing
+    before the shuffle), so the join with the registry moves one row per
+    device, and a device sending a third of all readings costs nothing
     extra. One row per table, even when counts are zero.
     """
-    registry = devices.select("device_id").distinct()
+    registry = devices.select("device_id").distinct().withColumn("_known", F.lit(True))
     parts = []
     for name, df in readings.items():
         per_device = df.groupBy("device_id").agg(F.count(F.lit(1)).alias("_rows"))
-        orphans = per_device.join(registry, "device_id", "left_anti")
-        totals = per_device.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"))
-        orphan_counts = orphans.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
-            F.count("device_id").alias("orphan_devices"))
-        parts.append(orphan_counts.crossJoin(totals).select(
-            F.lit(name).alias("source"), F.col("orphan_rows").cast("long"),
-            F.col("orphan_devices").cast("long"), F.col("total_rows").cast("long")))
+        flagged = per_device.join(registry, "device_id", "left")
+        orphan = F.col("_known").isNull()
+        parts.append(flagged.agg(
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count(F.when(orphan, F.col("device_id"))).cast("long").alias("orphan_devices"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"))
+            .select(F.lit(name).alias("source"), "orphan_rows", "orphan_devices", "total_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
