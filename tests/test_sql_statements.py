@@ -6,20 +6,20 @@ import os
 
 import pytest
 
-from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
+from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, expected_sql
 from wattgrid import runs
 
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR)
-               if f.endswith(".sql") and "$" not in reference_sql(f[:-4]))
+               if f.endswith(".sql") and "$" not in expected_sql(f[:-4]))
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     job = getattr(runs, name)
     df = job(spark, folder)
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, expected_sql(name))
     assert df.columns == cols
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected)
@@ -39,7 +39,7 @@ def test_dates_touched_after(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     cutoff = "2025-03-10 12:00:00"
     df = runs.dates_touched_after(spark, folder, cutoff)
-    cols, expected = duckdb_rows(folder, reference_sql("dates_touched_after")
+    cols, expected = duckdb_rows(folder, expected_sql("dates_touched_after")
                                  .replace("$cutoff", f"'{cutoff}'"))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
@@ -56,7 +56,7 @@ def test_backfills(spark, medium_dir, scratch, name):
              else assets.build_power_and_activity)
     build(spark, folder_sources(medium_dir), store)
     df = getattr(runs, name)(spark, medium_dir, "2025-03-30", "2025-04-02", store=store)
-    sql = (reference_sql(name).replace("$from_date", "'2025-03-30'")
+    sql = (expected_sql(name).replace("$from_date", "'2025-03-30'")
            .replace("$to_date", "'2025-04-02'"))
     cols, expected = duckdb_rows(medium_dir, sql)
     assert df.columns == cols

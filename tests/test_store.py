@@ -99,3 +99,15 @@ def test_readings_schema_is_validated(spark):
         electricity_readings(spark.createDataFrame([(None, "a")], "timestamp timestamp_ntz, area string"))
     with pytest.raises(SchemaError, match="timestamp"):
         electricity_readings(spark.createDataFrame([("x", "a", 1.0)], "timestamp string, area string, power double"))
+
+
+def test_failed_write_keeps_previous_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    outputs = two_roots(f"{scratch}/out")
+    good = spark.createDataFrame([(1,)], "n int")
+    outputs.publish(good, K.POWER_BY_AREA_AND_DATE)
+    bad = spark.range(3).select(F.raise_error(F.lit("made-up failure while writing")).alias("n"))
+    with pytest.raises(Exception, match="made-up failure"):
+        outputs.publish(bad, K.POWER_BY_AREA_AND_DATE)
+    assert [r.n for r in outputs.read(spark, K.POWER_BY_AREA_AND_DATE).collect()] == [1]

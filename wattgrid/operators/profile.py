@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.stats import count_if, nan_aware_max
-from wattgrid.session import checkpoint_root, shuffle_partitions
+from wattgrid.session import checkpoint_root
 
 # Percentile outputs of every profile: name and fraction.
 DEFAULT_QUANTILES: tuple[tuple[str, float], ...] = (("p95", 0.95), ("p50", 0.5), ("p05", 0.05))
@@ -100,7 +100,6 @@ def exact_profile(
     keys = list(keys)
     vtype = df.schema[value].dataType
     fractional = _is_fractional(vtype)
-    slices = slices or shuffle_partitions(df.sparkSession)
 
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     base = df.select(_group_key(keys), F.col(value).alias(_VAL), w.alias("_w"))
@@ -111,8 +110,12 @@ def exact_profile(
     # Range-partition the counts into slices and pin them with a reliable
     # checkpoint (see below). Rows of null values stay in: they keep their
     # group present and carry its row count, and sort before every value.
-    sliced = (counts.repartitionByRange(slices, _KEY, _VAL)
-              .withColumn(_SLICE, F.spark_partition_id()))
+    # Without an explicit count, adaptive execution merges neighbouring
+    # ranges up to its advisory partition size, so slices follow the data
+    # volume (and merged ranges are still contiguous).
+    ranges = (counts.repartitionByRange(slices, _KEY, _VAL) if slices
+              else counts.repartitionByRange(_KEY, _VAL))
+    sliced = ranges.withColumn(_SLICE, F.spark_partition_id())
     # Every later step (group totals, slice totals, the values inside target
     # slices) must see the same slice of every value. A partition id is only
     # stable for one read of one exchange: a second read may be planned

@@ -1,4 +1,4 @@
-"""Unusual power readings, judged against their own plug's habits.
+"""Unusual power readings, measured against their own plug's habits.
 
 Each plug draws differently at different times of day, so a reading is
 compared with the readings of the same plug in the same hour of day. The
