@@ -48,16 +48,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         fmt: str = "parquet", cluster: bool = True) -> None:
+                         fmt: str = "parquet", spread_by: Sequence[str] = ()) -> None:
     """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
 
-    With ``cluster`` (for small derived tables) rows are first clustered by
-    the partition columns, so each partition is written as one file instead
-    of one small file per task. Raw rows are written as they are spread, so
-    that a partition holding a large share of them is still written by many
-    tasks.
+    Rows are first clustered by the partition columns so that each partition
+    is written as few files as its size needs, not one small file per task.
+    For large partitions, ``spread_by`` names columns that continue the
+    partition order: rows are then range-partitioned on both, so adaptive
+    execution can split a partition holding a large share of the rows over
+    many tasks while each task still writes contiguous partitions.
     """
-    if cluster:
+    if spread_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
+    else:
         df = df.repartition(*partition_by)
     (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -95,6 +95,9 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*INGESTED_SCHEMA.fieldNames()))
 
 
+# The de-duplicated table is partitioned by reading day: copies of a
+# reading share its timestamp and so its day, and a batch rewrites only the
+# days it touched.
 DEDUPLICATED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
 
 
@@ -102,8 +105,11 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
                             checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding each electricity reading once, earliest arrival kept.
 
-    The table is partitioned by ``day`` (reading date), so each batch only
-    reads and rewrites the days it touches.
+    Each batch is reduced to its distinct readings, merged with the stored
+    readings of the days it touches (``min(received_at)`` per reading), and
+    those day partitions are replaced. The rewrite is range-partitioned on
+    (day, timestamp, device), so a day holding a large share of the readings
+    is written by many tasks.
     """
     identity = list(READING_IDENTITY)
     columns = DEDUPLICATED_SCHEMA.fieldNames()
@@ -121,7 +127,7 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
             else:
                 merged = fresh
             overwrite_partitions(cut_lineage(merged.select(*columns)), table_path, [DAY],
-                                 cluster=False)
+                                 spread_by=["timestamp", "device_id"])
         finally:
             fresh.unpersist()
 
