@@ -101,3 +101,25 @@ def test_latest_sample_wins_in_stream_and_batch(spark, scratch):
     batch = sorted((tuple(r) for r in latest_samples(both.coalesce(1), order).collect()),
                    key=lambda r: (r[0] is not None, r[0] or base, r[2]))
     assert batch == got
+
+
+def test_daily_steps_count_each_minute_once(spark, medium_dir):
+    import pyarrow.parquet as pq
+
+    from wattgrid import runs
+
+    got = {(r.date, r.USER_ID): (r.devices, r.minutes, r.steps)
+           for r in runs.daily_steps_by_wearer(spark, medium_dir).collect()}
+    table = pq.read_table(f"{medium_dir}/activity_sample.parquet").to_pylist()
+    latest = {}
+    for row in table:                      # file order is arrival order: later rows win
+        ts = row["TIMESTAMP"]
+        minute = ts.replace(second=0, microsecond=0) if ts is not None else None
+        latest[(row["DEVICE_ID"], minute)] = row
+    expected = {}
+    for (device, minute), row in latest.items():
+        key = (minute.date() if minute else None, row["USER_ID"])
+        devices, minutes, steps = expected.get(key, (set(), 0, 0))
+        devices.add(device)
+        expected[key] = (devices, minutes + 1, steps + (row["STEPS"] or 0))
+    assert got == {k: (len(d), m, s) for k, (d, m, s) in expected.items()}

@@ -41,3 +41,17 @@ def latest_samples(activity: DataFrame, arrival: Column) -> DataFrame:
               .groupBy(F.col("_sample.DEVICE_ID").alias("DEVICE_ID"), "minute")
               .agg(F.max_by("_sample", "_arrival").alias("_sample")))
     return latest.select("minute", *[F.col("_sample")[c].alias(c) for c in SAMPLE_COLUMNS])
+
+
+def daily_steps_by_wearer(activity: DataFrame, arrival: Column) -> DataFrame:
+    """Steps per wearer and calendar date, each device-minute counted once.
+
+    Re-synced minutes are first reduced to their last-arrived sample
+    (``latest_samples``), then steps are summed per wearer over all their
+    devices. Columns: date, USER_ID, devices, minutes, steps.
+    """
+    latest = latest_samples(activity, arrival)
+    return (latest.groupBy(F.to_date("minute").alias("date"), "USER_ID")
+            .agg(F.countDistinct("DEVICE_ID").alias("devices"),
+                 F.count(F.lit(1)).alias("minutes"),
+                 F.coalesce(F.sum("STEPS"), F.lit(0)).cast("long").alias("steps")))

@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.checks import CheckFailed, ordered_percentiles
-from wattgrid.plans import alignment, anomalies, assets, clusters, power, profiles, quality, samples
+from wattgrid.plans import (
+    alignment,
+    anomalies,
+    assets,
+    clusters,
+    fleet,
+    power,
+    profiles,
+    quality,
+    samples,
+)
 from wattgrid.session import new_work_dir
 from wattgrid.sources import keys as K
 from wattgrid.sources.folder import folder_sources, read_source, warehouse
@@ -266,3 +276,18 @@ def activity_sample_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The last-delivered sample per wearable and minute, in file and row order."""
     df = read_source(spark, folder, "activity_sample")
     return samples.latest_samples(df, samples.file_arrival_order())
+
+
+def daily_steps_by_wearer(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps per wearer and day, re-synced minutes counted once (latest delivery wins)."""
+    df = read_source(spark, folder, "activity_sample")
+    return samples.daily_steps_by_wearer(df, samples.file_arrival_order())
+
+
+def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered device: reading count and first and last reading time."""
+    return fleet.device_last_seen({
+        "electricity": _e(spark, folder),
+        "temperature_humidity": _c(spark, folder),
+        "motion_sensor": _m(spark, folder),
+    }, _d(spark, folder))
