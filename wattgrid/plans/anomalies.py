@@ -36,21 +36,29 @@ THRESHOLD = 3.5
 KEYS = ["device_id", "hour_of_day"]
 
 
-def _usable(electricity: DataFrame) -> DataFrame:
+def _value_counts(electricity: DataFrame) -> DataFrame:
+    """Usable readings reduced to counts of equal (plug, hour of day, power)."""
     p = F.col("power").cast("double")
-    return electricity.select(
-        "device_id", F.hour("timestamp").alias("hour_of_day"),
-        F.when(F.col("timestamp").isNotNull() & ~F.isnan(p), p).alias("power"))
+    usable = F.when(F.col("timestamp").isNotNull() & ~F.isnan(p), p)
+    return (electricity.select("device_id", F.hour("timestamp").alias("hour_of_day"),
+                               usable.alias("power"))
+            .groupBy(*KEYS, "power").agg(F.count(F.lit(1)).alias("_rows")))
 
 
 def plug_hour_baselines(electricity: DataFrame) -> DataFrame:
-    """Per plug and hour of day: readings, median, MAD and mean absolute deviation."""
-    usable = _usable(electricity)
-    med = exact_profile(usable, KEYS, "power", quantiles=[("median", 0.5)]) \
+    """Per plug and hour of day: readings, median, MAD and mean absolute deviation.
+
+    Both medians are computed from counts of equal values, so the raw
+    readings are read once and every later step moves distinct values only.
+    """
+    counts = _value_counts(electricity)
+    med = exact_profile(counts, KEYS, "power", quantiles=[("median", 0.5)], weight="_rows") \
         .select(*KEYS, "median")
-    dev = (usable.join(med, KEYS)
-           .select(*KEYS, F.abs(F.col("power") - F.col("median")).alias("deviation")))
-    mad = exact_profile(dev, KEYS, "deviation", quantiles=[("mad", 0.5)], rows_column="readings") \
+    # Null hours and plugs without a usable reading have no median to deviate from.
+    dev = (counts.join(med, KEYS)
+           .select(*KEYS, F.abs(F.col("power") - F.col("median")).alias("deviation"), "_rows"))
+    mad = exact_profile(dev, KEYS, "deviation", quantiles=[("mad", 0.5)], rows_column="readings",
+                        weight="_rows") \
         .select(*KEYS, "readings", "mad", F.col("mean").alias("mean_abs_deviation"))
     return med.join(mad, KEYS)
 
