@@ -11,7 +11,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wattgrid.operators.profile import approx_profile, exact_profile
 from wattgrid.plans.power import daily_power_profile, power_profile_by_area

@@ -13,19 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_nan(v: Column) -> Column:
-    return F.isnan(v)
-
-
 def nan_aware_max(v: Column, fractional: bool = True) -> Column:
     if not fractional:
         return F.max(v)
     return F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v))
 
 
-def nan_aware_min(v: Column) -> Column:
-    return F.min(v)
-
-
 def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))

@@ -38,11 +38,6 @@ class Series:
     counts: dict[str, Column] = field(default_factory=dict)
 
 
-def bucket_means(df: DataFrame, keys: Sequence[Column], means: dict[str, Column]) -> DataFrame:
-    """Group by bucket keys and average each value column (nulls skipped, NaN kept)."""
-    return df.groupBy(*keys).agg(*[F.avg(v).alias(name) for name, v in means.items()])
-
-
 def align(series: Sequence[Series], keys: Sequence[str], presence: bool = False) -> DataFrame:
     """Full-outer alignment of per-bucket means of several inputs.
 

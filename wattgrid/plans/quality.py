@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattgrid.functions.stats import count_if
 from wattgrid.functions.time import wall_date
 from wattgrid.operators.dedup import distinct_rows
 from wattgrid.plans.power import READING_IDENTITY, deduplicated_readings

@@ -32,11 +32,11 @@ from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.sources.store import overwrite_partitions, path_exists
 from wattgrid.streaming.refresh import (
     DAY,
-    _start,
     minute_means,
     minute_table_schema,
     read_appended,
     run_until_idle,
+    start_batches,
 )
 from wattgrid.streaming.state import cut_lineage, merge_changed, read_partitions
 
@@ -61,7 +61,7 @@ def maintain_minute_means(spark: SparkSession, source_path: str, schema: T.Struc
         finally:
             changed.unpersist()
 
-    run_until_idle(lambda: _start(means, apply, checkpoint, "update", available_now))
+    run_until_idle(lambda: start_batches(means, apply, checkpoint, "update", available_now))
 
 
 def read_minute_means(spark: SparkSession, table_path: str, output_column: str) -> DataFrame:
@@ -131,8 +131,8 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
         finally:
             fresh.unpersist()
 
-    run_until_idle(lambda: _start(read_appended(spark, source_path, ELECTRICITY_SCHEMA), apply,
-                                  checkpoint, "append", available_now))
+    stream = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
+    run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
 def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
@@ -166,7 +166,7 @@ def upsert_activity_samples(spark: SparkSession, source_path: str, table_path: s
         finally:
             latest.unpersist()
 
-    run_until_idle(lambda: _start(stream, apply, checkpoint, "append", available_now))
+    run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:

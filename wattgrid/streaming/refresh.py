@@ -67,7 +67,8 @@ def run_until_idle(start: Callable[[], object]) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, mode: str, available_now: bool):
+def start_batches(stream: DataFrame, apply, checkpoint: str, mode: str, available_now: bool):
+    """Start ``stream`` with ``apply`` run on every micro-batch (``foreachBatch``)."""
     writer = (stream.writeStream.outputMode(mode).foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -108,8 +109,8 @@ def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: T
         finally:
             changed.unpersist()
 
-    run_until_idle(lambda: _start(counts, apply, f"{state_dir}/checkpoints/electricity",
-                                  "update", available_now))
+    run_until_idle(lambda: start_batches(counts, apply, f"{state_dir}/checkpoints/electricity",
+                                         "update", available_now))
 
 
 def minute_table_schema(column: str) -> T.StructType:
@@ -171,5 +172,5 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
 
     for name, (path, schema, ts, value, column) in inputs.items():
         means = minute_means(read_appended(spark, path, schema), ts, value, column)
-        run_until_idle(lambda: _start(means, apply_for(name, column),
-                                      f"{state_dir}/checkpoints/{name}", "update", True))
+        run_until_idle(lambda: start_batches(means, apply_for(name, column),
+                                             f"{state_dir}/checkpoints/{name}", "update", True))
