@@ -1,10 +1,14 @@
 """The two stored derived tables: build, check, backfill.
 
 * ``home-automation/bronze/power_by_area_and_date``: the daily power
-  profile, stored partitioned by its date column ``timestamp``.
+  profile.
 * ``home-automation/silver/power_and_activity_by_minute``: power and
-  activity by minute, stored partitioned by the minute's date ``day`` (an
-  extra column that readers drop).
+  activity by minute.
+
+Both are stored partitioned by calendar month (an extra ``month`` column
+that readers drop): a few dozen rows per day would make daily partitions
+a pile of tiny files, while a month is still a small unit to rewrite when
+late rows change some of its days.
 
 Each build reads its inputs by key, replaces the whole stored table, logs
 the row count and runs its blocking non-empty check on the stored files.
@@ -16,6 +20,7 @@ minute table reads the raw electricity table, not the profile.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +46,15 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("p50", T.DoubleType()),
     T.StructField("p05", T.DoubleType()),
 ])
-PROFILE_PARTITION = "timestamp"
+PARTITION = "month"
+_PROFILE_STORED = T.StructType(PROFILE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
 
 MINUTE_SCHEMA = T.StructType([
     T.StructField("minute", T.TimestampNTZType()),
     T.StructField("avg_power", T.DoubleType()),
     T.StructField("avg_raw_intensity", T.DoubleType()),
 ])
-MINUTE_PARTITION = "day"
-_MINUTE_STORED = T.StructType(MINUTE_SCHEMA.fields + [T.StructField("day", T.DateType())])
+_MINUTE_STORED = T.StructType(MINUTE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
 
 
 @dataclass
@@ -61,7 +66,8 @@ class Outcome:
 
 def read_power_profile(spark: SparkSession, store: TableStore) -> DataFrame:
     """The stored daily power profile, columns in their published order."""
-    return store.read(spark, K.POWER_BY_AREA_AND_DATE, schema=PROFILE_SCHEMA)
+    return store.read(spark, K.POWER_BY_AREA_AND_DATE, schema=_PROFILE_STORED,
+                      columns=PROFILE_SCHEMA.fieldNames())
 
 
 def read_power_and_activity(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -70,8 +76,28 @@ def read_power_and_activity(spark: SparkSession, store: TableStore) -> DataFrame
                       columns=MINUTE_SCHEMA.fieldNames())
 
 
-def _minute_rows_for_storage(df: DataFrame) -> DataFrame:
-    return df.select(*MINUTE_SCHEMA.fieldNames(), wall_date("minute").alias(MINUTE_PARTITION))
+def profile_rows_for_storage(df: DataFrame) -> DataFrame:
+    """Profile rows with their storage partition (month of the date)."""
+    return df.select(*PROFILE_SCHEMA.fieldNames(),
+                     F.trunc("timestamp", "month").alias(PARTITION))
+
+
+def minute_rows_for_storage(df: DataFrame) -> DataFrame:
+    """Minute rows with their storage partition (month of the minute)."""
+    return df.select(*MINUTE_SCHEMA.fieldNames(),
+                     F.trunc(wall_date("minute"), "month").alias(PARTITION))
+
+
+def replace_profile_rows(store: TableStore, rows: DataFrame, stale) -> None:
+    """Put recomputed profile rows in place of the stale ones (see ``TableStore.replace_rows``)."""
+    store.replace_rows(profile_rows_for_storage(rows), K.POWER_BY_AREA_AND_DATE, PARTITION,
+                       _PROFILE_STORED, **stale)
+
+
+def replace_minute_rows(store: TableStore, rows: DataFrame, stale) -> None:
+    """Put recomputed minute rows in place of the stale ones (see ``TableStore.replace_rows``)."""
+    store.replace_rows(minute_rows_for_storage(rows), K.POWER_AND_ACTIVITY_BY_MINUTE, PARTITION,
+                       _MINUTE_STORED, **stale)
 
 
 def power_profile_check(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -98,8 +124,8 @@ def _publish(df: DataFrame, store: TableStore, key: str, partition: str) -> Outc
 def build_power_profile(spark: SparkSession, sources: TableStore, outputs: TableStore) -> Outcome:
     """Recompute the daily power profile from ``electricity`` and publish it."""
     electricity = sources.read(spark, K.ELECTRICITY)
-    return _publish(daily_power_profile(electricity), outputs, K.POWER_BY_AREA_AND_DATE,
-                    PROFILE_PARTITION)
+    return _publish(profile_rows_for_storage(daily_power_profile(electricity)), outputs,
+                    K.POWER_BY_AREA_AND_DATE, PARTITION)
 
 
 def build_power_and_activity(spark: SparkSession, sources: TableStore,
@@ -108,24 +134,29 @@ def build_power_and_activity(spark: SparkSession, sources: TableStore,
     electricity = sources.read(spark, K.ELECTRICITY)
     activity = sources.read(spark, K.ACTIVITY_SAMPLE)
     rows = power_activity_by_minute(electricity, activity, sort=False)
-    return _publish(_minute_rows_for_storage(rows), outputs, K.POWER_AND_ACTIVITY_BY_MINUTE,
-                    MINUTE_PARTITION)
+    return _publish(minute_rows_for_storage(rows), outputs, K.POWER_AND_ACTIVITY_BY_MINUTE,
+                    PARTITION)
 
 
 def materialize_all(spark: SparkSession, sources: TableStore, outputs: TableStore) -> DataFrame:
     """Build both derived tables with their checks; one outcome row per table.
 
-    Both builds run even if the first one fails its check; afterwards the
-    run fails (``CheckFailed``) if either check failed.
+    The tables do not depend on each other, so both builds are submitted at
+    once (two driver threads, two concurrent Spark jobs sharing the
+    executors). Both run to the end even if one fails its check; afterwards
+    the run fails (``CheckFailed``) if either check failed.
     """
-    outcomes, failures = [], []
-    for build, key in ((build_power_profile, K.POWER_BY_AREA_AND_DATE),
-                       (build_power_and_activity, K.POWER_AND_ACTIVITY_BY_MINUTE)):
-        try:
-            outcomes.append(build(spark, sources, outputs))
-        except CheckFailed as failed:
-            failures.append(failed)
-            outcomes.append(Outcome(key, int(failed.result.get("row_count", 0)), False))
+    builds = ((build_power_profile, K.POWER_BY_AREA_AND_DATE),
+              (build_power_and_activity, K.POWER_AND_ACTIVITY_BY_MINUTE))
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = [(key, pool.submit(build, spark, sources, outputs)) for build, key in builds]
+        outcomes, failures = [], []
+        for key, future in futures:
+            try:
+                outcomes.append(future.result())
+            except CheckFailed as failed:
+                failures.append(failed)
+                outcomes.append(Outcome(key, int(failed.result.get("row_count", 0)), False))
     if failures:
         raise failures[0]
     return spark.createDataFrame(
@@ -138,13 +169,14 @@ def backfill_power_profile(spark: SparkSession, sources: TableStore, outputs: Ta
     """Recompute the profile for dates ``first`` to ``last`` and replace only those.
 
     Returns the recomputed rows as stored. Rows of other dates stay as they
-    were. The non-empty check then runs on the whole stored table.
+    were (the months holding the range are rewritten with them unchanged).
+    The non-empty check then runs on the whole stored table.
     """
     electricity = sources.read(spark, K.ELECTRICITY)
     rows = daily_power_profile_for_dates(electricity, first, last)
-    outputs.replace_partitions(rows, K.POWER_BY_AREA_AND_DATE, [PROFILE_PARTITION])
-    enforce(power_profile_check(spark, outputs), f"{K.POWER_BY_AREA_AND_DATE} not empty")
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    replace_profile_rows(outputs, rows, {"stale": F.col("timestamp").between(lo, hi)})
+    enforce(power_profile_check(spark, outputs), f"{K.POWER_BY_AREA_AND_DATE} not empty")
     return read_power_profile(spark, outputs).where(F.col("timestamp").between(lo, hi))
 
 
@@ -158,8 +190,7 @@ def backfill_power_and_activity(spark: SparkSession, sources: TableStore, output
     e = electricity.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     a = activity.where((F.col("TIMESTAMP") >= start) & (F.col("TIMESTAMP") < end))
     rows = power_activity_by_minute(e, a, sort=False)
-    outputs.replace_partitions(_minute_rows_for_storage(rows), K.POWER_AND_ACTIVITY_BY_MINUTE,
-                               [MINUTE_PARTITION])
+    replace_minute_rows(outputs, rows, {"stale": wall_date("minute").between(lo, hi)})
     enforce(power_and_activity_check(spark, outputs),
             f"{K.POWER_AND_ACTIVITY_BY_MINUTE} not empty")
     stored = read_power_and_activity(spark, outputs)

@@ -14,9 +14,10 @@ previous table readable, and a rerun replaces rather than appends. Older
 versions stay in place for operators to expire. For Delta tables the format
 itself provides the atomic swap and the version folder is not used.
 
-Incremental jobs replace chosen partitions of the published version with
-Spark's dynamic partition overwrite, which swaps partition folders only when
-the job commits.
+Incremental jobs replace chosen rows of the published version: the
+partitions holding them are read, merged with the new rows, pinned in the
+checkpoint folder and swapped in with Spark's dynamic partition overwrite,
+which replaces partition folders only when the job commits.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.operators.checks import enforce, non_empty
 from wattgrid.sources.keys import TableKey
+from wattgrid.sources.partitions import cut_lineage, read_partitions
 
 PUBLISHED_MARKER = "_PUBLISHED"
 _VERSION_PREFIX = "v-"
@@ -170,20 +173,36 @@ class TableStore:
         _touch(spark, f"{version}/{PUBLISHED_MARKER}")
         return result
 
-    def replace_partitions(self, df: DataFrame, key: str, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions present in ``df`` (dynamic overwrite).
-
-        Creates the table as its first published version when it does not
-        exist yet.
+    def replace_rows(self, rows: DataFrame, key: str, partition: str, schema: T.StructType,
+                     stale: Column | DataFrame, stale_of: Column | None = None) -> None:
+        """Replace stale stored rows of a partitioned table by ``rows``.
+
+        ``rows`` holds whole rows of ``schema`` (the stored schema, with the
+        partition column). Stored rows are stale when the condition ``stale``
+        holds for them, or, when ``stale`` is a DataFrame of one column
+        ``_stale``, when their ``stale_of`` value is among its values (null
+        matching null). Only partitions that hold new or stale rows are read
+        and rewritten; every other partition stays as it is. Creates the
+        table as its first published version when it does not exist yet.
         """
-        spark = df.sparkSession
-        if self.format != "parquet":
-            (df.write.format(self.format).mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*partition_by).save(self.path(key)))
-            return
-        version = self.current_version(spark, key)
-        if version is None:
-            self.publish(df, key, partition_by=partition_by, check=None)
+        spark = rows.sparkSession
+        rows = rows.select(*schema.fieldNames())
+        version = self.current_version(spark, key) if self.format == "parquet" else self.path(key)
+        if version is None or not path_exists(spark, version):
+            self.publish(rows, key, partition_by=[partition], check=None)
             return
-        overwrite_partitions(df, version, partition_by)
+        stored = spark.read.format(self.format).schema(schema).load(version)
+        if isinstance(stale, DataFrame):
+            flagged = stored.select(partition, stale_of.alias("_stale"))
+            touched_old = flagged.join(stale, "_stale", "left_semi").select(partition)
+        else:
+            touched_old = stored.where(stale).select(partition)
+        touched = touched_old.unionByName(rows.select(partition)).distinct()
+        old = read_partitions(spark, version, schema, partition, touched)
+        if isinstance(stale, DataFrame):
+            kept = (old.select("*", stale_of.alias("_stale"))
+                    .join(stale, "_stale", "left_anti").drop("_stale"))
+        else:
+            kept = old.where(~F.coalesce(stale, F.lit(False)))
+        merged = cut_lineage(kept.select(*schema.fieldNames()).unionByName(rows))
+        overwrite_partitions(merged, version, [partition], fmt=self.format)

@@ -38,7 +38,8 @@ from wattgrid.streaming.refresh import (
     run_until_idle,
     start_batches,
 )
-from wattgrid.streaming.state import cut_lineage, merge_changed, read_partitions
+from wattgrid.sources.partitions import cut_lineage, read_partitions
+from wattgrid.streaming.state import merge_changed
 
 
 def maintain_minute_means(spark: SparkSession, source_path: str, schema: T.StructType,

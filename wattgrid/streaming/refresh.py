@@ -11,12 +11,12 @@ the derived table needs:
   day, not with the number of rows. Each micro-batch merges the counts it
   changed into a date-partitioned counts table, recomputes the profile of
   the touched dates from those counts (exact percentiles need the whole
-  distribution of a date, which the counts are), and replaces only those
-  date partitions of the stored profile.
+  distribution of a date, which the counts are), and replaces only the
+  rows of those dates in the stored profile.
 * power and activity by minute: the running mean per minute of each input,
   kept in one minute table per input (partitioned by day). After a batch of
   either input, the touched days are re-aligned from both minute tables and
-  replace their day partitions of the stored table.
+  replace the rows of those days in the stored table.
 
 After every update the blocking non-empty check runs on the stored table.
 The streaming checkpoint (one per input) versions the aggregation state
@@ -43,7 +43,8 @@ from wattgrid.plans import assets
 from wattgrid.sources import keys as K
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.sources.store import TableStore, path_exists
-from wattgrid.streaming.state import merge_changed, read_partitions
+from wattgrid.sources.partitions import read_partitions
+from wattgrid.streaming.state import merge_changed
 
 log = logging.getLogger("wattgrid.refresh")
 
@@ -101,8 +102,10 @@ def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: T
             merged = merge_changed(spark, counts_path, VALUE_COUNTS_SCHEMA, changed,
                                    ["timestamp", "area", "power"], "timestamp")
             profile = exact_profile(merged, ["timestamp", "area"], "power", weight="rows")
-            outputs.replace_partitions(profile, K.POWER_BY_AREA_AND_DATE,
-                                       [assets.PROFILE_PARTITION])
+            touched = merged.select(F.struct(F.col("timestamp").alias("v")).alias("_stale"))
+            assets.replace_profile_rows(outputs, profile, {
+                "stale": touched.distinct(),
+                "stale_of": F.struct(F.col("timestamp").alias("v"))})
             result = enforce(assets.power_profile_check(spark, outputs),
                              f"{K.POWER_BY_AREA_AND_DATE} not empty")
             log.info("batch %d: profile holds %d rows", batch_id, result["row_count"])
@@ -151,9 +154,10 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
             else:
                 minutes = spark.createDataFrame([], schema)
             series.append(Series(minutes.select("minute", column), means={column: F.col(column)}))
-        rows = align(series, ["minute"]).select(
-            *assets.MINUTE_SCHEMA.fieldNames(), wall_date("minute").alias(assets.MINUTE_PARTITION))
-        outputs.replace_partitions(rows, K.POWER_AND_ACTIVITY_BY_MINUTE, [assets.MINUTE_PARTITION])
+        rows = align(series, ["minute"]).select(*assets.MINUTE_SCHEMA.fieldNames())
+        assets.replace_minute_rows(outputs, rows, {
+            "stale": days.select(F.struct(F.col(DAY).alias("v")).alias("_stale")).distinct(),
+            "stale_of": F.struct(wall_date("minute").alias("v"))})
         enforce(assets.power_and_activity_check(spark, outputs),
                 f"{K.POWER_AND_ACTIVITY_BY_MINUTE} not empty")
 
