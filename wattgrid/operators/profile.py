@@ -128,21 +128,28 @@ def exact_profile(
     # Fresh column identities keep joins between the branches unambiguous.
     sliced = pinned.select(*[F.col(c).alias(c) for c in pinned.columns])
 
+    # One small aggregation per (group, slice) feeds both the group totals
+    # and the slice offsets: at most one row per slice and group.
     v = F.col(_VAL)
-    weighted = v.cast("double") * F.col(_CNT)
-    stats = sliced.groupBy(_KEY).agg(
-        F.sum(_CNT).alias(_N),
+    per_slice = sliced.groupBy(_KEY, _SLICE).agg(
+        F.sum(_CNT).alias(_SLICE_N),
         F.sum(_ROWS).alias(_ROWS),
-        F.min(v).alias("min"),
-        nan_aware_max(v, fractional).alias("max"),
-        F.try_divide(F.sum(weighted), F.sum(_CNT).cast("double")).alias("mean"),
+        F.min(v).alias("_min"),
+        (F.max(F.when(~F.isnan(v), v)) if fractional else F.max(v)).alias("_max_finite"),
+        F.max(v).alias("_max"),
+        F.sum(v.cast("double") * F.col(_CNT)).alias("_weighted"),
+    )
+    stats = per_slice.groupBy(_KEY).agg(
+        F.sum(_ROWS).alias(_ROWS),
+        F.min("_min").alias("min"),
+        F.coalesce(F.max("_max_finite"), F.max("_max")).alias("max"),
+        F.try_divide(F.sum("_weighted"), F.sum(_SLICE_N).cast("double")).alias("mean"),
     )
     ranked = sliced.where(F.col(_CNT) > 0).select(_KEY, _VAL, _CNT, _SLICE)
 
-    per_slice = ranked.groupBy(_KEY, _SLICE).agg(F.sum(_CNT).alias(_SLICE_N))
     group = Window.partitionBy(_KEY)
     before = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    targets = (per_slice
+    targets = (per_slice.select(_KEY, _SLICE, _SLICE_N)
                .withColumn(_OFFSET, F.coalesce(F.sum(_SLICE_N).over(before), F.lit(0)))
                .withColumn(_N, F.sum(_SLICE_N).over(group)))
     holds = F.lit(False)
