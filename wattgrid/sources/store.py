@@ -11,8 +11,10 @@ the table folder; the check runs on the stored files; only a passing
 version gets its ``_PUBLISHED`` marker, and readers take the newest
 published version. A failed write or a failed check therefore leaves the
 previous table readable, and a rerun replaces rather than appends. Older
-versions stay in place for operators to expire. For Delta tables the format
-itself provides the atomic swap and the version folder is not used.
+versions stay in place for operators to expire. With ``format="delta"`` the
+overwrite is a single atomic commit and no version folder is used; the
+check then runs after the commit, so a failing table is already current
+and is rolled back with Delta's own restore.
 
 Incremental jobs replace chosen rows of the published version: the
 partitions holding them are read, merged with the new rows, pinned in the
