@@ -137,3 +137,18 @@ def test_alignment_is_a_single_shuffle(spark, medium_dir):
     plan = power_activity_by_minute(e, a, sort=False)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_arrival_delay_ignores_daylight_saving(spark):
+    from wattgrid.plans.power import arrival_seconds
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(T(2024, 3, 10, 1, 30), T(2024, 3, 10, 3, 30)),
+                                    (T(2024, 11, 3, 0, 30), T(2024, 11, 3, 2, 30)),
+                                    (None, T(2024, 1, 1))],
+                                   "timestamp timestamp_ntz, received_at timestamp_ntz")
+        rows = [tuple(r) for r in arrival_seconds(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [(dt.date(2024, 3, 10), 7200.0), (dt.date(2024, 11, 3), 7200.0), (None, None)]
