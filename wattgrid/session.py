@@ -40,9 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``), which must be on shared storage.
-    Only when neither is set, as in local tests, a fresh local folder is
-    created and registered as the checkpoint directory.
+    ``SparkContext.setCheckpointDir``), which must be on storage every
+    executor can reach; without it the job stops with an error rather than
+    write to a folder only one machine can see. Only in local mode, when
+    neither is set (as in tests), a fresh local folder is created and
+    registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,8 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wattgrid-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: "
+                           "wattgrid pins intermediate results there")
     return sc.getCheckpointDir().rstrip("/")
 
 
