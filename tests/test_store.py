@@ -111,3 +111,11 @@ def test_failed_write_keeps_previous_table(spark, scratch):
     with pytest.raises(Exception, match="made-up failure"):
         outputs.publish(bad, K.POWER_BY_AREA_AND_DATE)
     assert [r.n for r in outputs.read(spark, K.POWER_BY_AREA_AND_DATE).collect()] == [1]
+
+
+def test_unpublished_table_is_not_read(spark, scratch):
+    outputs = two_roots(f"{scratch}/out")
+    with pytest.raises(CheckFailed):
+        outputs.publish(spark.createDataFrame([], "n int"), K.POWER_BY_AREA_AND_DATE)
+    with pytest.raises(FileNotFoundError):
+        outputs.read(spark, K.POWER_BY_AREA_AND_DATE)

@@ -97,26 +97,34 @@ class TableStore:
         return f"{root}/{rel}"
 
     # -- reading ----------------------------------------------------------
+    def _versions(self, spark: SparkSession, key: str) -> list[str]:
+        fs, jpath = _fs(spark, self.path(key))
+        if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
+            return []
+        return sorted((s.getPath().getName() for s in fs.listStatus(jpath)
+                       if s.isDirectory() and s.getPath().getName().startswith(_VERSION_PREFIX)),
+                      reverse=True)
+
     def current_version(self, spark: SparkSession, key: str) -> str | None:
         """Folder of the newest published version of a derived table, if any."""
-        fs, jpath = _fs(spark, self.path(key))
-        if not fs.exists(jpath):
-            return None
-        names = sorted((s.getPath().getName() for s in fs.listStatus(jpath)
-                        if s.isDirectory() and s.getPath().getName().startswith(_VERSION_PREFIX)),
-                       reverse=True)
-        for name in names:
+        for name in self._versions(spark, key):
             candidate = f"{self.path(key)}/{name}"
             if path_exists(spark, f"{candidate}/{PUBLISHED_MARKER}"):
                 return candidate
         return None
 
     def location(self, spark: SparkSession, key: str) -> str:
-        """Where the current data of ``key`` is: a published version or the path."""
+        """Where the current data of ``key`` is: its published version, or the path itself.
+
+        A folder of versions none of which is published yet (a first build
+        that failed its check) has no current data and is not read.
+        """
         if self.format == "parquet":
             version = self.current_version(spark, key)
             if version:
                 return version
+            if self._versions(spark, key):
+                raise FileNotFoundError(f"{key}: no published version yet at {self.path(key)}")
         return self.path(key)
 
     def read(self, spark: SparkSession, key: str, schema: T.StructType | None = None,
