@@ -16,14 +16,16 @@ in one task, so the rank is found with a distributed selection instead:
    slices, so no task ever holds a whole large group.
 3. The sliced counts are checkpointed, so that every later step sees the
    same slice of each value, and the raw input is read once.
-4. Group totals (``n``, min, max, mean) come from the counts, and per-slice
-   counts give each slice's offset within its group (a window over
-   at most one row per slice). Only the slices that contain a target rank
-   are kept; a running sum inside those slices finds the values at the
-   target ranks.
-
-Every shuffle after the first carries distinct values only, and every
-window covers at most one slice.
+4. One aggregation per (group, slice) gives both the group totals
+   (``n``, min, max, mean) and each slice's offset within its group (a
+   window over at most one row per slice). Only the slices that contain a
+   target rank are kept; a running sum inside those slices finds the
+   values at the target ranks.
+
+Every shuffle after the first carries distinct values or per-slice totals
+only, and every window covers at most one slice (adaptive execution sizes
+slices to its advisory partition size). The mean is the count-weighted sum
+of the distinct values over ``n``.
 
 ``approx_profile`` answers the same question with one mergeable
 aggregation per group (``percentile_approx``), for very large groups where
