@@ -88,6 +88,18 @@ def minute_rows_for_storage(df: DataFrame) -> DataFrame:
                      F.trunc(wall_date("minute"), "month").alias(PARTITION))
 
 
+def months_between_dates(spark: SparkSession, first: str, last: str) -> DataFrame:
+    """The storage partitions (months) of the dates ``first`` to ``last``."""
+    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    return spark.range(1).select(F.explode(F.sequence(
+        F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH"))).alias(PARTITION))
+
+
+def months_of(dates: DataFrame, column: str) -> DataFrame:
+    """The storage partitions (months) of a column of dates."""
+    return dates.select(F.trunc(F.col(column), "month").alias(PARTITION)).distinct()
+
+
 def replace_profile_rows(store: TableStore, rows: DataFrame, stale) -> None:
     """Put recomputed profile rows in place of the stale ones (see ``TableStore.replace_rows``)."""
     store.replace_rows(profile_rows_for_storage(rows), K.POWER_BY_AREA_AND_DATE, PARTITION,
@@ -175,7 +187,8 @@ def backfill_power_profile(spark: SparkSession, sources: TableStore, outputs: Ta
     electricity = sources.read(spark, K.ELECTRICITY)
     rows = daily_power_profile_for_dates(electricity, first, last)
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    replace_profile_rows(outputs, rows, {"stale": F.col("timestamp").between(lo, hi)})
+    replace_profile_rows(outputs, rows, {"stale": F.col("timestamp").between(lo, hi),
+                                         "touched": months_between_dates(spark, first, last)})
     enforce(power_profile_check(spark, outputs), f"{K.POWER_BY_AREA_AND_DATE} not empty")
     return read_power_profile(spark, outputs).where(F.col("timestamp").between(lo, hi))
 
@@ -190,7 +203,8 @@ def backfill_power_and_activity(spark: SparkSession, sources: TableStore, output
     e = electricity.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     a = activity.where((F.col("TIMESTAMP") >= start) & (F.col("TIMESTAMP") < end))
     rows = power_activity_by_minute(e, a, sort=False)
-    replace_minute_rows(outputs, rows, {"stale": wall_date("minute").between(lo, hi)})
+    replace_minute_rows(outputs, rows, {"stale": wall_date("minute").between(lo, hi),
+                                        "touched": months_between_dates(spark, first, last)})
     enforce(power_and_activity_check(spark, outputs),
             f"{K.POWER_AND_ACTIVITY_BY_MINUTE} not empty")
     stored = read_power_and_activity(spark, outputs)

@@ -184,7 +184,8 @@ class TableStore:
         return result
 
     def replace_rows(self, rows: DataFrame, key: str, partition: str, schema: T.StructType,
-                     stale: Column | DataFrame, stale_of: Column | None = None) -> None:
+                     stale: Column | DataFrame, stale_of: Column | None = None,
+                     touched: DataFrame | None = None) -> None:
         """Replace stale stored rows of a partitioned table by ``rows``.
 
         ``rows`` holds whole rows of ``schema`` (the stored schema, with the
@@ -192,8 +193,11 @@ class TableStore:
         holds for them, or, when ``stale`` is a DataFrame of one column
         ``_stale``, when their ``stale_of`` value is among its values (null
         matching null). Only partitions that hold new or stale rows are read
-        and rewritten; every other partition stays as it is. Creates the
-        table as its first published version when it does not exist yet.
+        and rewritten; every other partition stays as it is. ``touched``
+        (one column named like the partition column) lists the partitions
+        stale rows can be in, when the caller knows them; otherwise they are
+        found by scanning the table. Creates the table as its first
+        published version when it does not exist yet.
         """
         spark = rows.sparkSession
         rows = rows.select(*schema.fieldNames())
@@ -201,13 +205,14 @@ class TableStore:
         if version is None or not path_exists(spark, version):
             self.publish(rows, key, partition_by=[partition], check=None)
             return
-        stored = spark.read.format(self.format).schema(schema).load(version)
-        if isinstance(stale, DataFrame):
-            flagged = stored.select(partition, stale_of.alias("_stale"))
-            touched_old = flagged.join(stale, "_stale", "left_semi").select(partition)
-        else:
-            touched_old = stored.where(stale).select(partition)
-        touched = touched_old.unionByName(rows.select(partition)).distinct()
+        if touched is None:
+            stored = spark.read.format(self.format).schema(schema).load(version)
+            if isinstance(stale, DataFrame):
+                flagged = stored.select(partition, stale_of.alias("_stale"))
+                touched = flagged.join(stale, "_stale", "left_semi").select(partition)
+            else:
+                touched = stored.where(stale).select(partition)
+        touched = touched.select(partition).unionByName(rows.select(partition)).distinct()
         old = read_partitions(spark, version, schema, partition, touched)
         if isinstance(stale, DataFrame):
             kept = (old.select("*", stale_of.alias("_stale"))

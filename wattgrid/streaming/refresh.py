@@ -105,7 +105,8 @@ def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: T
             touched = merged.select(F.struct(F.col("timestamp").alias("v")).alias("_stale"))
             assets.replace_profile_rows(outputs, profile, {
                 "stale": touched.distinct(),
-                "stale_of": F.struct(F.col("timestamp").alias("v"))})
+                "stale_of": F.struct(F.col("timestamp").alias("v")),
+                "touched": assets.months_of(merged, "timestamp")})
             result = enforce(assets.power_profile_check(spark, outputs),
                              f"{K.POWER_BY_AREA_AND_DATE} not empty")
             log.info("batch %d: profile holds %d rows", batch_id, result["row_count"])
@@ -157,7 +158,8 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
         rows = align(series, ["minute"]).select(*assets.MINUTE_SCHEMA.fieldNames())
         assets.replace_minute_rows(outputs, rows, {
             "stale": days.select(F.struct(F.col(DAY).alias("v")).alias("_stale")).distinct(),
-            "stale_of": F.struct(wall_date("minute").alias("v"))})
+            "stale_of": F.struct(wall_date("minute").alias("v")),
+            "touched": assets.months_of(days, DAY)})
         enforce(assets.power_and_activity_check(spark, outputs),
                 f"{K.POWER_AND_ACTIVITY_BY_MINUTE} not empty")
 
