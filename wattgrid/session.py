@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     # Checkpoints pin intermediate results of single jobs; let Spark remove
     # them once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (value counts, minute means) lives in RocksDB on the
+    # executors' disks instead of the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
