@@ -125,3 +125,17 @@ def test_dedup_stream_keeps_earliest_arrival_across_batches(spark, scratch):
     expected = deduplicated_readings(spark.createDataFrame(rows, ELECTRICITY_SCHEMA))
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
     assert len(got) == len(rows) - 2
+
+
+def test_bounded_batches_give_the_same_profile(spark, scratch):
+    rows = electricity_rows()
+    incoming = f"{scratch}/in"
+    for i in range(0, len(rows), 4):
+        spark.createDataFrame(rows[i:i + 4], ELECTRICITY_SCHEMA).coalesce(1) \
+            .write.parquet(f"{incoming}/arrival-{i:03d}")
+    outputs = warehouse(f"{scratch}/wh")
+    refresh_power_profile(spark, f"{incoming}/*", outputs, f"{scratch}/state",
+                          max_files_per_trigger=1)
+    assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
+                     [tuple(r) for r in daily_power_profile(
+                         spark.createDataFrame(rows, ELECTRICITY_SCHEMA)).collect()])

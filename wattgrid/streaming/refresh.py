@@ -86,10 +86,15 @@ VALUE_COUNTS_SCHEMA = T.StructType([
 
 
 def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: TableStore,
-                          state_dir: str, available_now: bool = True) -> None:
-    """Apply newly arrived electricity rows to the stored daily power profile."""
+                          state_dir: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Apply newly arrived electricity rows to the stored daily power profile.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in several bounded batches (``availableNow`` honours it).
+    """
     counts_path = f"{state_dir}/value_counts/electricity"
-    stream = read_appended(spark, electricity_path, ELECTRICITY_SCHEMA)
+    stream = read_appended(spark, electricity_path, ELECTRICITY_SCHEMA, max_files_per_trigger)
     counts = (stream.groupBy(wall_date("timestamp").alias("timestamp"), F.col("area"),
                              F.col("power").cast("double").alias("power"))
               .agg(F.count(F.lit(1)).alias("rows")))
@@ -131,7 +136,8 @@ def minute_means(stream: DataFrame, time_column: str, value: str, column: str) -
 
 
 def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activity_path: str,
-                               outputs: TableStore, state_dir: str) -> None:
+                               outputs: TableStore, state_dir: str,
+                               max_files_per_trigger: int | None = None) -> None:
     """Apply newly arrived rows of either input to the stored minute table.
 
     The inputs are consumed one after the other, each with its own
@@ -177,6 +183,7 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
         return apply
 
     for name, (path, schema, ts, value, column) in inputs.items():
-        means = minute_means(read_appended(spark, path, schema), ts, value, column)
+        means = minute_means(read_appended(spark, path, schema, max_files_per_trigger),
+                             ts, value, column)
         run_until_idle(lambda: start_batches(means, apply_for(name, column),
                                              f"{state_dir}/checkpoints/{name}", "update", True))
