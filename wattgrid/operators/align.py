@@ -29,13 +29,11 @@ class Series:
     """One input of an alignment.
 
     ``frame`` must already hold the bucket key columns. ``means`` maps output
-    column names to the value expressions averaged per bucket; ``counts``
-    maps output names to conditions counted per bucket.
+    column names to the value expressions averaged per bucket.
     """
 
     frame: DataFrame
     means: dict[str, Column] = field(default_factory=dict)
-    counts: dict[str, Column] = field(default_factory=dict)
 
 
 def align(series: Sequence[Series], keys: Sequence[str], presence: bool = False) -> DataFrame:
@@ -48,14 +46,11 @@ def align(series: Sequence[Series], keys: Sequence[str], presence: bool = False)
     """
     keys = list(keys)
     out_means = [name for s in series for name in s.means]
-    out_counts = [name for s in series for name in s.counts]
     parts = []
     for i, s in enumerate(series):
         cols = [F.col(k) for k in keys]
         cols += [(s.means[n].cast("double") if n in s.means else F.lit(None).cast("double")).alias(n)
                  for n in out_means]
-        cols += [(F.when(s.counts[n], F.lit(1)) if n in s.counts else F.lit(None).cast("int")).alias(n)
-                 for n in out_counts]
         cols.append(F.lit(i).alias(_SOURCE))
         parts.append(s.frame.select(*cols))
     union = parts[0]
@@ -66,7 +61,6 @@ def align(series: Sequence[Series], keys: Sequence[str], presence: bool = False)
         any_null = any_null | F.col(k).isNull()
     union = union.withColumn(_NULL_KEY_SOURCE, F.when(any_null, F.col(_SOURCE)))
     aggs = [F.avg(n).alias(n) for n in out_means]
-    aggs += [F.count(n).alias(n) for n in out_counts]
     if presence:
         aggs += [F.max(F.col(_SOURCE) == F.lit(i)).alias(f"_in_{i}") for i in range(len(series))]
     return union.groupBy(*keys, _NULL_KEY_SOURCE).agg(*aggs).drop(_NULL_KEY_SOURCE)
