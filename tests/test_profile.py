@@ -203,3 +203,32 @@ def test_minute_plans_prune_columns(spark, medium_dir):
     df = spark.read.parquet(f"{medium_dir}/electricity.parquet")
     schemas = read_schemas(power_by_minute(df))
     assert schemas == ["struct<timestamp:timestamp_ntz,power:double>"]
+
+
+def test_exact_profile_does_not_depend_on_planner_settings(spark):
+    rng = random.Random(13)
+    rows = [(f"k{rng.randint(0, 40)}", float(rng.randint(0, 300))) for _ in range(6000)]
+    rows += [("hot", float(rng.randint(0, 3000))) for _ in range(6000)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    settings = [
+        {},
+        {"spark.sql.adaptive.enabled": "false"},
+        {"spark.sql.adaptive.localShuffleReader.enabled": "false"},
+        {"spark.sql.exchange.reuse": "false"},
+        {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    ]
+    for conf in settings:
+        before = {key: spark.conf.get(key) for key in conf}
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        try:
+            got = {r.k: r for r in exact_profile(df, ["k"], "v", slices=7).collect()}
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+        for k, vs in groups.items():
+            for name, q in (("p95", 0.95), ("p50", 0.5), ("p05", 0.05)):
+                assert same(getattr(got[k], name), nearest(vs, q)), (conf, k, name)
