@@ -139,3 +139,26 @@ def test_bounded_batches_give_the_same_profile(spark, scratch):
     assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
                      [tuple(r) for r in daily_power_profile(
                          spark.createDataFrame(rows, ELECTRICITY_SCHEMA)).collect()])
+
+
+def test_dedup_stream_replay_after_crash_writes_nothing_twice(spark, scratch):
+    rows = electricity_rows()
+    incoming, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    deliver(spark, rows[:10], ELECTRICITY_SCHEMA, incoming, 0)
+    deduplicate_electricity(spark, f"{incoming}/*", table, ckpt)
+    deliver(spark, rows[10:], ELECTRICITY_SCHEMA, incoming, 1)
+    deduplicate_electricity(spark, f"{incoming}/*", table, ckpt)
+    before = sorted(map(tuple, read_deduplicated(spark, table).collect()), key=repr)
+    # Simulate a crash after the last batch wrote its rows but before it was
+    # committed: drop its commit marker, so the restart runs it again.
+    commits = sorted(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    deduplicate_electricity(spark, f"{incoming}/*", table, ckpt)
+    after = sorted(map(tuple, read_deduplicated(spark, table).collect()), key=repr)
+    assert_same_rows(after, before)
+    expected = deduplicated_readings(spark.createDataFrame(rows, ELECTRICITY_SCHEMA))
+    assert_same_rows(after, [tuple(r) for r in expected.collect()])

@@ -11,9 +11,9 @@
   appear exactly once across restarts.
 * ``deduplicate_electricity``: keeps each physical reading once, with its
   earliest arrival time, however far apart its copies arrive. The stored
-  table itself is the state: each batch is merged into the day partitions
-  it touches (``min(received_at)`` per reading), and that merge is
-  idempotent, so a replayed batch changes nothing.
+  table itself is the state: a batch appends the readings it sees first
+  and corrects arrival times of stored ones, and a replayed batch writes
+  the same rows again.
 * ``upsert_activity_samples``: one stored wearable sample per device and
   minute, a re-synced sample replacing the one stored before it.
 """
@@ -96,39 +96,64 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*INGESTED_SCHEMA.fieldNames()))
 
 
-# The de-duplicated table is partitioned by reading day: copies of a
-# reading share its timestamp and so its day, and a batch rewrites only the
-# days it touched.
-DEDUPLICATED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+# The de-duplicated table is partitioned by reading day and by the batch
+# that first delivered the reading. Copies of a reading share its timestamp
+# and so its day; a batch appends its new readings in partitions of its own
+# and leaves every earlier partition alone, unless a copy arrives with an
+# earlier arrival time than the stored one (a correction).
+BATCH = "batch"
+DEDUPLICATED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields
+                                   + [T.StructField(DAY, T.DateType()),
+                                      T.StructField(BATCH, T.LongType())])
 
 
 def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: str,
                             checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding each electricity reading once, earliest arrival kept.
 
-    Each batch is reduced to its distinct readings, merged with the stored
-    readings of the days it touches (``min(received_at)`` per reading), and
-    those day partitions are replaced. The rewrite is range-partitioned on
-    (day, timestamp, device), so a day holding a large share of the readings
-    is written by many tasks.
+    Each batch is reduced to its distinct readings (earliest ``received_at``
+    per reading) and compared with the stored readings of the days it
+    touches, written by earlier batches:
+
+    * readings not stored yet are written to the batch's own
+      ``(day, batch)`` partitions, so no stored file is rewritten;
+    * readings stored with a later arrival time get the earlier one: only
+      the partitions holding them (one earlier batch's rows of one day) are
+      rewritten.
+
+    A replayed batch ignores its own partitions in the comparison and so
+    writes exactly what its first attempt wrote.
     """
     identity = list(READING_IDENTITY)
-    columns = DEDUPLICATED_SCHEMA.fieldNames()
+    columns = ELECTRICITY_SCHEMA.fieldNames()
+    reading = F.struct(*identity).alias("_reading")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = (keep_earliest(batch, identity, "received_at")
-                 .withColumn(DAY, wall_date("timestamp")).select(*columns).persist())
+                 .withColumn(DAY, wall_date("timestamp")).persist())
         try:
             if fresh.isEmpty():
                 return
-            if path_exists(spark, table_path):
-                days = fresh.select(DAY).distinct()
-                before = read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
-                merged = keep_earliest(before.unionByName(fresh), identity + [DAY], "received_at")
+            if not path_exists(spark, table_path):
+                new_rows, corrections = fresh, None
             else:
-                merged = fresh
-            overwrite_partitions(cut_lineage(merged.select(*columns)), table_path, [DAY],
+                days = fresh.select(DAY).distinct()
+                stored = (read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
+                          .where(F.col(BATCH) != F.lit(batch_id))
+                          .select(reading, F.col("received_at").alias("_stored_at"),
+                                  F.col(BATCH).alias("_stored_batch")))
+                compared = fresh.select("*", reading).join(stored, "_reading", "left").persist()
+                new_rows = compared.where(F.col("_stored_batch").isNull())
+                corrections = (compared
+                               .where(F.col("_stored_batch").isNotNull()
+                                      & (F.col("received_at") < F.col("_stored_at")))
+                               .select("_reading", F.col("received_at").alias("_earlier"),
+                                       DAY, F.col("_stored_batch").alias(BATCH)))
+            rows = new_rows.select(*columns, DAY, F.lit(batch_id).cast("long").alias(BATCH))
+            overwrite_partitions(rows, table_path, [DAY, BATCH],
                                  spread_by=["timestamp", "device_id"])
+            if corrections is not None:
+                _apply_corrections(spark, table_path, corrections.persist())
         finally:
             fresh.unpersist()
 
@@ -136,6 +161,24 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
     run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
+def _apply_corrections(spark: SparkSession, table_path: str, corrections: DataFrame) -> None:
+    """Give stored readings their earlier arrival times, rewriting only their partitions."""
+    if corrections.isEmpty():
+        return
+    identity = list(READING_IDENTITY)
+    places = corrections.select(F.struct(DAY, BATCH).alias("_place")).distinct()
+    stored = (read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY,
+                              corrections.select(DAY).distinct())
+              .select("*", F.struct(DAY, BATCH).alias("_place"))
+              .join(places, "_place", "left_semi").drop("_place"))
+    fixed = (stored.select("*", F.struct(*identity).alias("_reading"))
+             .join(corrections.select("_reading", "_earlier"), "_reading", "left")
+             .withColumn("received_at", F.coalesce(F.col("_earlier"), F.col("received_at")))
+             .select(*DEDUPLICATED_SCHEMA.fieldNames()))
+    overwrite_partitions(cut_lineage(fixed), table_path, [DAY, BATCH],
+                         spread_by=["timestamp", "device_id"])
+
+
 def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``deduplicate_electricity``, columns as in the source."""
     return (spark.read.schema(DEDUPLICATED_SCHEMA).parquet(table_path)
