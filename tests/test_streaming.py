@@ -141,6 +141,31 @@ def test_bounded_batches_give_the_same_profile(spark, scratch):
                          spark.createDataFrame(rows, ELECTRICITY_SCHEMA)).collect()])
 
 
+def drop_last_commit(checkpoint: str) -> None:
+    """Make the last batch look uncommitted, as after a crash, so a restart runs it again."""
+    commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_profile_refresh_replay_after_crash_counts_nothing_twice(spark, scratch):
+    rows = electricity_rows()
+    incoming, state = f"{scratch}/in", f"{scratch}/state"
+    outputs = warehouse(f"{scratch}/wh")
+    deliver(spark, rows[:7], ELECTRICITY_SCHEMA, incoming, 0)
+    refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    deliver(spark, rows[7:], ELECTRICITY_SCHEMA, incoming, 1)
+    refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    drop_last_commit(f"{state}/checkpoints/electricity")
+    refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
+                     [tuple(r) for r in daily_power_profile(
+                         spark.createDataFrame(rows, ELECTRICITY_SCHEMA)).collect()])
+
+
 def test_dedup_stream_replay_after_crash_writes_nothing_twice(spark, scratch):
     rows = electricity_rows()
     incoming, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
@@ -149,14 +174,8 @@ def test_dedup_stream_replay_after_crash_writes_nothing_twice(spark, scratch):
     deliver(spark, rows[10:], ELECTRICITY_SCHEMA, incoming, 1)
     deduplicate_electricity(spark, f"{incoming}/*", table, ckpt)
     before = sorted(map(tuple, read_deduplicated(spark, table).collect()), key=repr)
-    # Simulate a crash after the last batch wrote its rows but before it was
-    # committed: drop its commit marker, so the restart runs it again.
-    commits = sorted(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(checksum):
-        os.remove(checksum)
+    # the last batch wrote its rows, then the job died before committing it
+    drop_last_commit(ckpt)
     deduplicate_electricity(spark, f"{incoming}/*", table, ckpt)
     after = sorted(map(tuple, read_deduplicated(spark, table).collect()), key=repr)
     assert_same_rows(after, before)
