@@ -118,107 +118,132 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles --------------------------------------------------------------
 
 def daily_power_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily power profile per area with sketch-based percentiles, for very large groups."""
     return power.daily_power_profile_approx(_e(spark, folder))
 
 
 def power_profile_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time power profile per area, every reading whatever its time."""
     return power.power_profile_by_area(_e(spark, folder))
 
 
 def hourly_power_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Power profile per wall-clock hour and area."""
     return power.hourly_power_profile(_e(spark, folder))
 
 
 def daily_power_profile_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily power profile per plug, whatever the rows' area labels."""
     return power.daily_power_profile_by_device(_e(spark, folder))
 
 
 def daily_power_profile_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily power profile per plug model from the device registry."""
     return power.daily_power_profile_by_model(_e(spark, folder), _d(spark, folder))
 
 
 def daily_power_profile_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily power profile counting each physical reading once."""
     return power.daily_power_profile_deduplicated(_e(spark, folder))
 
 
 def daily_power_profile_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that each daily profile row keeps min <= p05 <= p50 <= p95 <= max."""
     return ordered_percentiles(power.daily_power_profile(_e(spark, folder)))
 
 
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late readings arrive, per reading date, to size refresh windows."""
     return power.arrival_delay_profile(_e(spark, folder))
 
 
 def daily_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily raw-intensity profile per wearable."""
     return profiles.daily_activity_profile(_a(spark, folder))
 
 
 def daily_temperature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperature profile per area, on UTC dates."""
     return profiles.daily_temperature_profile(_c(spark, folder))
 
 
 def daily_humidity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily relative-humidity profile per area, on UTC dates."""
     return profiles.daily_humidity_profile(_c(spark, folder))
 
 
 # -- minute series ---------------------------------------------------------
 
 def power_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute mean power, all areas and devices pooled."""
     return alignment.power_by_minute(_e(spark, folder))
 
 
 def power_by_minute_and_area(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute mean power per area."""
     return alignment.power_by_minute_and_area(_e(spark, folder))
 
 
 def activity_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute mean wearable intensity, all devices pooled."""
     return alignment.activity_by_minute(_a(spark, folder))
 
 
 def activity_by_minute_and_device(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute mean intensity per wearable."""
     return alignment.activity_by_minute_and_device(_a(spark, folder))
 
 
 def heart_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute mean heart rate per wearable, no-reading markers left out."""
     return alignment.heart_rate_by_minute(_a(spark, folder))
 
 
 def occupancy_by_minute_and_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of motion reports that saw motion, per minute and room."""
     return alignment.occupancy_by_minute_and_area(_m(spark, folder))
 
 
 def power_activity_climate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Power, activity and room temperature on one minute timeline."""
     return alignment.power_activity_climate_by_minute(
         _e(spark, folder), _a(spark, folder), _c(spark, folder))
 
 
 def power_occupancy_by_minute_and_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-room power next to per-room occupancy, per minute."""
     return alignment.power_occupancy_by_minute_and_area(_e(spark, folder), _m(spark, folder))
 
 
 def minute_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many aligned minutes have both series, only power or only activity."""
     return alignment.minute_join_coverage(_e(spark, folder), _a(spark, folder))
 
 
 def daily_power_activity_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, correlation of minute mean power and minute mean intensity."""
     return alignment.daily_power_activity_correlation(_e(spark, folder), _a(spark, folder))
 
 
 # -- ingestion and quality -------------------------------------------------
 
 def electricity_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The electricity columns the derived tables use, schema validated."""
     return quality.electricity_readings(_e(spark, folder))
 
 
 def electricity_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Each physical power reading once, with its earliest arrival."""
     return quality.electricity_deduplicated(_e(spark, folder))
 
 
 def electricity_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of missing, invalid and repeated power readings."""
     return quality.electricity_quality_report(_e(spark, folder))
 
 
 def daily_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows received per source and reading date, to watch ingestion gaps."""
     return quality.daily_row_counts({
         "electricity": (_e(spark, folder), "timestamp"),
         "activity_sample": (_a(spark, folder), "TIMESTAMP"),
@@ -228,6 +253,7 @@ def daily_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of devices missing from the registry, per reading table."""
     return quality.orphan_device_readings({
         "electricity": _e(spark, folder),
         "temperature_humidity": _c(spark, folder),
@@ -236,6 +262,7 @@ def orphan_device_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_devices_by_area_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting plugs per date and area."""
     return quality.approx_distinct_devices_by_area_day(_e(spark, folder))
 
 
