@@ -186,7 +186,7 @@ def approx_profile(
     keys: Sequence[str],
     value: str,
     quantiles: Sequence[tuple[str, float]] = DEFAULT_QUANTILES,
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
     grid: int = 500,
 ) -> DataFrame:
     """Like ``exact_profile`` with approximate percentiles, in one aggregation.
