@@ -181,3 +181,23 @@ def test_dedup_stream_replay_after_crash_writes_nothing_twice(spark, scratch):
     assert_same_rows(after, before)
     expected = deduplicated_readings(spark.createDataFrame(rows, ELECTRICITY_SCHEMA))
     assert_same_rows(after, [tuple(r) for r in expected.collect()])
+
+
+def test_minute_refresh_replay_after_crash(spark, scratch):
+    e_rows, a_rows = electricity_rows(), activity_rows()
+    acts = [(t, 7, 7, v, 0, 0, 0) for t, v in a_rows]
+    e_in, a_in, state = f"{scratch}/e", f"{scratch}/a", f"{scratch}/state"
+    outputs = warehouse(f"{scratch}/wh")
+    deliver(spark, e_rows[:6], ELECTRICITY_SCHEMA, e_in, 0)
+    deliver(spark, acts[:2], ACTIVITY_SCHEMA, a_in, 0)
+    refresh_power_and_activity(spark, f"{e_in}/*", f"{a_in}/*", outputs, state)
+    deliver(spark, e_rows[6:], ELECTRICITY_SCHEMA, e_in, 1)
+    deliver(spark, acts[2:], ACTIVITY_SCHEMA, a_in, 1)
+    refresh_power_and_activity(spark, f"{e_in}/*", f"{a_in}/*", outputs, state)
+    drop_last_commit(f"{state}/checkpoints/electricity")
+    drop_last_commit(f"{state}/checkpoints/activity")
+    refresh_power_and_activity(spark, f"{e_in}/*", f"{a_in}/*", outputs, state)
+    e = spark.createDataFrame(e_rows, ELECTRICITY_SCHEMA)
+    a = spark.createDataFrame(a_rows, ACTIVITY_DDL)
+    assert_same_rows([tuple(r) for r in assets.read_power_and_activity(spark, outputs).collect()],
+                     [tuple(r) for r in power_activity_by_minute(e, a).collect()])
