@@ -1,3 +1,4 @@
+-- arrival_delay_profile: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 SELECT "date", "rows", lo AS "min", av AS mean, hi AS "max",
        CAST(vals[CAST(round((n - 1) * 0.95::DOUBLE) AS BIGINT) + 1] AS DOUBLE) AS p95,
        CAST(vals[CAST(round((n - 1) * 0.5::DOUBLE) AS BIGINT) + 1] AS DOUBLE) AS p50,

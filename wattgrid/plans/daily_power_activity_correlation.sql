@@ -1,3 +1,4 @@
+-- daily_power_activity_correlation: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 WITH j AS (
   SELECT "minute", avg_power AS p, avg_raw_intensity AS a
   FROM (SELECT date_trunc('minute', "timestamp") AS "minute", avg(power) AS avg_power

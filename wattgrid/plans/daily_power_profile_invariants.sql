@@ -1,3 +1,4 @@
+-- daily_power_profile_invariants: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 WITH prof AS (
 SELECT "timestamp", area, lo AS "min", av AS mean, hi AS "max",
        CAST(vals[CAST(round((n - 1) * 0.95::DOUBLE) AS BIGINT) + 1] AS DOUBLE) AS p95,

@@ -1,3 +1,4 @@
+-- device_last_seen: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 WITH r AS (
   SELECT device_id, "timestamp" AS ts, 'electricity' AS source FROM electricity
   UNION ALL

@@ -1,3 +1,4 @@
+-- electricity_quality_report: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 SELECT count(*) AS row_count,
        count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamp,
        count(*) FILTER (WHERE area IS NULL) AS null_area,

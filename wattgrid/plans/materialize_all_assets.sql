@@ -1,3 +1,4 @@
+-- materialize_all_assets: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 SELECT 'home-automation/bronze/power_by_area_and_date' AS asset, count(*) AS row_count, count(*) > 0 AS passed
 FROM (SELECT DISTINCT CAST("timestamp" AS DATE), area FROM electricity) g
 UNION ALL

@@ -1,3 +1,4 @@
+-- minute_join_coverage: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 WITH p AS (SELECT DISTINCT date_trunc('minute', "timestamp") AS m FROM electricity),
      a AS (SELECT DISTINCT date_trunc('minute', "TIMESTAMP") AS m FROM activity_sample),
      j AS (SELECT p.m AS pm, a.m AS am

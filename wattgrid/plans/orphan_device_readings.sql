@@ -1,3 +1,4 @@
+-- orphan_device_readings: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 SELECT 'electricity' AS source,
        count(*) FILTER (WHERE d.device_id IS NULL) AS orphan_rows,
        count(DISTINCT r.device_id) FILTER (WHERE d.device_id IS NULL) AS orphan_devices,

@@ -1,3 +1,4 @@
+-- power_activity_by_minute: the expected result, stated as a DuckDB query over the source tables (tests compare the Spark job with it).
 SELECT "minute", avg_power, avg_raw_intensity
 FROM (SELECT date_trunc('minute', "timestamp") AS "minute", avg(power) AS avg_power
       FROM electricity GROUP BY 1) p
