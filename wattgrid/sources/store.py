@@ -195,8 +195,9 @@ class TableStore:
         matching null). Only partitions that hold new or stale rows are read
         and rewritten; every other partition stays as it is. ``touched``
         (one column named like the partition column) lists the partitions
-        stale rows can be in, when the caller knows them; otherwise they are
-        found by scanning the table. Creates the table as its first
+        that stale and new rows can be in, when the caller knows them (it
+        saves computing ``rows`` twice); otherwise they are found by
+        scanning the table and the new rows. Creates the table as its first
         published version when it does not exist yet.
         """
         spark = rows.sparkSession
@@ -212,7 +213,8 @@ class TableStore:
                 touched = flagged.join(stale, "_stale", "left_semi").select(partition)
             else:
                 touched = stored.where(stale).select(partition)
-        touched = touched.select(partition).unionByName(rows.select(partition)).distinct()
+            touched = touched.unionByName(rows.select(partition))
+        touched = touched.select(partition).distinct()
         old = read_partitions(spark, version, schema, partition, touched)
         if isinstance(stale, DataFrame):
             kept = (old.select("*", stale_of.alias("_stale"))
