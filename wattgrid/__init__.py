@@ -14,7 +14,8 @@ Layout:
 * ``sources``   - reading and publishing tables by key across storage roots.
 * ``plans``     - the derived tables, as functions of input DataFrames.
 * ``streaming`` - Structured Streaming jobs that keep derived tables current.
-* ``runs``      - ready-to-run jobs over a folder of source tables.
+* ``runs``      - ready-to-run jobs over a folder of source tables, also
+  available from the command line as ``python -m wattgrid <job> <folder>``.
 """
 
 __version__ = "0.1.0"
