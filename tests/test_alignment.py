@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from wattgrid.functions.time import floor_hour, floor_minute, utc_date, utc_wall_clock
 from wattgrid.plans.alignment import (
@@ -152,3 +154,33 @@ def test_arrival_delay_ignores_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows == [(dt.date(2024, 3, 10), 7200.0), (dt.date(2024, 11, 3), 7200.0), (None, None)]
+
+
+def _minute_of(ts):
+    return None if ts is None else ts.replace(second=0, microsecond=0)
+
+
+times = st.one_of(st.none(), st.datetimes(min_value=T(2025, 1, 1), max_value=T(2025, 1, 1, 0, 20)))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(times, st.one_of(st.none(), st.floats(-10, 10, allow_nan=False))),
+                max_size=25),
+       st.lists(st.tuples(times, st.one_of(st.none(), st.integers(0, 255))), max_size=25))
+def test_aligned_minutes_are_the_union_of_both_inputs(spark, power_rows, activity_rows_):
+    e = spark.createDataFrame([(t, "a", p) for t, p in power_rows], ELECTRICITY_DDL)
+    a = spark.createDataFrame(activity_rows_, ACTIVITY_DDL)
+    rows = power_activity_by_minute(e, a).collect()
+    minutes = [r.minute for r in rows if r.minute is not None]
+    assert len(minutes) == len(set(minutes))
+    assert set(minutes) == ({_minute_of(t) for t, _ in power_rows if t is not None}
+                            | {_minute_of(t) for t, _ in activity_rows_ if t is not None})
+    null_inputs = (any(t is None for t, _ in power_rows)
+                   + any(t is None for t, _ in activity_rows_))
+    assert sum(1 for r in rows if r.minute is None) == null_inputs
+    for r in rows:
+        if r.minute is None:
+            continue
+        ps = [p for t, p in power_rows if _minute_of(t) == r.minute and p is not None]
+        assert (r.avg_power is None) if not ps else math.isclose(r.avg_power, sum(ps) / len(ps),
+                                                                   rel_tol=1e-9, abs_tol=1e-9)
