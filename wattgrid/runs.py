@@ -79,6 +79,13 @@ def power_activity_by_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _check_after_build(spark: SparkSession, build, check) -> DataFrame:
+    """Build and publish a table, then return its check counted on the stored files.
+
+    A failing check blocks the build: ``CheckFailed`` stops the publish, the
+    error is logged and nothing downstream runs. The check's own row
+    (``passed`` false, ``row_count``) is returned so the outcome can be
+    reported and stored.
+    """
     store = warehouse_store(spark)
     try:
         build(store)
