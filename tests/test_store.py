@@ -119,3 +119,17 @@ def test_unpublished_table_is_not_read(spark, scratch):
         outputs.publish(spark.createDataFrame([], "n int"), K.POWER_BY_AREA_AND_DATE)
     with pytest.raises(FileNotFoundError):
         outputs.read(spark, K.POWER_BY_AREA_AND_DATE)
+
+
+def test_per_key_locations_override_the_layout(spark, scratch, small_dir):
+    from wattgrid.sources.folder import folder_sources
+
+    store = TableStore(roots={K.HOME: f"{scratch}/home", K.WEARABLE: f"{scratch}/wear"},
+                       locations={K.ELECTRICITY: f"{small_dir}/electricity.parquet",
+                                  K.ACTIVITY_SAMPLE: "exports/samples"})
+    assert store.path(K.ELECTRICITY) == f"{small_dir}/electricity.parquet"
+    assert store.path(K.ACTIVITY_SAMPLE) == f"{scratch}/wear/exports/samples"
+    assert store.path(K.MOTION_SENSOR) == f"{scratch}/home/raw/motion-sensor"
+    flat = folder_sources(small_dir)
+    assert store.read(spark, K.ELECTRICITY).count() == flat.read(spark, K.ELECTRICITY).count()
+    assert flat.path(K.TEMPERATURE_HUMIDITY).endswith("/temperature_humidity.parquet")
