@@ -164,7 +164,12 @@ def exact_profile(
 
     running = Window.partitionBy(_KEY, _SLICE).orderBy(_VAL).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    picked = (ranked.join(targets, [_KEY, _SLICE])
+    # Only slices holding a target rank matter. Their ids are at most the
+    # number of range partitions, a bound fixed by the plan, so they are
+    # broadcast to drop every other slice before the join moves any row.
+    target_slices = F.broadcast(targets.select(_SLICE).distinct())
+    candidates = ranked.join(target_slices, _SLICE, "left_semi")
+    picked = (candidates.join(targets, [_KEY, _SLICE])
               .withColumn(_END, F.col(_OFFSET) + F.sum(_CNT).over(running)))
     start = F.col(_END) - F.col(_CNT)
     chosen = picked.groupBy(_KEY).agg(*[
