@@ -1,15 +1,18 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
 A grouped prefix join. Each document is a set of word n-gram hashes in one
-global order, rare n-grams first. Two sets can only be similar enough if
+global order, rare n-grams first (a merged sketch of all documents tells how rare
+they are). Two sets can only be similar enough if
 their prefixes (the first elements, as many as the threshold allows to
 differ, plus one) share an element. Documents with the same size and the
-same prefix form one group; only groups are matched by prefix elements and
+same prefix form one group; documents whose prefix occurs nowhere else are
+done at once, and only groups are matched by prefix elements and
 sizes. The texts of matched groups are then expanded to their members, and
 every remaining pair is verified on its whole sets.
 
-What moves between executors: one row per document with its prefix, packed
-prefix elements, and the texts of documents that have a possible partner.
+What moves between executors: the texts twice, a few bytes per n-gram for the
+sketch, the shared prefix elements, and sets of documents that have a
+possible partner.
 """
 
 from __future__ import annotations
@@ -23,13 +26,9 @@ from pyspark.sql import functions as F
 
 from wattgrid.llm.batches import packed, rows_of, runs, slices, stored
 from wattgrid.llm.components import connected_components
+from wattgrid.llm.sketch import in_blocks, levels_of, window_levels
 from wattgrid.llm.words import mix, split_words, window_hashes
 
-# Cells of the frequency sketch that orders n-grams by rarity, and the rows
-# it travels in. The order only has to be the same for all documents, so
-# collisions cost time and never links.
-SKETCH_CELLS = 1 << 18
-SKETCH_ROWS = 64
 # N-grams of documents verified together in one task. Larger families are
 # split into blocks, and each pair of blocks is verified by itself.
 BLOCK_SHINGLES = 1 << 19
@@ -53,11 +52,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     ignored. An empty table gives an empty result.
     """
     docs = rows_of(docs, doc_id=doc_id, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
-    order = _frequencies(docs, size)
-    heads = stored(docs.mapInArrow(
-        lambda batches: _heads(batches, order, size, percent),
+    blocks, parts = in_blocks(docs)
+    levels = window_levels(blocks, parts, lambda block: _shingles(block.column("text"), size)[0])
+    heads = stored(blocks.groupBy("block").cogroup(levels.groupBy("block")).applyInArrow(
+        lambda block, levels: _heads(block, levels, parts, size, percent),
         "doc_id long, n long, set_a long, set_b long, prefix_a long, prefix_b long, prefix binary"), "prefixes")
-    full = heads.where("n > 0")
+    full = heads.where("prefix is not null")
     same = ["n", "set_a", "set_b"]
     group = ["n", "prefix_a", "prefix_b"]
     members = stored(full.groupBy(*same, "prefix_a", "prefix_b").agg(F.min("doc_id").alias("doc_id")), "sets")
@@ -97,61 +97,30 @@ def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[inside[:len(out)].astype(bool)], at
 
 
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How frequent the n-grams of each sketch cell are, as a power of two."""
-    width = SKETCH_CELLS // SKETCH_ROWS
-    shift = np.uint64(64 - SKETCH_CELLS.bit_length() + 1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH_CELLS, np.int64)
-        for batch in slices(batches, "text"):
-            hashes, _ = _shingles(batch.column("text"), size)
-            total += np.bincount((hashes >> shift).astype(np.int64), minlength=SKETCH_CELLS)
-        if total.any():
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(range(SKETCH_ROWS), pa.int32()),
-                "counts": pa.array([x.tobytes() for x in total.reshape(SKETCH_ROWS, width)], pa.binary())})
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = np.sum(packed(rows.column("counts").combine_chunks(), "<i8"), axis=0)
-        level = np.ceil(np.log2(total + 1)).astype(np.uint8)
-        return pa.table({"part": rows.column("part").slice(0, 1), "levels": pa.array([level.tobytes()], pa.binary())})
-
-    rows = (docs.select("text").mapInArrow(count, "part int, counts binary")
-            .groupBy("part").applyInArrow(add, "part int, levels binary").collect())
-    levels = np.zeros((SKETCH_ROWS, width), np.uint8)
-    for part, level in rows:
-        levels[part] = np.frombuffer(level, np.uint8)
-    return levels.ravel()
-
-
-def _heads(batches: Iterator[pa.RecordBatch], order: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _heads(docs: pa.Table, levels: pa.Table, parts: int, size: int, percent: int) -> pa.Table:
     """Size, identity and prefix of each document's ordered set.
 
-    An element is its frequency level in the top 6 bits and 58 bits of the
-    hash, so plain integer order is the global order.
+    An element is its frequency level in the top 2 bits and 62 bits of the
+    hash, so plain integer order is the global order. Elements that occur
+    once in the corpus count in the prefix but are left out of its bytes.
     """
-    shift = np.uint64(64 - len(order).bit_length() + 1)
-    for batch in slices(batches, "text"):
-        hashes, at = _shingles(batch.column("text"), size)
-        elements = (order[(hashes >> shift).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (
-            hashes & np.uint64((1 << 58) - 1))
-        n = batch.num_rows
-        facts, prefixes = np.zeros((5, n), np.int64), []
-        for i in range(n):
-            own = np.sort(elements[at[i]:at[i + 1]])
-            if len(own):
-                own = own[np.concatenate([[True], own[1:] != own[:-1]])]
-            m = len(own)
-            head = own[:m - (percent * m + 99) // 100 + 1]
+    hashes, at = _shingles(docs.column("text"), size)
+    elements = (levels_of(hashes, parts, levels).astype(np.uint64) << np.uint64(62)) | (hashes >> np.uint64(2))
+    facts, prefixes = np.zeros((5, docs.num_rows), np.int64), []
+    for i in range(docs.num_rows):
+        own = np.sort(elements[at[i]:at[i + 1]])
+        if len(own):
+            own = own[np.concatenate([[True], own[1:] != own[:-1]])]
+        head = own[:len(own) - (percent * len(own) + 99) // 100 + 1] if len(own) else own
+        shared = head[np.searchsorted(head, np.uint64(1 << 62)):]
+        facts[0, i] = len(own)
+        if len(shared):
             for k, part in ((1, own), (3, head)):
                 a = mix(part)
                 facts[k, i], facts[k + 1, i] = a.sum().view(np.int64), mix(a ^ np.uint64(k)).sum().view(np.int64)
-            facts[0, i] = m
-            prefixes.append(head.tobytes() if m else b"")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *map(pa.array, facts), pa.array(prefixes, pa.binary())],
-            ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", "prefix"])
+        prefixes.append(shared.tobytes() if len(shared) else None)
+    return pa.Table.from_arrays([docs.column("doc_id"), *map(pa.array, facts), pa.array(prefixes, pa.binary())],
+                                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", "prefix"])
 
 
 def _band(n: np.ndarray, percent: int) -> np.ndarray:
@@ -258,6 +227,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for table in runs(batches, "task"):
+        table = table.sort_by("doc_id")    # so that each edge leads to a smallest id
         ids = table.column("doc_id").to_numpy()
         sets = packed(table.column("shingles").combine_chunks(), "<u8")
         root = _linked(sets, percent)
