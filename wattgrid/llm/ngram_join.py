@@ -10,7 +10,7 @@ done at once, and only groups are matched by prefix elements and
 sizes. The texts of matched groups are then expanded to their members, and
 every remaining pair is verified on its whole sets.
 
-What moves between executors: the texts twice, a few bytes per n-gram for the
+What moves between executors: the texts once, a few bytes per n-gram for the
 sketch, the shared prefix elements, and sets of documents that have a
 possible partner.
 """
@@ -29,9 +29,10 @@ from wattgrid.llm.components import connected_components
 from wattgrid.llm.sketch import in_blocks, levels_of, window_levels
 from wattgrid.llm.words import mix, split_words, window_hashes
 
-# N-grams of documents verified together in one task. Larger families are
+# N-grams and documents verified together in one task. Larger families are
 # split into blocks, and each pair of blocks is verified by itself.
 BLOCK_SHINGLES = 1 << 19
+BLOCK_SETS = 512
 # Prefix elements matched together in one task, on average.
 CELL_ELEMENTS = 1 << 21
 
@@ -56,7 +57,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     levels = window_levels(blocks, parts, lambda block: _shingles(block.column("text"), size)[0])
     heads = stored(blocks.groupBy("block").cogroup(levels.groupBy("block")).applyInArrow(
         lambda block, levels: _heads(block, levels, parts, size, percent),
-        "doc_id long, n long, set_a long, set_b long, prefix_a long, prefix_b long, prefix binary"), "prefixes")
+        "doc_id long, n long, set_a long, set_b long, prefix_a long, prefix_b long, prefix binary, "
+        "shingles binary"), "prefixes")
     full = heads.where("prefix is not null")
     same = ["n", "set_a", "set_b"]
     group = ["n", "prefix_a", "prefix_b"]
@@ -69,7 +71,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
                .join(families.select(F.col("id").alias("group_id"), "component"), "group_id", "left")
                .select(*same, "doc_id", F.coalesce("component", "group_id").alias("family")))
     members = stored(members, "members")
-    links = connected_components(_verified(docs, members, size, percent))
+    links = connected_components(_verified(full.select("doc_id", "shingles"), members, percent))
     classes = (members.join(links.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
     return (heads.select("doc_id", *same).join(classes, same, "left")
@@ -102,11 +104,12 @@ def _heads(docs: pa.Table, levels: pa.Table, parts: int, size: int, percent: int
 
     An element is its frequency level in the top 2 bits and 62 bits of the
     hash, so plain integer order is the global order. Elements that occur
-    once in the corpus count in the prefix but are left out of its bytes.
+    once in the corpus count in the prefix but are left out of its bytes; the
+    whole set is given where anything is left.
     """
     hashes, at = _shingles(docs.column("text"), size)
     elements = (levels_of(hashes, parts, levels).astype(np.uint64) << np.uint64(62)) | (hashes >> np.uint64(2))
-    facts, prefixes = np.zeros((5, docs.num_rows), np.int64), []
+    facts, prefixes, sets = np.zeros((5, docs.num_rows), np.int64), [], []
     for i in range(docs.num_rows):
         own = np.sort(elements[at[i]:at[i + 1]])
         if len(own):
@@ -119,8 +122,10 @@ def _heads(docs: pa.Table, levels: pa.Table, parts: int, size: int, percent: int
                 a = mix(part)
                 facts[k, i], facts[k + 1, i] = a.sum().view(np.int64), mix(a ^ np.uint64(k)).sum().view(np.int64)
         prefixes.append(shared.tobytes() if len(shared) else None)
-    return pa.Table.from_arrays([docs.column("doc_id"), *map(pa.array, facts), pa.array(prefixes, pa.binary())],
-                                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", "prefix"])
+        sets.append(own.tobytes() if len(shared) else None)
+    return pa.Table.from_arrays(
+        [docs.column("doc_id"), *map(pa.array, facts), pa.array(prefixes, pa.binary()), pa.array(sets, pa.binary())],
+        ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", "prefix", "shingles"])
 
 
 def _band(n: np.ndarray, percent: int) -> np.ndarray:
@@ -195,7 +200,7 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
 _ROW = np.dtype([("element", "<u8"), ("group", "<i8"), ("band", "<i2")])
 
 
-def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges between documents of one family whose whole sets are similar enough.
 
     A family's links form the same components as all its similar pairs; each
@@ -203,28 +208,18 @@ def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> D
     """
     families = (members.groupBy("family").agg(F.count("*").alias("many"), F.sum("n").alias("total"))
                 .where("many > 1")
-                .select("family", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+                .select("family", F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("many") / BLOCK_SETS))
+                        .cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = members.join(families, "family").select("doc_id", "family", "blocks", block.alias("block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = docs.join(placed, "doc_id").mapInArrow(
-        lambda batches: _sets(batches, size), "doc_id long, family long, blocks int, block int, shingles binary")
-    sets = (sets.withColumn("other", other)
+    sets = (sets.join(placed, "doc_id").withColumn("other", other)
             .select("doc_id", "block", "shingles",
                     F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
     return (sets.repartition("task").sortWithinPartitions("task")
             .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        hashes, at = _shingles(batch.column("text"), size)
-        own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(at, at[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(c) for c in ("doc_id", "family", "blocks", "block")] + [pa.array(own, pa.binary())],
-            ["doc_id", "family", "blocks", "block", "shingles"])
-
-
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for table in runs(batches, "task"):
         table = table.sort_by("doc_id")    # so that each edge leads to a smallest id
