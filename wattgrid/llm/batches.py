@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.session import new_work_dir
@@ -40,6 +40,15 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
                 yield batch.slice(a, b - a)
 
 
+def text_score(score: Callable[[pa.Array], np.ndarray], text: str) -> Column:
+    """A column of what ``score`` gives for the whole texts of column ``text``."""
+    def scores(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(score(b.column("text")) for b in slices([batch], "text"))]))
+
+    return F.arrow_udf(scores, "double")(F.col(text))
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of consecutive rows with equal ``key``, across batch borders."""
     held: list[pa.RecordBatch] = []
@@ -64,6 +73,19 @@ def packed(column: pa.Array, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for x in column]
 
 
+def block_pairs(rows: DataFrame, group: str, row_id: str) -> DataFrame:
+    """Deal each group's rows into as many ``blocks`` as its rows say, and each pair of blocks into a ``task``.
+
+    Any two rows of a group meet in a task, and no task holds more than two
+    blocks. Adds ``task`` and ``block``; replaces ``blocks`` by ``other``,
+    the number of the block that this copy of the row is to meet.
+    """
+    block = F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int")
+    return (rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("task", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
+            .drop("blocks"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import packed, rows_of, runs, slices, stored
+from wattgrid.llm.batches import block_pairs, packed, rows_of, runs, slices, stored
 from wattgrid.llm.components import connected_components
 from wattgrid.llm.sketch import in_blocks, levels_of, window_levels
 from wattgrid.llm.words import mix, split_words, window_hashes
@@ -210,13 +210,9 @@ def _verified(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 .where("many > 1")
                 .select("family", F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("many") / BLOCK_SETS))
                         .cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(families, "family").select("doc_id", "family", "blocks", block.alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (sets.join(placed, "doc_id").withColumn("other", other)
-            .select("doc_id", "block", "shingles",
-                    F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
-    return (sets.repartition("task").sortWithinPartitions("task")
+    placed = members.join(families, "family").select("doc_id", "family", "blocks")
+    return (block_pairs(sets.join(placed, "doc_id"), "family", "doc_id").select("task", "doc_id", "shingles")
+            .repartition("task").sortWithinPartitions("task")
             .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
 
 

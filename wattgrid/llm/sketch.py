@@ -86,6 +86,11 @@ def levels_of(hashes: np.ndarray, parts: int, levels: pa.Table) -> np.ndarray:
     return (2 * level[:, 0] + level[:, 1])[inverse]
 
 
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The sketch part that each hash belongs to."""
+    return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
 def _keys(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Part and cell of each hash, as one sortable number."""
     high, low = hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)

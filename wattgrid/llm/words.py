@@ -11,13 +11,14 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITESPACE)] = True
+_IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 # Keeps the first n bytes of a little-endian 8-byte load.
-_KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
+KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -58,29 +59,38 @@ class Words:
     ends: np.ndarray
     first: np.ndarray   # words of text i are first[i] to first[i + 1]
 
+    def heads(self) -> np.ndarray:
+        """The first 8 bytes of each word as a number, zeros after a shorter word."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        loads = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
+        return loads[self.starts] & KEEP[np.minimum(self.ends - self.starts, 8)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         loads = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
         size = self.ends - self.starts
-        out = mix(loads[self.starts] & _KEEP[np.minimum(size, 8)]) if len(size) else np.zeros(0, np.uint64)
+        out = mix(loads[self.starts] & KEEP[np.minimum(size, 8)]) if len(size) else np.zeros(0, np.uint64)
         out ^= size.astype(np.uint64)
         rest, at = np.flatnonzero(size > 8), 8
         while len(rest):
             left = size[rest] - at
-            out[rest] = mix(out[rest] * _M2 + (loads[self.starts[rest] + at] & _KEEP[np.minimum(left, 8)]))
+            out[rest] = mix(out[rest] * _M2 + (loads[self.starts[rest] + at] & KEEP[np.minimum(left, 8)]))
             at += 8
             rest = rest[left > 8]
         return mix(out)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Maximal runs of bytes other than ASCII white space; ``lower`` folds A-Z first."""
+def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Maximal runs of bytes other than ASCII white space; ``lower`` folds A-Z first.
+
+    With ``letters``, other ASCII characters than letters and digits part words too.
+    """
     data, at = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not((_IS_MARK if letters else _IS_SPACE)[data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     cut = at[1:-1]                       # a text's end parts words that touch it
