@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import block_pairs, packed, rows_of, runs, stored
+from wattgrid.llm.batches import block_pairs, rows_of, runs, stored
 from wattgrid.llm.components import connected_components
 from wattgrid.llm.e8 import SHORTEST, nearest
 from wattgrid.llm.words import mix, multipliers
 
 # Vectors compared with each other in one task; fuller cells are split.
-BLOCK_VECTORS = 1024
+BLOCK_VECTORS = 512
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, probes: int = 2, width: float = 1.6,
@@ -42,7 +42,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     the longest link with nothing. Ids must be integers and distinct.
     """
     rows = rows_of(vectors, vec_id=vec_id, vector=vector).withColumn("vec_id", F.col("vec_id").cast("long"))
-    numbers = F.transform("vector", lambda x: x.cast("double"))
+    kind = "float" if rows.schema["vector"].dataType.elementType.typeName() == "float" else "double"
+    numbers = F.col("vector").cast(f"array<{kind}>")
     sound = F.coalesce(F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(numbers, lambda x: x != 0), F.lit(False))
     rows = stored(rows.select("vec_id", F.when(sound, numbers).alias("vector"))
@@ -53,11 +54,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     single = stored(rows.where(F.size("vector") == F.lit(length)).groupBy(*same).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
     cells = single.select("first", "vector").mapInArrow(
-        lambda batches: _cells(batches, tables, probes, width, seed), "cell long, first long, unit binary")
+        lambda batches: _cells(batches, tables, probes, width, seed), f"cell long, first long, vector array<{kind}>")
     cells = stored(cells, "cells")
     full = cells.groupBy("cell").count().where("count > 1").select(
         "cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    edges = (block_pairs(cells.join(full, "cell"), "cell", "first").select("task", "first", "unit")
+    edges = (block_pairs(cells.join(full, "cell"), "cell", "first").select("task", "first", "vector")
              .repartition("task").sortWithinPartitions("task")
              .mapInArrow(lambda batches: _edges(batches, least), "a long, b long"))
     components = stored(connected_components(edges).withColumnRenamed("id", "first"), "components")
@@ -81,6 +82,7 @@ def _units(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as rows of length one."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    column = column.cast(pa.list_(pa.float64()))
     out = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     out = out / np.abs(out).max(1, keepdims=True)     # squares of very large or small numbers stay finite
     return out / np.sqrt((out * out).sum(1, keepdims=True))
@@ -105,14 +107,9 @@ def _cells(batches: Iterator[pa.RecordBatch], tables: int, probes: int, width: f
             cells = [point] + [point + SHORTEST[k] for k in np.argpartition(-border, probes, 1)[:, :probes].T]
             for cell in cells:
                 found.append(mix((cell.astype(np.int64).view(np.uint64) * by).sum(1) + np.uint64(table)))
-        many = len(found)
-        whole = [u.tobytes() for u in units]
-        first = batch.column("first")
-        for k in range(0, many, 8):
-            part = found[k:k + 8]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(part).view(np.int64)), pa.concat_arrays([first] * len(part)),
-                 pa.array(whole * len(part), pa.binary())], ["cell", "first", "unit"])
+        for cell in found:
+            yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), batch.column("first"),
+                                              batch.column("vector")], ["cell", "first", "vector"])
 
 
 def _edges(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -121,7 +118,7 @@ def _edges(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
         ids, at = np.unique(table.column("first").to_numpy(), return_index=True)
         if len(ids) < 2:
             continue
-        units = np.stack(packed(table.column("unit").combine_chunks(), np.float64))[at]
+        units = _units(table.column("vector"))[at]
         root = np.arange(len(ids))
         for a in range(0, len(ids), 256):
             near = units[a:a + 256] @ units.T >= least

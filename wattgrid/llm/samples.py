@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(examples: DataFrame, rows: int, characters: int = 40_000_000) -> pa.Table:
+def labelled_sample(examples: DataFrame, rows: int, characters: int = 25_000_000) -> pa.Table:
     """Whole texts and 0/1 labels of at most ``rows`` of ``examples`` (``text``, ``label``).
 
     Rows come in the order of a hash of their text, so equal tables give

@@ -8,6 +8,7 @@ and takes the framing off again.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -49,8 +50,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     # A record ends with the separator that the text writer puts after each value.
-    (pages.join(revisits, "page_id", "left").repartition(files, "page_id").mapInArrow(records, "value binary")
-     .select(F.col("value").cast("string")).write.option("lineSep", END).text(path))
+    (pages.repartition(files, "page_id").join(revisits, "page_id", "left").mapInArrow(records, "value binary")
+     .select(F.col("value").cast("string")).write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
 def _records(page: int, url: str | None, payload: bytes, first: int | None, segment_bytes: int,
@@ -88,7 +89,7 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the uncompressed archive files in ``path``, segments put together.
+    """Records of the archive files in ``path``, plain or gzipped, segments put together.
 
     Returns ``record_id``, ``record_type``, ``url``, ``refers_to``,
     ``payload`` (binary, without transfer framing), ``payload_bytes``,
@@ -119,8 +120,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
-            data, at, out = content.as_buffer(), 0, {c.split()[0]: [] for c in RECORDS.split(", ")}
-            raw = data.to_pybytes()
+            raw, at, out = content.as_py(), 0, {c.split()[0]: [] for c in RECORDS.split(", ")}
+            if raw[:2] == b"\x1f\x8b":
+                raw = gzip.decompress(raw)      # of one member, or one for each record
             while (end := raw.find(END.encode(), at)) >= 0:
                 lines = raw[at:end].decode("utf-8", "replace").split("\r\n")
                 get = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}.get
