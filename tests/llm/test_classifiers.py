@@ -33,7 +33,8 @@ def made_up(seed, mark):
 def test_held_out_accuracy(spark, fit, score, mark, label):
     rows = [(i, t, y if label else 1 - y) for i, t, y in made_up(5, mark)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit(table.where("doc_id % 3 <> 0"))
+    docs = table.drop("label")
+    model = fit(docs, table.where("doc_id % 3 <> 0"))
     truth = {i: y for i, _, y in rows if i % 3 == 0}
     got = {r.doc_id: r.score for r in score(table.where("doc_id % 3 = 0").drop("label"), model).collect()}
     assert got.keys() == truth.keys()
@@ -41,7 +42,7 @@ def test_held_out_accuracy(spark, fit, score, mark, label):
     odd = score(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
     assert score(table.limit(0), model).count() == 0
-    assert 0 <= score(table.limit(1), fit(table.limit(0))).first().score <= 1
+    assert 0 <= score(table.limit(1), fit(docs, table.limit(0))).first().score <= 1
 
 
 def test_clauses_not_words():

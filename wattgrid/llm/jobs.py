@@ -38,11 +38,10 @@ def tokenizer_json(spark: SparkSession, path: str | None = None) -> str:
         return file.read()
 
 
-def examples(spark: SparkSession, docs: DataFrame, folder: str, label: str, held_out: Column | None = None) -> DataFrame:
-    """Texts with the 0/1 labels of column ``label``, without the held-out documents."""
-    labels = table(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("label"))
-    labels = labels if held_out is None else labels.where(~held_out)
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+def known_labels(spark: SparkSession, folder: str, name: str, held_out: Column | None = None) -> DataFrame:
+    """The 0/1 labels in column ``name``, without those of held-out documents."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col(name).alias("label"))
+    return labels if held_out is None else labels.where(~held_out)
 
 
 def _fold(folds: int, fold: int) -> Column:
@@ -66,13 +65,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels."""
     docs, held_out = table(spark, folder, "documents"), _fold(3, 1)
-    return _judged(quality_scores(docs, fit_quality(examples(spark, docs, folder, "quality", held_out))), held_out)
+    return _judged(quality_scores(docs, fit_quality(docs, known_labels(spark, folder, "quality", held_out))), held_out)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs, held_out = table(spark, folder, "documents"), _fold(5, 0)
-    return _judged(toxicity_scores(docs, fit_toxicity(examples(spark, docs, folder, "toxic", held_out))), held_out)
+    return _judged(toxicity_scores(docs, fit_toxicity(docs, known_labels(spark, folder, "toxic", held_out))), held_out)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

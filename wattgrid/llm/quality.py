@@ -78,14 +78,14 @@ def _levels(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def fit_quality(examples: DataFrame, rows: int = 6_000, size: int = 8, epochs: int = 4, rate: float = 0.5,
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6_000, size: int = 8, epochs: int = 4, rate: float = 0.5,
                 batch: int = 16, seed: int = 1) -> QualityModel:
-    """Learn from ``examples`` (``text``, and ``label`` 1 for good texts).
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, and ``label`` 1 for good texts).
 
-    At most ``rows`` examples are used, whole. Without any, every text scores
+    At most ``rows`` labelled documents are used, whole. Without any, every text scores
     one half; the order of training follows from ``seed``.
     """
-    sample = labelled_sample(examples, rows)
+    sample = labelled_sample(docs, labels, rows)
     label = sample.column("label").to_numpy()
     n = len(label)
     start = (multipliers((2 * BUCKETS + LEVELS) * size, seed) >> np.uint64(11)).astype(np.float64) / (1 << 53) - 0.5

@@ -6,18 +6,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattgrid.llm.batches import stored
 
-def labelled_sample(examples: DataFrame, rows: int, characters: int = 25_000_000) -> pa.Table:
-    """Whole texts and 0/1 labels of at most ``rows`` of ``examples`` (``text``, ``label``).
 
-    Rows come in the order of a hash of their text, so equal tables give
-    equal samples, and no more than about ``characters`` in all reach the
-    session. Rows without a text or a label are left out.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, characters: int = 20_000_000) -> pa.Table:
+    """Whole texts and labels of at most ``rows`` documents.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``label``; labels other than 0 and 1 and null texts are left out. Labels
+    are taken in the order of a hash of their id, so equal tables give equal
+    samples; being few, they are sent to the documents. The session receives
+    no more than about ``characters`` in all.
     """
-    known = examples.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"))
-    count, length = known.agg(F.count("*"), F.coalesce(F.avg(F.length("text")), F.lit(0))).first()
-    rows = int(min(rows, characters // max(length, 1)))
-    if count > rows:    # keep the sort small: hashes below a bound that leaves enough rows
-        bound = min(1.0, 1.2 * rows / count + 100 / count)
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(bound * (1 << 30)))
-    return known.orderBy(F.xxhash64("text"), "label").limit(rows).toArrow()
+    order = F.xxhash64("doc_id"), "doc_id"
+    chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int")).orderBy(*order).limit(rows)
+    found = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"), "sample")
+    length = found.agg(F.avg(F.length("text"))).first()[0] or 1
+    return found.orderBy(*order, "text").limit(int(min(rows, characters // max(length, 1)))).select("text", "label").toArrow()

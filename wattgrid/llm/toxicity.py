@@ -162,33 +162,42 @@ def _clause(words: Words, at: int, first: int, last: int, reach: int = 12) -> tu
     return begin, end
 
 
-def fit_toxicity(examples: DataFrame, rows: int = 12_000) -> ToxicityModel:
-    """Learn insults and weights from ``examples`` (``text``, and ``label`` 1 for toxic).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> ToxicityModel:
+    """Learn insults and weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 1: toxic).
 
-    At most ``rows`` examples are used, whole. Without both kinds of labels
+    At most ``rows`` labelled documents are used, whole. Without both kinds of labels
     the built-in words and weights remain.
     """
-    sample = labelled_sample(examples, rows)
+    sample = labelled_sample(docs, labels, rows)
     label = sample.column("label").to_numpy() == 1
     model = ToxicityModel()
     if not label.any() or label.all():
         return model
-    model.beginnings = _learned(sample.column("text").combine_chunks(), label)
+    model.beginnings = _learned(sample, label)
     features = np.concatenate([model.features(b.column("text")) for b in slices(sample.to_batches(), "text")])
     model.weights, model.bias = _logistic(features, label)
     return model
 
 
-def _learned(texts: pa.Array, label: np.ndarray, enough: int = 3) -> dict[int, np.ndarray]:
+def _learned(sample: pa.Table, label: np.ndarray, enough: int = 3) -> dict[int, np.ndarray]:
     """Word beginnings that toxic texts have far more often than others.
 
     The most common ones come first, and each has to help texts with fewer
     than ``enough`` of them so far. So words that only copies of one toxic
     text share are left out.
     """
-    words = split_words(texts, lower=True, letters=True)
-    heads = words.heads()
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    pairs, before = [], 0
+    for batch in slices(sample.to_batches(), "text"):
+        words = split_words(batch.column("text"), lower=True, letters=True)
+        own = np.empty(len(words.starts), [("text", np.int32), ("head", np.uint64)])
+        own["text"], own["head"] = np.repeat(np.arange(batch.num_rows), np.diff(words.first)) + before, words.heads()
+        order = np.lexsort((own["head"], own["text"]))
+        own = own[order]
+        pairs.append(own[np.append(True, own[1:] != own[:-1])[:len(own)]])
+        before += batch.num_rows
+    text = np.concatenate([x["text"] for x in pairs])
+    heads = np.concatenate([x["head"] for x in pairs])
+    del pairs
     usual = label.mean() / (1 - label.mean())
     found = []
     for size in range(SHORTEST, 9):
