@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattgrid.llm.batches import stored
 from wattgrid.llm.decontaminate import benchmark_hits
-from wattgrid.llm.jobs import END_ID, examples, table, tokenizer_json
+from wattgrid.llm.jobs import END_ID, known_labels, table, tokenizer_json
 from wattgrid.llm.mixing import mixed
 from wattgrid.llm.ngram_join import similar_documents
 from wattgrid.llm.token_files import token_digests
@@ -21,7 +21,7 @@ from wattgrid.session import new_work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity grammar rejects."""
-    return without_toxic(docs, fit_toxicity(examples(spark, docs, folder, "toxic")))
+    return without_toxic(docs, fit_toxicity(docs, known_labels(spark, folder, "toxic")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
