@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattgrid.llm.batches import rows_of, slices
 from wattgrid.llm.range_coder import decode, encode
 
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 SEGMENTS = "part long, first long, doc_id array<long>, n_tokens array<int>, data binary"
 
 
