@@ -148,12 +148,14 @@ def test_arrival_delay_ignores_daylight_saving(spark):
     try:
         df = spark.createDataFrame([(T(2024, 3, 10, 1, 30), T(2024, 3, 10, 3, 30)),
                                     (T(2024, 11, 3, 0, 30), T(2024, 11, 3, 2, 30)),
+                                    (T(2024, 3, 10, 2, 30), T(2024, 3, 10, 4, 30)),
                                     (None, T(2024, 1, 1))],
                                    "timestamp timestamp_ntz, received_at timestamp_ntz")
         rows = [tuple(r) for r in arrival_seconds(df).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert rows == [(dt.date(2024, 3, 10), 7200.0), (dt.date(2024, 11, 3), 7200.0), (None, None)]
+    assert rows == [(dt.date(2024, 3, 10), 7200.0), (dt.date(2024, 11, 3), 7200.0),
+                    (dt.date(2024, 3, 10), 7200.0), (None, None)]
 
 
 def _minute_of(ts):

@@ -17,3 +17,14 @@ def test_job_writes_its_result(spark, small_dir, scratch):
     assert main(["minute_join_coverage", small_dir, "--output", out]) == 0
     row = spark.read.parquet(out).first()
     assert row.null_minute_rows == 2
+
+
+def test_failed_check_ends_with_an_error(spark, small_dir, scratch):
+    for name in ("electricity", "activity_sample"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    before = spark.conf.get("wattgrid.warehouse.dir", None)
+    try:
+        assert main(["daily_power_profile_check", scratch, "--warehouse", f"{scratch}/w"]) == 1
+        assert main(["daily_power_profile_check", small_dir, "--warehouse", f"{scratch}/v"]) == 0
+    finally:
+        spark.conf.unset("wattgrid.warehouse.dir") if before is None else spark.conf.set("wattgrid.warehouse.dir", before)

@@ -7,7 +7,8 @@
 With ``spark-submit``, pass this module's path as the application. The
 result is written as Parquet to ``--output`` (replacing it) or, without it,
 its first rows are printed. Jobs that store tables (``daily_power_profile``,
-``materialize_all_assets``, ...) write them under ``--warehouse``.
+``materialize_all_assets``, ...) write them under ``--warehouse``. A check
+job that does not pass ends with exit code 1, so that a scheduler stops there.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if args.job.endswith("_check") and not result.first().passed:
+        return 1
     return 0
 
 

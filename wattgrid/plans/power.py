@@ -91,9 +91,10 @@ def daily_power_profile_deduplicated(electricity: DataFrame) -> DataFrame:
 
 def arrival_seconds(electricity: DataFrame) -> DataFrame:
     """Reading date and delay (received_at minus timestamp, in seconds) per row."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("received_at"))
+    # The difference of two wall-clock times is an interval that no time zone changes.
+    delay = (F.col("received_at") - F.col("timestamp")).cast("interval second").cast("decimal(18, 6)")
     return electricity.select(wall_date("timestamp").alias("date"),
-                              (delay.cast("double") / F.lit(1_000_000.0)).alias("delay"))
+                              delay.cast("double").alias("delay"))
 
 
 def arrival_delay_profile(electricity: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattgrid.functions.time import wall_date
+from wattgrid.functions.time import utc_date, wall_date
 from wattgrid.operators.dedup import distinct_rows
 from wattgrid.plans.power import READING_IDENTITY, deduplicated_readings
 from wattgrid.plans.profiles import reading_date
@@ -136,3 +136,15 @@ def approx_distinct_devices_by_area_day(electricity: DataFrame, lg_config_k: int
     return (electricity.groupBy(wall_date("timestamp").alias("date"), F.col("area"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_config_k))
                  .alias("devices")))
+
+
+def climate_sensor_resets(climate: DataFrame) -> DataFrame:
+    """Readings at the sensors' reset values (85.0 and -40.0 degrees) per UTC date and device.
+
+    Only device-days with such a reading appear. Columns: date, device_id,
+    high_resets, low_resets, readings (all rows of the device-day).
+    """
+    high, low = F.count_if(F.col("temperature") == 85.0), F.count_if(F.col("temperature") == -40.0)
+    return (climate.groupBy(utc_date("timestamp").alias("date"), "device_id")
+            .agg(high.alias("high_resets"), low.alias("low_resets"), F.count(F.lit(1)).alias("readings"))
+            .where("high_resets + low_resets > 0"))

@@ -259,6 +259,11 @@ def daily_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def climate_sensor_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Climate readings at the sensors' reset values, per date and device."""
+    return quality.climate_sensor_resets(_c(spark, folder))
+
+
 def orphan_device_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of devices missing from the registry, per reading table."""
     return quality.orphan_device_readings({

@@ -8,11 +8,6 @@ from pyspark.sql import types as T
 
 from wattgrid.session import checkpoint_root
 
-# Touched partition values are collected to build a static partition
-# filter. Partitions are days or months, so even a batch spanning years
-# stays far below this bound; above it the filter becomes a semi join.
-MAX_LISTED_VALUES = 20_000
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
@@ -24,12 +19,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def partition_filter(values: DataFrame, column: str) -> Column | DataFrame:
-    """A filter on ``column`` selecting the (distinct) ``values``, null included."""
-    listed = values.limit(MAX_LISTED_VALUES + 1).collect()
-    if len(listed) > MAX_LISTED_VALUES:
-        return values
-    present = [r[0] for r in listed]
+def partition_filter(values: DataFrame, column: str) -> Column:
+    """A filter on ``column`` selecting the distinct ``values``, null included.
+
+    Partitions are days or months, so the calendar bounds the list, however
+    many rows there are; as a list it prunes partitions before any is read.
+    """
+    present = [r[0] for r in values.distinct().collect()]
     non_null = [v for v in present if v is not None]
     cond = F.col(column).isin(non_null) if non_null else F.lit(False)
     if len(non_null) < len(present):
@@ -38,10 +34,9 @@ def partition_filter(values: DataFrame, column: str) -> Column | DataFrame:
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                    values: DataFrame) -> DataFrame:
+                    values: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Rows of the partitioned table at ``path`` whose ``column`` is among ``values``."""
-    df = spark.read.schema(schema).parquet(path)
-    flt = partition_filter(values, column)
-    if isinstance(flt, DataFrame):
-        return df.join(flt, df[column].eqNullSafe(flt[column]), "left_semi")
-    return df.where(flt)
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.schema(schema)
+    return reader.load(path).where(partition_filter(values, column))

@@ -131,6 +131,7 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = (keep_earliest(batch, identity, "received_at")
                  .withColumn(DAY, wall_date("timestamp")).persist())
+        held = [fresh]
         try:
             if fresh.isEmpty():
                 return
@@ -143,6 +144,7 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
                           .select(reading, F.col("received_at").alias("_stored_at"),
                                   F.col(BATCH).alias("_stored_batch")))
                 compared = fresh.select("*", reading).join(stored, "_reading", "left").persist()
+                held.append(compared)
                 new_rows = compared.where(F.col("_stored_batch").isNull())
                 corrections = (compared
                                .where(F.col("_stored_batch").isNotNull()
@@ -153,9 +155,11 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
             overwrite_partitions(rows, table_path, [DAY, BATCH],
                                  spread_by=["timestamp", "device_id"])
             if corrections is not None:
-                _apply_corrections(spark, table_path, corrections.persist())
+                held.append(corrections.persist())
+                _apply_corrections(spark, table_path, corrections)
         finally:
-            fresh.unpersist()
+            for df in held:
+                df.unpersist()
 
     stream = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
     run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))

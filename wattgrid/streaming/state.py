@@ -40,5 +40,5 @@ def merge_changed(spark: SparkSession, path: str, schema: T.StructType, changed:
     else:
         merged = changed
     merged = cut_lineage(merged)
-    overwrite_partitions(merged, path, [partition])
+    overwrite_partitions(merged, path, [partition], spread_by=[k for k in keys if k != partition])
     return merged
