@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 import statistics
 
@@ -93,16 +94,29 @@ def test_latest_sample_wins_in_stream_and_batch(spark, scratch):
         spark.createDataFrame(part, ACTIVITY_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
         upsert_activity_samples(spark, f"{scratch}/in/*", f"{scratch}/t", f"{scratch}/c")
     got = sorted((tuple(r) for r in read_upserted(spark, f"{scratch}/t").collect()),
-                 key=lambda r: (r[0] is not None, r[0] or base, r[2]))
-    assert [(r[0], r[2], r[4]) for r in got] == [
-        (None, 2, 2), (base, 1, 99), (base + dt.timedelta(minutes=1), 1, 11)]
+                 key=lambda r: (r[0] is not None, r[0] or base, r[2], r[4]))
+    assert [(r[0], r[2], r[4]) for r in got] == [        # samples without a time are all kept
+        (None, 2, 1), (None, 2, 2), (base, 1, 99), (base + dt.timedelta(minutes=1), 1, 11)]
     both = spark.createDataFrame(first + second, ACTIVITY_SCHEMA)
     order = F.monotonically_increasing_id()
     batch = sorted((tuple(r) for r in latest_samples(both.coalesce(1), order).collect()),
-                   key=lambda r: (r[0] is not None, r[0] or base, r[2]))
+                   key=lambda r: (r[0] is not None, r[0] or base, r[2], r[4]))
     assert batch == got
 
 
+def test_sample_order_ignores_file_times(spark, scratch):
+    from wattgrid.plans.samples import file_arrival_order
+
+    for i in range(4):
+        row = (T(2025, 1, 1, 8), 1, 1, i, 0, 0, 0)
+        path = f"{scratch}/in/delivery-{i}"
+        spark.createDataFrame([row], ACTIVITY_SCHEMA).coalesce(1).write.parquet(path)
+        for file in os.listdir(path):
+            os.utime(f"{path}/{file}", (1e9 - i, 1e9 - i))
+    got = latest_samples(spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{scratch}/in/*"), file_arrival_order())
+    assert [r.RAW_INTENSITY for r in got.collect()] == [3]
+
+
 def test_daily_steps_count_each_minute_once(spark, medium_dir):
     import pyarrow.parquet as pq
 
@@ -112,12 +126,12 @@ def test_daily_steps_count_each_minute_once(spark, medium_dir):
            for r in runs.daily_steps_by_wearer(spark, medium_dir).collect()}
     table = pq.read_table(f"{medium_dir}/activity_sample.parquet").to_pylist()
     latest = {}
-    for row in table:                      # file order is arrival order: later rows win
+    for i, row in enumerate(table):        # file order is arrival order: later rows win
         ts = row["TIMESTAMP"]
         minute = ts.replace(second=0, microsecond=0) if ts is not None else None
-        latest[(row["DEVICE_ID"], minute)] = row
+        latest[(row["DEVICE_ID"], minute, None if ts is not None else i)] = row
     expected = {}
-    for (device, minute), row in latest.items():
+    for (device, minute, _), row in latest.items():
         key = (minute.date() if minute else None, row["USER_ID"])
         devices, minutes, steps = expected.get(key, (set(), 0, 0))
         devices.add(device)

@@ -133,3 +133,31 @@ def test_per_key_locations_override_the_layout(spark, scratch, small_dir):
     flat = folder_sources(small_dir)
     assert store.read(spark, K.ELECTRICITY).count() == flat.read(spark, K.ELECTRICITY).count()
     assert flat.path(K.TEMPERATURE_HUMIDITY).endswith("/temperature_humidity.parquet")
+
+
+def test_replaced_rows_can_empty_a_partition(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL("n int, day date")
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2), None]
+    store, key = two_roots(scratch), K.POWER_BY_AREA_AND_DATE
+    store.replace_rows(spark.createDataFrame([(i, d) for i, d in enumerate(days)], schema), key, "day",
+                       schema, F.lit(False))
+    store.replace_rows(spark.createDataFrame([(7, days[1])], schema), key, "day", schema,
+                       F.col("n").isin(0, 1))
+    got = {tuple(r) for r in store.read(spark, key, schema).collect()}
+    assert got == {(7, days[1]), (2, None)}
+
+
+def test_other_formats_are_read_and_replaced_in_their_own_format(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL("n int, day date")
+    store = TableStore(roots={K.HOME: scratch}, format="orc")
+    key, days = K.POWER_BY_AREA_AND_DATE, [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    store.replace_rows(spark.createDataFrame([(0, days[0]), (1, days[1])], schema), key, "day", schema,
+                       F.lit(False))
+    store.replace_rows(spark.createDataFrame([(8, days[1])], schema), key, "day", schema, F.col("n") == 1)
+    assert {tuple(r) for r in store.read(spark, key, schema).collect()} == {(0, days[0]), (8, days[1])}

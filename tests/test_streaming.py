@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.test_alignment import ACTIVITY_DDL, activity_rows
 from tests.test_profile import boundary_rows
@@ -13,6 +15,7 @@ from wattgrid.plans import assets
 from wattgrid.plans.alignment import activity_by_minute, power_activity_by_minute, power_by_minute
 from wattgrid.plans.power import daily_power_profile, deduplicated_readings
 from wattgrid.sources import keys as K
+from wattgrid.sources import versions
 from wattgrid.sources.folder import warehouse
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.streaming import (
@@ -60,7 +63,7 @@ def test_profile_refresh_equals_batch_after_late_rows_and_restarts(spark, scratc
         so_far = spark.createDataFrame([r for p in order[:i + 1] for r in p], ELECTRICITY_SCHEMA)
         assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
                          [tuple(r) for r in daily_power_profile(so_far).collect()])
-    table = outputs.current_version(spark, K.POWER_BY_AREA_AND_DATE)
+    table = outputs.path(K.POWER_BY_AREA_AND_DATE)
     before = stored_files(table)
     refresh_power_profile(spark, f"{incoming}/*", outputs, state)      # nothing new arrived
     assert stored_files(table) == before
@@ -201,3 +204,85 @@ def test_minute_refresh_replay_after_crash(spark, scratch):
     a = spark.createDataFrame(a_rows, ACTIVITY_DDL)
     assert_same_rows([tuple(r) for r in assets.read_power_and_activity(spark, outputs).collect()],
                      [tuple(r) for r in power_activity_by_minute(e, a).collect()])
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_at(monkeypatch, publication: int, when: str) -> None:
+    """Stop the job before, during or after the given publication of a table version."""
+    publish, seen = versions.publish_version, []
+
+    def stopping(spark, path, name, *args):
+        seen.append(name)
+        if len(seen) != publication:
+            return publish(spark, path, name, *args)
+        if when == "during":
+            with open(f"{path}/{name}/{versions.PUBLISHED}.unfinished", "w") as f:
+                f.write("{")
+        elif when == "after":
+            publish(spark, path, name, *args)
+        raise Stopped
+
+    monkeypatch.setattr(versions, "publish_version", stopping)
+
+
+@pytest.mark.parametrize("publication", [1, 2])
+@pytest.mark.parametrize("when", ["before", "during", "after"])
+def test_profile_refresh_stopped_at_a_publication(spark, scratch, monkeypatch, publication, when):
+    rows = electricity_rows()
+    incoming, state = f"{scratch}/in", f"{scratch}/state"
+    outputs = warehouse(f"{scratch}/wh")
+    deliver(spark, rows[:7], ELECTRICITY_SCHEMA, incoming, 0)
+    refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    deliver(spark, rows[7:], ELECTRICITY_SCHEMA, incoming, 1)
+    with monkeypatch.context() as patch:
+        stop_at(patch, publication, when)
+        with pytest.raises(Exception, match="Stopped"):
+            refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    if (publication, when) != (2, "after"):
+        old = daily_power_profile(spark.createDataFrame(rows[:7], ELECTRICITY_SCHEMA))
+        assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
+                         [tuple(r) for r in old.collect()])
+    refresh_power_profile(spark, f"{incoming}/*", outputs, state)
+    assert_same_rows([tuple(r) for r in assets.read_power_profile(spark, outputs).collect()],
+                     [tuple(r) for r in daily_power_profile(
+                         spark.createDataFrame(rows, ELECTRICITY_SCHEMA)).collect()])
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_dedup_and_minute_streams_stopped_at_a_publication(spark, scratch, monkeypatch, when):
+    rows = electricity_rows()
+    incoming = f"{scratch}/in"
+
+    def deduplicate():
+        deduplicate_electricity(spark, f"{incoming}/*", f"{scratch}/table", f"{scratch}/ckpt")
+
+    def minutes():
+        maintain_minute_means(spark, f"{incoming}/*", ELECTRICITY_SCHEMA, "timestamp", "power",
+                              "avg_power", f"{scratch}/minutes", f"{scratch}/mckpt")
+
+    deliver(spark, rows[:10], ELECTRICITY_SCHEMA, incoming, 0)
+    deduplicate()
+    minutes()
+    deliver(spark, rows[10:], ELECTRICITY_SCHEMA, incoming, 1)
+    for job in (deduplicate, minutes):
+        with monkeypatch.context() as patch:
+            stop_at(patch, 1, when)
+            with pytest.raises(Exception, match="Stopped"):
+                job()
+        job()
+    df = spark.createDataFrame(rows, ELECTRICITY_SCHEMA)
+    assert_same_rows([tuple(r) for r in read_deduplicated(spark, f"{scratch}/table").collect()],
+                     [tuple(r) for r in deduplicated_readings(df).collect()])
+    assert_same_rows([tuple(r) for r in read_minute_means(spark, f"{scratch}/minutes", "avg_power").collect()],
+                     [tuple(r) for r in power_by_minute(df).collect()])
+
+
+def test_ingest_writes_one_file_for_each_small_date(spark, scratch):
+    rows = [(T(2024, 1, 1 + i % 3, 5), "a", float(i), 1, 1.0, 230.0, 100, T(2024, 2, 1)) for i in range(90)]
+    spark.createDataFrame(rows, ELECTRICITY_SCHEMA).repartition(8).write.parquet(f"{scratch}/in/a")
+    ingest_electricity(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/ckpt")
+    assert len(stored_files(f"{scratch}/table")) == 3
+    assert read_ingested(spark, f"{scratch}/table").count() == 90

@@ -3,9 +3,8 @@
 Wearables re-sync minutes they already delivered, sometimes with different
 values. The stored table keeps one sample per ``(DEVICE_ID, minute)``,
 ``minute`` being the sample time floored to its minute: the sample that
-arrived last replaces the ones before it. Arrival order is the order in
-which the files arrived (modification time, then name) and, inside a file,
-the row order.
+arrived last replaces the ones before it. Samples without a time cannot be
+told to be re-syncs of one another, so each of them is kept.
 """
 
 from __future__ import annotations
@@ -17,30 +16,44 @@ from wattgrid.functions.time import floor_minute
 
 SAMPLE_COLUMNS = ["TIMESTAMP", "DEVICE_ID", "USER_ID", "RAW_INTENSITY", "STEPS", "RAW_KIND",
                   "HEART_RATE"]
-KEY = ["DEVICE_ID", "minute"]
+ORIGIN = "origin"
+KEY = ["DEVICE_ID", "minute", ORIGIN]
 
 
-def file_arrival_order(prefix: list[Column] | None = None) -> Column:
-    """Arrival position of a row read from files: file time, file name, row number."""
-    parts = list(prefix or []) + [F.col("_metadata.file_modification_time"),
-                                  F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return F.struct(*parts)
+def file_arrival_order(synced_at: Column | None = None) -> Column:
+    """Arrival position of a row read from files: delivery folder, file name, row number.
+
+    Deliveries must have names that sort in the order they came. File times
+    play no part: tasks of one write finish in any order, and copying a
+    folder changes them. ``synced_at``, where rows carry a sync time, comes
+    before all of these.
+    """
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return F.struct(*([synced_at] if synced_at is not None else []), *place)
+
+
+def keyed_samples(activity: DataFrame, arrival: Column) -> DataFrame:
+    """``latest_samples`` with the column ``origin``, which completes the key of a stored sample.
+
+    It is null, or the arrival position of a sample without a time.
+    """
+    latest = (activity.select(F.struct(*SAMPLE_COLUMNS).alias("_sample"), arrival.alias("_arrival"),
+                              floor_minute("TIMESTAMP").alias("minute"))
+              .withColumn(ORIGIN, F.when(F.col("minute").isNull(), F.col("_arrival").cast("string")))
+              .groupBy(F.col("_sample.DEVICE_ID").alias("DEVICE_ID"), "minute", ORIGIN)
+              .agg(F.max_by("_sample", "_arrival").alias("_sample")))
+    return latest.select("minute", *[F.col("_sample")[c].alias(c) for c in SAMPLE_COLUMNS], ORIGIN)
 
 
 def latest_samples(activity: DataFrame, arrival: Column) -> DataFrame:
-    """The last-arrived sample of every device and minute.
+    """The last-arrived sample of every device and minute, and every sample without a time.
 
-    ``arrival`` orders the rows by arrival (for example
+    ``arrival`` orders the rows by arrival, without ties (for example
     ``file_arrival_order()`` on a file scan). One aggregation with partial
     aggregation before the shuffle; a minute re-synced many times costs one
     row per task.
     """
-    minute = floor_minute("TIMESTAMP").alias("minute")
-    latest = (activity.select(minute, F.struct(*SAMPLE_COLUMNS).alias("_sample"),
-                              arrival.alias("_arrival"))
-              .groupBy(F.col("_sample.DEVICE_ID").alias("DEVICE_ID"), "minute")
-              .agg(F.max_by("_sample", "_arrival").alias("_sample")))
-    return latest.select("minute", *[F.col("_sample")[c].alias(c) for c in SAMPLE_COLUMNS])
+    return keyed_samples(activity, arrival).drop(ORIGIN)
 
 
 def daily_steps_by_wearer(activity: DataFrame, arrival: Column) -> DataFrame:
@@ -48,7 +61,8 @@ def daily_steps_by_wearer(activity: DataFrame, arrival: Column) -> DataFrame:
 
     Re-synced minutes are first reduced to their last-arrived sample
     (``latest_samples``), then steps are summed per wearer over all their
-    devices. Columns: date, USER_ID, devices, minutes, steps.
+    devices. Samples without a time count under a null date, each as a
+    minute. Columns: date, USER_ID, devices, minutes, steps.
     """
     latest = latest_samples(activity, arrival)
     return (latest.groupBy(F.to_date("minute").alias("date"), "USER_ID")

@@ -26,6 +26,7 @@ from wattgrid.plans import (
     profiles,
     quality,
     samples,
+    sequences,
 )
 from wattgrid.session import new_work_dir
 from wattgrid.sources import keys as K
@@ -330,3 +331,20 @@ def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
         "temperature_humidity": _c(spark, folder),
         "motion_sensor": _m(spark, folder),
     }, _d(spark, folder))
+
+
+# -- readings in time order ------------------------------------------------
+
+def energy_by_area_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy used per date and area, from the plugs' cumulative counters."""
+    return sequences.energy_by_area_day(_e(spark, folder))
+
+
+def appliance_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plug's appliance runs, from switching on to switching off."""
+    return sequences.appliance_runs(_e(spark, folder))
+
+
+def device_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of over an hour between readings of registered plugs and climate sensors."""
+    return sequences.device_outages(_e(spark, folder), _c(spark, folder), _d(spark, folder))

@@ -1,10 +1,11 @@
-"""Reading and rewriting selected partitions of a partitioned table."""
+"""Pinned intermediate results, and filters on partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattgrid.session import checkpoint_root
 
@@ -12,31 +13,15 @@ from wattgrid.session import checkpoint_root
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
 
-    Used before a merge overwrites partitions it has read: the reliable
-    checkpoint ends that dependency and survives the loss of executors.
+    The reliable checkpoint ends the dependency on the files ``df`` was read
+    from, and survives the loss of executors.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def partition_filter(values: DataFrame, column: str) -> Column:
-    """A filter on ``column`` selecting the distinct ``values``, null included.
-
-    Partitions are days or months, so the calendar bounds the list, however
-    many rows there are; as a list it prunes partitions before any is read.
-    """
-    present = [r[0] for r in values.distinct().collect()]
-    non_null = [v for v in present if v is not None]
-    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
-    if len(non_null) < len(present):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                    values: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Rows of the partitioned table at ``path`` whose ``column`` is among ``values``."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(schema)
-    return reader.load(path).where(partition_filter(values, column))
+def partition_filter(values: Sequence, column: str) -> Column:
+    """A filter on ``column`` for ``values``, null included; as a list it prunes partitions."""
+    present = [v for v in values if v is not None]
+    found = F.col(column).isin(present) if present else F.lit(False)
+    return found | F.col(column).isNull() if len(present) < len(values) else found

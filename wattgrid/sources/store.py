@@ -6,26 +6,24 @@ A ``TableStore`` maps each domain to a base URI. A key
 for it, as for sources that are delivered elsewhere.
 
 Publishing (the sink of derived tables) never exposes a half-written or
-unchecked table. Each full build is written as a new version folder inside
-the table folder; the check runs on the stored files; only a passing
-version gets its ``_PUBLISHED`` marker, and readers take the newest
-published version. A failed write or a failed check therefore leaves the
-previous table readable, and a rerun replaces rather than appends. Older
-versions stay in place for operators to expire. With ``format="delta"`` the
-overwrite is a single atomic commit and no version folder is used; the
-check then runs after the commit, so a failing table is already current
-and is rolled back with Delta's own restore.
-
-Incremental jobs replace chosen rows of the published version: the
-partitions holding them are read, merged with the new rows, pinned in the
-checkpoint folder and swapped in with Spark's dynamic partition overwrite,
-which replaces partition folders only when the job commits.
+unchecked table. Each full build is written as a new version (see
+``wattgrid.sources.versions``); the check runs on the stored files; only a
+passing version is published, and readers take the newest published one. A
+failed write or a failed check therefore leaves the previous table readable,
+and a rerun replaces rather than appends.
+
+Incremental jobs replace chosen rows: the partitions holding them are read,
+merged with the new rows and stored in a new version, which takes all other
+partitions from earlier ones.
+
+With another ``format``, such as ``"delta"``, the table format itself has to
+make overwrites atomic and no version folders are used. The check then runs
+after the commit, so a failing table is already current and is rolled back
+with the format's own restore.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -34,47 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.operators.checks import enforce, non_empty
+from wattgrid.sources import versions
 from wattgrid.sources.keys import TableKey
-from wattgrid.sources.partitions import cut_lineage, read_partitions
-
-PUBLISHED_MARKER = "_PUBLISHED"
-_VERSION_PREFIX = "v-"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         fmt: str = "parquet", spread_by: Sequence[str] = ()) -> None:
-    """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
-
-    Rows are first clustered by the partition columns so that each partition
-    is written as few files as its size needs, not one small file per task.
-    For large partitions, ``spread_by`` names columns that continue the
-    partition order: rows are then range-partitioned on both, so adaptive
-    execution can split a partition holding a large share of the rows over
-    many tasks while each task still writes contiguous partitions.
-    """
-    if spread_by:
-        df = df.repartitionByRange(*partition_by, *spread_by)
-    else:
-        df = df.repartition(*partition_by)
-    (df.write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+from wattgrid.sources.partitions import cut_lineage, partition_filter
 
 
 @dataclass
@@ -97,48 +57,25 @@ class TableStore:
         return f"{root}/{rel}"
 
     # -- reading ----------------------------------------------------------
-    def _versions(self, spark: SparkSession, key: str) -> list[str]:
-        fs, jpath = _fs(spark, self.path(key))
-        if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
-            return []
-        return sorted((s.getPath().getName() for s in fs.listStatus(jpath)
-                       if s.isDirectory() and s.getPath().getName().startswith(_VERSION_PREFIX)),
-                      reverse=True)
-
-    def current_version(self, spark: SparkSession, key: str) -> str | None:
-        """Folder of the newest published version of a derived table, if any."""
-        for name in self._versions(spark, key):
-            candidate = f"{self.path(key)}/{name}"
-            if path_exists(spark, f"{candidate}/{PUBLISHED_MARKER}"):
-                return candidate
-        return None
-
-    def location(self, spark: SparkSession, key: str) -> str:
-        """Where the current data of ``key`` is: its published version, or the path itself.
-
-        A folder of versions none of which is published yet (a first build
-        that failed its check) has no current data and is not read.
-        """
-        if self.format == "parquet":
-            version = self.current_version(spark, key)
-            if version:
-                return version
-            if self._versions(spark, key):
-                raise FileNotFoundError(f"{key}: no published version yet at {self.path(key)}")
-        return self.path(key)
-
     def read(self, spark: SparkSession, key: str, schema: T.StructType | None = None,
              columns: Sequence[str] | None = None) -> DataFrame:
         """The current snapshot of a table, lazily.
 
         ``schema`` fixes column types (partition columns included) instead of
         inferring them; ``columns`` restores a column order, since partition
-        columns come back last.
+        columns come back last. A folder of versions none of which is
+        published yet (a first build that failed its check) is not read.
         """
-        reader = spark.read.format(self.format)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.load(self.location(spark, key))
+        path = self.path(key)
+        if self.format == "parquet" and versions.version_names(spark, path):
+            if versions.current_partitions(spark, path) is None:
+                raise FileNotFoundError(f"{key}: no published version yet at {path}")
+            df = versions.read_current(spark, path, schema)
+        else:
+            reader = spark.read.format(self.format)
+            if schema is not None and self.format != "delta":
+                reader = reader.schema(schema)
+            df = reader.load(path)
         if columns:
             df = df.select(*columns)
         elif schema is not None:
@@ -147,8 +84,8 @@ class TableStore:
 
     def exists(self, spark: SparkSession, key: str) -> bool:
         if self.format == "parquet":
-            return self.current_version(spark, key) is not None
-        return path_exists(spark, self.path(key))
+            return versions.current_partitions(spark, self.path(key)) is not None
+        return versions.path_exists(spark, self.path(key))
 
     # -- writing ----------------------------------------------------------
     def publish(self, df: DataFrame, key: str, partition_by: Sequence[str] = (),
@@ -168,19 +105,13 @@ class TableStore:
             writer.save(self.path(key))
             stored = spark.read.format(self.format).load(self.path(key))
             return enforce(check(stored), check_name or key) if check else {}
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        version = f"{self.path(key)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            df = df.repartition(*partition_by)
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(version)
+        path = self.path(key)
+        version = versions.write_version(df, path, partition_by)
         result = {}
         if check is not None:
-            stored = spark.read.schema(df.schema).parquet(version)
+            stored = versions.read_version(spark, path, version, df.schema)
             result = enforce(check(stored), check_name or key)
-        _touch(spark, f"{version}/{PUBLISHED_MARKER}")
+        versions.publish_version(spark, path, version, partition_by)
         return result
 
     def replace_rows(self, rows: DataFrame, key: str, partition: str, schema: T.StructType,
@@ -202,24 +133,33 @@ class TableStore:
         """
         spark = rows.sparkSession
         rows = rows.select(*schema.fieldNames())
-        version = self.current_version(spark, key) if self.format == "parquet" else self.path(key)
-        if version is None or not path_exists(spark, version):
+        if not self.exists(spark, key):
             self.publish(rows, key, partition_by=[partition], check=None)
             return
+        path = self.path(key)
         if touched is None:
-            stored = spark.read.format(self.format).schema(schema).load(version)
+            stored = self.read(spark, key, schema)
             if isinstance(stale, DataFrame):
                 flagged = stored.select(partition, stale_of.alias("_stale"))
                 touched = flagged.join(stale, "_stale", "left_semi").select(partition)
             else:
                 touched = stored.where(stale).select(partition)
             touched = touched.unionByName(rows.select(partition))
-        touched = touched.select(partition).distinct()
-        old = read_partitions(spark, version, schema, partition, touched)
+        values = versions.distinct_values(touched, partition)
+        if self.format == "parquet":
+            old = versions.read_current(spark, path, schema, partition, values)
+        else:
+            old = self.read(spark, key, schema).where(partition_filter(values, partition))
         if isinstance(stale, DataFrame):
             kept = (old.select("*", stale_of.alias("_stale"))
                     .join(stale, "_stale", "left_anti").drop("_stale"))
         else:
             kept = old.where(~F.coalesce(stale, F.lit(False)))
-        merged = cut_lineage(kept.select(*schema.fieldNames()).unionByName(rows))
-        overwrite_partitions(merged, version, [partition], fmt=self.format)
+        merged = kept.select(*schema.fieldNames()).unionByName(rows)
+        if self.format == "parquet":
+            versions.replace_partitions(merged, path, [partition], emptied=values)
+        else:
+            # The overwrite may replace files that the merge reads.
+            (cut_lineage(merged).repartition(partition).write.format(self.format)
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition).save(path))

@@ -7,8 +7,8 @@
   micro-batch emits the minutes it changed (update mode), and those rows
   replace their predecessors in a table partitioned by day.
 * ``ingest_electricity``: lands the raw stream in a date-partitioned table
-  with the declared schema. The file sink's commit log makes each row
-  appear exactly once across restarts.
+  with the declared schema, each batch in partitions of its own, so a batch
+  that runs again after a stop replaces its rows instead of adding them.
 * ``deduplicate_electricity``: keeps each physical reading once, with its
   earliest arrival time, however far apart its copies arrive. The stored
   table itself is the state: a batch appends the readings it sees first
@@ -20,17 +20,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.time import wall_date
 from wattgrid.operators.dedup import keep_earliest
 from wattgrid.plans.power import READING_IDENTITY
-from wattgrid.plans.samples import KEY, file_arrival_order, latest_samples
+from wattgrid.plans.samples import KEY, ORIGIN, file_arrival_order, keyed_samples
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
-from wattgrid.sources.store import overwrite_partitions, path_exists
+from wattgrid.sources.versions import distinct_values, read_current, replace_partitions
 from wattgrid.streaming.refresh import (
+    BATCH,
     DAY,
     minute_means,
     minute_table_schema,
@@ -38,7 +39,6 @@ from wattgrid.streaming.refresh import (
     run_until_idle,
     start_batches,
 )
-from wattgrid.sources.partitions import cut_lineage, read_partitions
 from wattgrid.streaming.state import merge_changed
 
 
@@ -67,7 +67,7 @@ def maintain_minute_means(spark: SparkSession, source_path: str, schema: T.Struc
 
 def read_minute_means(spark: SparkSession, table_path: str, output_column: str) -> DataFrame:
     """The minute table kept by ``maintain_minute_means``, without its partition column."""
-    return (spark.read.schema(minute_table_schema(output_column)).parquet(table_path)
+    return (read_current(spark, table_path, minute_table_schema(output_column))
             .select("minute", output_column))
 
 
@@ -76,24 +76,23 @@ INGESTED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField("date"
 
 def ingest_electricity(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
                        available_now: bool = True) -> None:
-    """Land the electricity stream, typed and partitioned by reading date, exactly once."""
-    rows = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
-    out = rows.select(*ELECTRICITY_SCHEMA.fieldNames(), wall_date("timestamp").alias("date"))
+    """Land the electricity stream, typed and partitioned by reading date and batch, exactly once.
 
-    def start():
-        writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("date")
-                  .option("checkpointLocation", checkpoint).option("path", table_path))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+    A batch writes one file for each date it holds, and more only where a
+    date's rows exceed the advisory partition size.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*ELECTRICITY_SCHEMA.fieldNames(), wall_date("timestamp").alias("date"),
+                            F.lit(batch_id).cast("long").alias(BATCH))
+        replace_partitions(rows, table_path, ["date", BATCH])
 
-    run_until_idle(start)
+    stream = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
+    run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested electricity table, columns in declared order."""
-    return (spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
-            .select(*INGESTED_SCHEMA.fieldNames()))
+    return read_current(spark, table_path, INGESTED_SCHEMA)
 
 
 # The de-duplicated table is partitioned by reading day and by the batch
@@ -101,7 +100,6 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 # and so its day; a batch appends its new readings in partitions of its own
 # and leaves every earlier partition alone, unless a copy arrives with an
 # earlier arrival time than the stored one (a correction).
-BATCH = "batch"
 DEDUPLICATED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields
                                    + [T.StructField(DAY, T.DateType()),
                                       T.StructField(BATCH, T.LongType())])
@@ -115,48 +113,41 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
     per reading) and compared with the stored readings of the days it
     touches, written by earlier batches:
 
-    * readings not stored yet are written to the batch's own
-      ``(day, batch)`` partitions, so no stored file is rewritten;
+    * readings not stored yet go to the batch's own ``(day, batch)``
+      partitions;
     * readings stored with a later arrival time get the earlier one: only
       the partitions holding them (one earlier batch's rows of one day) are
-      rewritten.
+      written anew.
 
-    A replayed batch ignores its own partitions in the comparison and so
-    writes exactly what its first attempt wrote.
+    Both become visible at once. A replayed batch ignores its own partitions
+    in the comparison and so writes exactly what its first attempt wrote.
     """
     identity = list(READING_IDENTITY)
-    columns = ELECTRICITY_SCHEMA.fieldNames()
     reading = F.struct(*identity).alias("_reading")
+    columns = DEDUPLICATED_SCHEMA.fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = (keep_earliest(batch, identity, "received_at")
                  .withColumn(DAY, wall_date("timestamp")).persist())
         held = [fresh]
         try:
-            if fresh.isEmpty():
-                return
-            if not path_exists(spark, table_path):
-                new_rows, corrections = fresh, None
-            else:
-                days = fresh.select(DAY).distinct()
-                stored = (read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
-                          .where(F.col(BATCH) != F.lit(batch_id))
-                          .select(reading, F.col("received_at").alias("_stored_at"),
-                                  F.col(BATCH).alias("_stored_batch")))
-                compared = fresh.select("*", reading).join(stored, "_reading", "left").persist()
-                held.append(compared)
-                new_rows = compared.where(F.col("_stored_batch").isNull())
-                corrections = (compared
-                               .where(F.col("_stored_batch").isNotNull()
-                                      & (F.col("received_at") < F.col("_stored_at")))
-                               .select("_reading", F.col("received_at").alias("_earlier"),
-                                       DAY, F.col("_stored_batch").alias(BATCH)))
-            rows = new_rows.select(*columns, DAY, F.lit(batch_id).cast("long").alias(BATCH))
-            overwrite_partitions(rows, table_path, [DAY, BATCH],
-                                 spread_by=["timestamp", "device_id"])
-            if corrections is not None:
-                held.append(corrections.persist())
-                _apply_corrections(spark, table_path, corrections)
+            stored = (read_current(spark, table_path, DEDUPLICATED_SCHEMA, DAY,
+                                   distinct_values(fresh, DAY))
+                      .where(F.col(BATCH) != F.lit(batch_id)))
+            compared = (fresh.select("*", reading)
+                        .join(stored.select(reading, F.col("received_at").alias("_stored_at"),
+                                            F.col(BATCH).alias("_stored_batch")),
+                              "_reading", "left").persist())
+            held.append(compared)
+            rows = (compared.where(F.col("_stored_batch").isNull())
+                    .withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns))
+            earlier = (compared.where(F.col("received_at") < F.col("_stored_at"))
+                       .select("_reading", F.col("received_at").alias("_earlier"),
+                               F.struct(F.col(DAY), F.col("_stored_batch").alias(BATCH))
+                               .alias("_place")))
+            if not earlier.isEmpty():
+                rows = rows.unionByName(_corrected(stored, earlier, reading).select(*columns))
+            replace_partitions(rows, table_path, [DAY, BATCH])
         finally:
             for df in held:
                 df.unpersist()
@@ -165,48 +156,39 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
     run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
-def _apply_corrections(spark: SparkSession, table_path: str, corrections: DataFrame) -> None:
-    """Give stored readings their earlier arrival times, rewriting only their partitions."""
-    if corrections.isEmpty():
-        return
-    identity = list(READING_IDENTITY)
-    places = corrections.select(F.struct(DAY, BATCH).alias("_place")).distinct()
-    stored = (read_partitions(spark, table_path, DEDUPLICATED_SCHEMA, DAY,
-                              corrections.select(DAY).distinct())
-              .select("*", F.struct(DAY, BATCH).alias("_place"))
-              .join(places, "_place", "left_semi").drop("_place"))
-    fixed = (stored.select("*", F.struct(*identity).alias("_reading"))
-             .join(corrections.select("_reading", "_earlier"), "_reading", "left")
-             .withColumn("received_at", F.coalesce(F.col("_earlier"), F.col("received_at")))
-             .select(*DEDUPLICATED_SCHEMA.fieldNames()))
-    overwrite_partitions(cut_lineage(fixed), table_path, [DAY, BATCH],
-                         spread_by=["timestamp", "device_id"])
+def _corrected(stored: DataFrame, earlier: DataFrame, reading: Column) -> DataFrame:
+    """All rows of the partitions that hold a reading of ``earlier``, with its arrival times."""
+    return (stored.select("*", reading, F.struct(DAY, BATCH).alias("_place"))
+            .join(earlier.select("_place").distinct(), "_place", "left_semi")
+            .join(earlier.select("_reading", "_earlier"), "_reading", "left")
+            .withColumn("received_at", F.coalesce("_earlier", "received_at")))
 
 
 def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``deduplicate_electricity``, columns as in the source."""
-    return (spark.read.schema(DEDUPLICATED_SCHEMA).parquet(table_path)
+    return (read_current(spark, table_path, DEDUPLICATED_SCHEMA)
             .select(*ELECTRICITY_SCHEMA.fieldNames()))
 
 
 UPSERTED_SCHEMA = T.StructType(
     [T.StructField("minute", T.TimestampNTZType())] + ACTIVITY_SCHEMA.fields
-    + [T.StructField(DAY, T.DateType())])
+    + [T.StructField(ORIGIN, T.StringType()), T.StructField(DAY, T.DateType())])
 
 
 def upsert_activity_samples(spark: SparkSession, source_path: str, table_path: str,
                             checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding the last-arrived sample per device and minute.
 
-    Each batch keeps its own latest sample per key (batch id, then file and
-    row order) and replaces those keys in the day partitions they fall in;
-    later batches always win. Replaying a batch writes the same rows again.
+    Each batch keeps its own latest sample per key (see ``file_arrival_order``)
+    and replaces those keys in the day partitions they fall in; later batches
+    always win. Samples without a time are all kept, known by the place they
+    were read from. Replaying a batch writes the same rows again.
     """
     stream = read_appended(spark, source_path, ACTIVITY_SCHEMA).select(
         "*", file_arrival_order().alias("_arrival"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = (latest_samples(batch, F.col("_arrival"))
+        latest = (keyed_samples(batch, F.col("_arrival"))
                   .withColumn(DAY, wall_date("minute")).persist())
         try:
             if not latest.isEmpty():
@@ -219,5 +201,5 @@ def upsert_activity_samples(spark: SparkSession, source_path: str, table_path: s
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``upsert_activity_samples``."""
-    return (spark.read.schema(UPSERTED_SCHEMA).parquet(table_path)
+    return (read_current(spark, table_path, UPSERTED_SCHEMA)
             .select("minute", *ACTIVITY_SCHEMA.fieldNames()))

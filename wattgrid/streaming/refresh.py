@@ -2,28 +2,26 @@
 
 The sources are append-only folders of Parquet files. Rows may arrive in
 any order and arbitrarily late, including rows without a time, so no
-watermark is used (it would drop late rows). Raw rows pass through one
-stateful streaming aggregation each, which compresses them to exactly what
-the derived table needs:
-
-* daily power profile: the count of every distinct ``(date, area, power)``
-  value. The state grows with the number of distinct readings values per
-  day, not with the number of rows. Each micro-batch merges the counts it
-  changed into a date-partitioned counts table, recomputes the profile of
-  the touched dates from those counts (exact percentiles need the whole
-  distribution of a date, which the counts are), and replaces only the
-  rows of those dates in the stored profile.
-* power and activity by minute: the running mean per minute of each input,
-  kept in one minute table per input (partitioned by day). After a batch of
-  either input, the touched days are re-aligned from both minute tables and
-  replace the rows of those days in the stored table.
+watermark is used (it would drop late rows).
+
+* daily power profile: each micro-batch adds the counts of its distinct
+  ``(date, area, power)`` values to a counts table, in partitions of its
+  own. The profile of the dates it touched is recomputed from all their
+  counts (exact percentiles need the whole distribution of a date, which
+  the counts are) and replaces the rows of those dates in the stored
+  profile. Nothing is kept in streaming state.
+* power and activity by minute: a stateful streaming aggregation keeps the
+  running mean per minute of each input, stored in one minute table per
+  input (partitioned by day). After a batch of either input, the touched
+  days are re-aligned from both minute tables and replace the rows of those
+  days in the stored table.
 
 After every update the blocking non-empty check runs on the stored table.
-The streaming checkpoint (one per input) versions the aggregation state
-together with the consumed files, so a restart resumes exactly where it
-stopped; merges write absolute values, so a replayed batch changes nothing.
-With ``availableNow`` a run consumes what has arrived and stops; a run
-with nothing new starts no batch and rewrites nothing.
+All tables are versioned (``wattgrid.sources.versions``), so a job may stop
+at any point: the restart runs the unfinished batch again, which writes the
+same partitions and values as before. With ``availableNow`` a run consumes
+what has arrived and stops; a run with nothing new starts no batch and
+rewrites nothing.
 """
 
 from __future__ import annotations
@@ -42,13 +40,19 @@ from wattgrid.operators.profile import exact_profile
 from wattgrid.plans import assets
 from wattgrid.sources import keys as K
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
-from wattgrid.sources.store import TableStore, path_exists
-from wattgrid.sources.partitions import read_partitions
+from wattgrid.sources.store import TableStore
+from wattgrid.sources.versions import (
+    distinct_values,
+    read_current,
+    read_version,
+    replace_partitions,
+)
 from wattgrid.streaming.state import merge_changed
 
 log = logging.getLogger("wattgrid.refresh")
 
 DAY = "day"
+BATCH = "batch"
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType,
@@ -82,6 +86,7 @@ VALUE_COUNTS_SCHEMA = T.StructType([
     T.StructField("area", T.StringType()),
     T.StructField("power", T.DoubleType()),
     T.StructField("rows", T.LongType()),
+    T.StructField(BATCH, T.LongType()),
 ])
 
 
@@ -95,31 +100,30 @@ def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: T
     """
     counts_path = f"{state_dir}/value_counts/electricity"
     stream = read_appended(spark, electricity_path, ELECTRICITY_SCHEMA, max_files_per_trigger)
-    counts = (stream.groupBy(wall_date("timestamp").alias("timestamp"), F.col("area"),
-                             F.col("power").cast("double").alias("power"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            if changed.isEmpty():
-                return
-            merged = merge_changed(spark, counts_path, VALUE_COUNTS_SCHEMA, changed,
-                                   ["timestamp", "area", "power"], "timestamp")
-            profile = exact_profile(merged, ["timestamp", "area"], "power", weight="rows")
-            touched = merged.select(F.struct(F.col("timestamp").alias("v")).alias("_stale"))
-            assets.replace_profile_rows(outputs, profile, {
-                "stale": touched.distinct(),
-                "stale_of": F.struct(F.col("timestamp").alias("v")),
-                "touched": assets.months_of(merged, "timestamp")})
-            result = enforce(assets.power_profile_check(spark, outputs),
-                             f"{K.POWER_BY_AREA_AND_DATE} not empty")
-            log.info("batch %d: profile holds %d rows", batch_id, result["row_count"])
-        finally:
-            changed.unpersist()
-
-    run_until_idle(lambda: start_batches(counts, apply, f"{state_dir}/checkpoints/electricity",
-                                         "update", available_now))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        counts = (batch.groupBy(wall_date("timestamp").alias("timestamp"), F.col("area"),
+                                F.col("power").cast("double").alias("power"))
+                  .agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn(BATCH, F.lit(batch_id).cast("long")))
+        version = replace_partitions(counts, counts_path, ["timestamp", BATCH])
+        dates = (read_version(spark, counts_path, version, VALUE_COUNTS_SCHEMA)
+                 .select("timestamp").distinct())
+        stored = read_current(spark, counts_path, VALUE_COUNTS_SCHEMA, "timestamp",
+                              distinct_values(dates, "timestamp"))
+        profile = exact_profile(stored, ["timestamp", "area"], "power", weight="rows")
+        assets.replace_profile_rows(outputs, profile, {
+            "stale": dates.select(F.struct(F.col("timestamp").alias("v")).alias("_stale")),
+            "stale_of": F.struct(F.col("timestamp").alias("v")),
+            "touched": assets.months_of(dates, "timestamp")})
+        result = enforce(assets.power_profile_check(spark, outputs),
+                         f"{K.POWER_BY_AREA_AND_DATE} not empty")
+        log.info("batch %d: profile holds %d rows", batch_id, result["row_count"])
+
+    run_until_idle(lambda: start_batches(stream, apply, f"{state_dir}/checkpoints/electricity",
+                                         "append", available_now))
 
 
 def minute_table_schema(column: str) -> T.StructType:
@@ -153,13 +157,10 @@ def refresh_power_and_activity(spark: SparkSession, electricity_path: str, activ
     tables = {name: f"{state_dir}/minutes/{name}" for name in inputs}
 
     def realign(days: DataFrame) -> None:
-        series = []
+        series, touched = [], distinct_values(days, DAY)
         for name, (_, _, _, _, column) in inputs.items():
             schema = minute_table_schema(column)
-            if path_exists(spark, tables[name]):
-                minutes = read_partitions(spark, tables[name], schema, DAY, days)
-            else:
-                minutes = spark.createDataFrame([], schema)
+            minutes = read_current(spark, tables[name], schema, DAY, touched)
             series.append(Series(minutes.select("minute", column), means={column: F.col(column)}))
         rows = align(series, ["minute"]).select(*assets.MINUTE_SCHEMA.fieldNames())
         assets.replace_minute_rows(outputs, rows, {

@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattgrid.sources.partitions import cut_lineage, read_partitions
-from wattgrid.sources.store import overwrite_partitions, path_exists
+from wattgrid.sources.versions import (
+    distinct_values,
+    read_current,
+    read_version,
+    replace_partitions,
+)
 
 
 def merge_changed(spark: SparkSession, path: str, schema: T.StructType, changed: DataFrame,
@@ -25,20 +29,13 @@ def merge_changed(spark: SparkSession, path: str, schema: T.StructType, changed:
     """Replace the rows of ``changed`` keys in the table at ``path``.
 
     ``changed`` holds whole rows of ``schema`` (the partition column
-    included). Returns the merged rows of the touched partitions, already
-    materialised, for further use by the caller.
+    included). Returns the merged rows of the touched partitions, as stored.
     """
     changed = changed.select(*schema.fieldNames())
-    touched = changed.select(partition).distinct()
-    if path_exists(spark, path):
-        key = F.struct(*keys).alias("_key")
-        old = read_partitions(spark, path, schema, partition, touched).select("*", key)
-        # Struct keys compare null parts as equal, so a changed null key
-        # replaces its old row like any other key.
-        kept = old.join(changed.select(key), "_key", "left_anti").drop("_key")
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    merged = cut_lineage(merged)
-    overwrite_partitions(merged, path, [partition], spread_by=[k for k in keys if k != partition])
-    return merged
+    old = read_current(spark, path, schema, partition, distinct_values(changed, partition))
+    # Struct keys compare null parts as equal, so a changed null key
+    # replaces its old row like any other key.
+    key = F.struct(*keys).alias("_key")
+    kept = old.select("*", key).join(changed.select(key), "_key", "left_anti").drop("_key")
+    version = replace_partitions(kept.unionByName(changed), path, [partition])
+    return read_version(spark, path, version, schema)
