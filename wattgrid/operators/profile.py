@@ -113,8 +113,9 @@ def exact_profile(
     # checkpoint (see below). Rows of null values stay in: they keep their
     # group present and carry its row count, and sort before every value.
     # Without an explicit count, adaptive execution merges neighbouring
-    # ranges up to its advisory partition size, so slices follow the data
-    # volume (and merged ranges are still contiguous).
+    # ranges up to its advisory partition size (merged ranges are still
+    # contiguous). It never splits a range, so the session's initial number
+    # of partitions has to suit the largest input.
     ranges = (counts.repartitionByRange(slices, _KEY, _VAL) if slices
               else counts.repartitionByRange(_KEY, _VAL))
     sliced = ranges.withColumn(_SLICE, F.spark_partition_id())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.operators.profile import exact_profile
+from wattgrid.sources.partitions import cut_lineage
 
 # Constants of the modified z-score: 0.6745 is the 75th percentile of the
 # standard normal (so MAD / 0.6745 estimates the standard deviation),
@@ -48,10 +49,10 @@ def _value_counts(electricity: DataFrame) -> DataFrame:
 def plug_hour_baselines(electricity: DataFrame) -> DataFrame:
     """Per plug and hour of day: readings, median, MAD and mean absolute deviation.
 
-    Both medians are computed from counts of equal values, so the raw
+    Both medians are computed from pinned counts of equal values, so the raw
     readings are read once and every later step moves distinct values only.
     """
-    counts = _value_counts(electricity)
+    counts = cut_lineage(_value_counts(electricity))
     med = exact_profile(counts, KEYS, "power", quantiles=[("median", 0.5)], weight="_rows") \
         .select(*KEYS, "median")
     # Null hours and plugs without a usable reading have no median to deviate from.
