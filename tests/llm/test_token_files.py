@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wattgrid.llm.range_coder import BLOCK, MOST_ID, decode, encode
-from wattgrid.llm.token_files import read_tokens, write_tokens
+from wattgrid.llm.token_files import _encoder, read_tokens, write_tokens
 
 
 @settings(max_examples=30, deadline=None)
@@ -33,6 +33,29 @@ def test_blocks_and_damage():
         encode(np.array([MOST_ID + 1]))
 
 
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def coders():
+    """The library's own encoder, and one that tokenizes word by word."""
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokenizer = file.read()
+    whole = Tokenizer.from_str(tokenizer)
+    whole.encode_special_tokens = True
+    return whole, _encoder(tokenizer)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\t\r\x0b\x1c\x1f\x85\xa0\u200b\u2003\u3000\ufeffab'stéß1²!?|<\x00中"), max_size=40)
+                | st.text(max_size=30) | st.just("it's <|endoftext|> we'll"), max_size=4))
+def test_words_have_the_ids_of_whole_texts(coders, texts):
+    whole, by_word = coders
+    assert [x.tolist() for x in by_word(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_files(spark, scratch):
     from tokenizers import Tokenizer
 

@@ -3,9 +3,9 @@
 Each block starts from a fresh model. At every id the model offers the id
 that followed the last two ids before (order 2) and the one that followed the
 last id (order 1); otherwise the id is coded by its magnitude (order 0), and
-the bits below its first are stored as they are. The probabilities of these choices are the mean of two
-adaptive distributions, one chosen by how well the offers did lately, one by
-the magnitude of the last id. Blocks are coded side by side, one id of each
+the bits below its first as equally likely. The probabilities of these choices
+are the mean of two adaptive distributions, one chosen by how well the offers
+did lately, one by the magnitude of the last id. Blocks are coded side by side, one id of each
 at a time, so that numpy works on whole columns.
 """
 
@@ -22,10 +22,14 @@ _CHOICES = 24       # 0: order 2, 1: order 1, from 2 on: bit length of the id
 _BITS = 15          # all probabilities add up to 2 ** _BITS
 _RATE = 5
 _SLOTS = 2048       # remembered successors of a block, by hash
-_HEAD = "<4sIII"       # mark, version, ids, blocks; then sizes and checksum of each block
+_VERSION = 2
+_HEAD = "<4sIII"       # mark, version, ids, blocks; then size and checksum of each block
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _LOW = np.uint64((1 << 32) - 1)
-_16, _32 = np.uint64(16), np.uint64(32)
+_16, _32, _56 = np.uint64(16), np.uint64(32), np.uint64(56)
+_BITS_OFF = np.uint64(_BITS)
+_ADD_BYTES = np.uint64(0x0101010101010101)
+_BELOW = np.maximum(np.arange(_CHOICES) - 3, 0)     # bits of an id below its first, by choice
 
 # Where each distribution moves when a choice is made; every choice keeps a chance.
 _k = np.arange(_CHOICES + 1)
@@ -77,59 +81,48 @@ def encode(ids: np.ndarray) -> bytes:
         raise ValueError(f"token ids must be from 0 to {MOST_ID}")
     lanes = -(-len(ids) // BLOCK)
     steps = min(BLOCK, len(ids))
-    rows = np.zeros(lanes * BLOCK, np.int64)
+    rows = np.zeros(lanes * BLOCK, np.int32)
     rows[:len(ids)] = ids
     rows = np.ascontiguousarray(rows.reshape(lanes, BLOCK).T[:steps])
-    sizes = _bit_length(rows)
-    stored = np.zeros(rows.shape, bool)
     model, lane = _Model(lanes), np.arange(lanes)
-    digits = np.zeros((steps + 8, lanes), np.uint32)     # 16 bits each, and a carry
+    digits = np.zeros((3 * steps + 8, lanes), np.uint32)     # 16 bits each, and a carry
     at = np.zeros(lanes, np.int64)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
 
     def shift() -> None:
-        nonlocal low, width
         full = np.flatnonzero(width <= _LOW)
-        digits[at[full], full] = low[full] >> _32
-        at[full] += 1
-        low[full] = (low[full] & _LOW) << _16
-        width[full] <<= _16
-
-    for k, (now, size) in enumerate(zip(rows, sizes)):
+        while len(full):
+            done = low[full]
+            digits[at[full], full] = done >> _32
+            at[full] += 1
+            low[full] = (done & _LOW) << _16
+            width[full] <<= _16
+            full = full[width[full] <= _LOW]
+
+    for now in rows.astype(np.int64):
+        size = _bit_length(now)
         two, one, chances = model.offer()
         choice = np.where(two == now, 0, np.where(one == now, 1, size + 2))
         begin = chances[lane, choice].astype(np.uint64)
-        part = width >> np.uint64(_BITS)
-        low += part * begin
-        width = part * (chances[lane, choice + 1].astype(np.uint64) - begin)
+        width >>= _BITS_OFF
+        low += width * begin
+        width *= chances[lane, choice + 1].astype(np.uint64) - begin
+        shift()
+        below = _BELOW.take(choice)
+        width >>= below.astype(np.uint64)
+        low += width * (now & ((1 << below) - 1)).astype(np.uint64)
         shift()
-        stored[k] = choice > 1
         model.learn(now, choice, size)
     for _ in range(3):
         digits[at, lane] = low >> _32
         low = (low & _LOW) << _16
         at += 1
-    for k in range(int(at.max(initial=1)) - 1, 0, -1):
-        digits[k - 1] += digits[k] >> np.uint32(16)
-    low_bits, ends = _packed(rows.T, np.where(stored, np.maximum(sizes - 1, 0), 0).T)
-    blocks = [(np.ascontiguousarray(digits[:n, i]).astype("<u2").tobytes(), low_bits[a:b].tobytes())
-              for i, (n, a, b) in enumerate(zip(at, ends, ends[1:]))]
-    table = np.array([(len(a), len(b), zlib.crc32(a + b)) for a, b in blocks], "<u4").tobytes()
-    return struct.pack(_HEAD, b"WTOK", 1, len(ids), lanes) + table + b"".join(a + b for a, b in blocks)
-
-
-def _packed(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest ``sizes`` bits of ``ids`` in a row per block, as 32-bit words, and where blocks begin."""
-    ends = np.cumsum(sizes, axis=1)
-    words = np.concatenate([[0], np.cumsum(-(-ends[:, -1:] // 32))]) if len(ids) else np.zeros(1, np.int64)
-    place = (ends - sizes + 32 * words[:-1, None]).ravel()
-    kept = np.flatnonzero(sizes)
-    place = place[kept]
-    bits = (ids.ravel()[kept] & ((1 << sizes.ravel()[kept]) - 1)) << (place & 31)
-    out = np.zeros(words[-1] + 1, np.int64)
-    np.add.at(out, place >> 5, bits & 0xFFFFFFFF)
-    np.add.at(out, (place >> 5) + 1, bits >> 32)
-    return out.astype("<u4"), words
+    digits = digits[:at.max(initial=1)]
+    for k in range(len(digits) - 1, 0, -1):
+        digits[k - 1] += digits[k] >> _16
+    blocks = [block[:n].tobytes() for n, block in zip(at, np.ascontiguousarray(digits.astype("<u2").T))]
+    table = np.array([(len(b), zlib.crc32(b)) for b in blocks], "<u4").tobytes()
+    return struct.pack(_HEAD, b"WTOK", _VERSION, len(ids), lanes) + table + b"".join(blocks)
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -137,24 +130,20 @@ def decode(data: bytes) -> np.ndarray:
     if len(data) < _HEAD_BYTES:
         raise ValueError("token data is cut short")
     mark, version, n, lanes = struct.unpack_from(_HEAD, data)
-    if (mark, version) != (b"WTOK", 1) or len(data) < _HEAD_BYTES + 12 * lanes:
+    if (mark, version) != (b"WTOK", _VERSION) or len(data) < _HEAD_BYTES + 8 * lanes:
         raise ValueError("not token data of a known version")
-    table = np.frombuffer(data, "<u4", 3 * lanes, _HEAD_BYTES).reshape(-1, 3).astype(np.int64)
-    ends = _HEAD_BYTES + 12 * lanes + np.cumsum(table[:, 0] + table[:, 1])
-    digits = np.zeros((int(table[:, 0].max(initial=0)) // 2 + 8, lanes), np.uint16)
-    low_bits = []
-    for i, (end, (size, more, check)) in enumerate(zip(ends.tolist(), table.tolist())):
-        block = data[end - size - more:end]
-        if len(block) != size + more or zlib.crc32(block) != check:
+    table = np.frombuffer(data, "<u4", 2 * lanes, _HEAD_BYTES).reshape(-1, 2).astype(np.int64)
+    ends = _HEAD_BYTES + 8 * lanes + np.cumsum(table[:, 0])
+    digits = np.zeros((lanes, int(table[:, 0].max(initial=0)) // 2 + 8), np.uint16)
+    for i, (end, (size, check)) in enumerate(zip(ends.tolist(), table.tolist())):
+        block = data[end - size:end]
+        if len(block) != size or zlib.crc32(block) != check:
             raise ValueError(f"block {i} of token data is damaged")
-        digits[:size // 2, i] = np.frombuffer(block, "<u2", size // 2)
-        low_bits.append(block[size:])
-    low_bits = np.frombuffer(b"".join(low_bits) + bytes(8), np.uint8)
-    loads = np.ndarray((len(low_bits) - 7,), "<i8", low_bits, strides=(1,))
-    bit = 8 * (np.cumsum(table[:, 1]) - table[:, 1])
+        digits[i, :size // 2] = np.frombuffer(block, "<u2")
+    digits = np.ascontiguousarray(digits.T)
     steps = min(BLOCK, n)
     model, lane = _Model(lanes), np.arange(lanes)
-    out = np.zeros((steps, lanes), np.int64)
+    out = np.zeros((steps, lanes), np.int32)
     at = np.full(lanes, 3)
     code = np.zeros(lanes, np.uint64)
     for k in range(3):
@@ -162,29 +151,33 @@ def decode(data: bytes) -> np.ndarray:
     width = np.full(lanes, 1 << 48, np.uint64)
 
     def shift() -> None:
-        nonlocal code, width
         full = np.flatnonzero(width <= _LOW)
-        code[full] = (code[full] << _16) | digits[at[full], full]
-        at[full] += 1
-        width[full] <<= _16
+        while len(full):
+            code[full] = (code[full] << _16) | digits[at[full], full]
+            at[full] += 1
+            width[full] <<= _16
+            full = full[width[full] <= _LOW]
 
     for k in range(steps):
         two, one, chances = model.offer()
-        part = width >> np.uint64(_BITS)
-        found = np.minimum(code // part, (1 << _BITS) - 1).astype(np.int16)
-        choice = (chances[:, 1:-1] <= found[:, None]).sum(1)
+        width >>= _BITS_OFF
+        found = np.minimum(code // width, (1 << _BITS) - 2).astype(np.int16)
+        # Each comparison is a byte of 0 or 1; three words of eight hold those of a lane.
+        passed = (chances[:, 1:] <= found[:, None]).view(np.uint64)
+        choice = ((passed[:, 0] + passed[:, 1] + passed[:, 2]) * _ADD_BYTES >> _56).astype(np.int64)
         begin = chances[lane, choice].astype(np.uint64)
-        code -= part * begin
-        width = part * (chances[lane, choice + 1].astype(np.uint64) - begin)
+        code -= width * begin
+        width *= chances[lane, choice + 1].astype(np.uint64) - begin
+        shift()
+        below = _BELOW.take(choice)
+        width >>= below.astype(np.uint64)
+        rest = code // width
+        code -= rest * width
         shift()
-        size = choice - 2
-        below = np.maximum(size - 1, 0)
-        first = 1 << below
-        now = np.where(size > 0, first | ((loads[bit >> 3] >> (bit & 7)) & (first - 1)), 0)
-        bit += below
+        now = np.where(choice > 2, (1 << below) + rest.astype(np.int64), 0)
         now = np.where(choice == 0, two, np.where(choice == 1, one, now))
         out[k] = now
         model.learn(now, choice, _bit_length(now))
-    whole = np.zeros((lanes, BLOCK), np.int64)
+    whole = np.zeros((lanes, BLOCK), np.int32)
     whole[:, :steps] = out.T
     return whole.ravel()[:n]

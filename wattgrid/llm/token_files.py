@@ -8,8 +8,11 @@ survives lost executors; a segment's ``data`` holds the coded blocks.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,52 @@ from wattgrid.llm.batches import rows_of, slices
 from wattgrid.llm.range_coder import decode, encode
 
 SEGMENT_IDS = 1 << 21
+KNOWN_CHARS = 1 << 23      # a task remembers the ids of that much text
 SEGMENTS = "part long, first long, doc_id array<long>, n_tokens array<int>, data binary"
 
+# A run of white space and the word after it; white space as Unicode has it, which \s extends by four controls.
+_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+
+
+def _pieces(tokenizer: str) -> Callable[[str], list[str]]:
+    """How to cut a text into pieces whose ids, in a row, are the ids of the text.
+
+    Byte-level tokenizers never join a word with the white space after it, so
+    pieces are words. With any other tokenizer a text is one piece.
+    """
+    parts = json.loads(tokenizer)
+    cut = parts.get("pre_tokenizer") or {}
+    by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space", True)
+               and not any(parts.get(k) for k in ("normalizer", "post_processor", "truncation", "padding"))
+               and all(token["special"] for token in parts.get("added_tokens", [])))
+    return _WORDS.findall if by_word else lambda text: [text] if text else []
+
+
+def _encoder(tokenizer: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
+    """A function from texts to their ids, which tokenizes a piece that comes again only once."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs a task on every core already
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_str(tokenizer)
+    encoder.encode_special_tokens = True
+    pieces, known, chars = _pieces(tokenizer), {}, 0
+
+    def ids_of(texts: list[str]) -> Iterator[np.ndarray]:
+        nonlocal chars
+        if chars > KNOWN_CHARS:
+            known.clear()
+            chars = 0
+        cut = [pieces(text) for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(known))
+        chars += sum(map(len, new)) + 16 * len(new)
+        for a in range(0, len(new), 4096):
+            part = new[a:a + 4096]
+            known.update(zip(part, (tuple(x.ids) for x in encoder.encode_batch_fast(part, add_special_tokens=False))))
+        for words in cut:
+            yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+
+    return ids_of
+
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text: str = "text",
                  doc_id: str = "doc_id") -> None:
@@ -34,11 +81,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
     are all written, next to each other; other columns are ignored.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
+        ids_of = _encoder(tokenizer)
         part, first, names, sizes, ids, held = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -49,9 +92,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
 
         for batch in slices(batches, "text", 1 << 20):
             texts = [x or "" for x in batch.column("text").to_pylist()]
-            for name, coded in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                own = np.array([*coded.ids, end_id], np.int32)
+            for name, own in zip(batch.column("doc_id").to_pylist(), ids_of(texts)):
+                own = np.append(own, np.int32(end_id))
                 names.append(name)
                 sizes.append(len(own))
                 ids.append(own)
