@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from wattgrid.llm import token_files
 from wattgrid.llm.range_coder import BLOCK, MOST_ID, decode, encode
 from wattgrid.llm.token_files import _encoder, read_tokens, write_tokens
 
@@ -56,6 +57,13 @@ def test_words_have_the_ids_of_whole_texts(coders, texts):
     assert [x.tolist() for x in by_word(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_forgotten_words_are_tokenized_again(coders, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_CHARS", 40)
+    whole, by_word = coders
+    for texts in (["one two three four"], ["two five  six"], ["one six\n", ""], ["seven two one"]):
+        assert [x.tolist() for x in by_word(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_files(spark, scratch):
     from tokenizers import Tokenizer
 
