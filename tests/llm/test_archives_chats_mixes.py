@@ -113,6 +113,24 @@ def test_vectors(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for size in (5, 16, 24):
+        base = draw.normal(size=(12, size))
+        rows += [[float(x) for x in v] for v in np.concatenate([base, base[:6] + 0.01 * draw.normal(size=(6, size)), base[:2]])]
+    rows.append([*rows[-1], 1.0])
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>").repartition(2)
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows]
+    got = {r.vec_id: r for r in similar_vectors(table).collect()}
+    for i, a in enumerate(unit):
+        linked = [j for j, b in enumerate(unit) if j != i and len(a) == len(b) and a @ b >= 0.9]
+        assert got[i].n_links == len(linked)
+        assert got[i].kept == (got[i].component_id == i)
+    assert [i for i, r in got.items() if r.n_links and i >= 40]
+    assert got[len(rows) - 1].n_links == 0
+
+
 def test_components(spark):
     chain = list(range(100, 160))
     edges = [*zip(chain, chain[1:]), (7, 3), (3, 7), (9, 9), *((500 + i, 499) for i in range(40))]

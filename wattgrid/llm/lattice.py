@@ -5,7 +5,8 @@ the nearest point of the E8 lattice as their cell. Every vector also goes to
 the neighbouring cells whose borders are closest, and vectors that meet in a
 cell are compared by their cosine. Links are then counted within the
 components found, so a pair that no table brought together still counts when
-other links connect it.
+other links connect it. Vectors of different lengths have no cosine; each
+length has cells of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links,
     itself included) and ``kept`` (whether that is its own). Vectors that
-    are null, zero, hold null or non-finite components, or are shorter than
-    the longest link with nothing. Ids must be integers and distinct.
+    are null, zero, or hold null or non-finite components link with nothing,
+    all others with vectors of their own length. Ids must be integers and
+    distinct.
     """
     rows = rows_of(vectors, vec_id=vec_id, vector=vector).withColumn("vec_id", F.col("vec_id").cast("long"))
     kind = "float" if rows.schema["vector"].dataType.elementType.typeName() == "float" else "double"
@@ -49,9 +52,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     rows = stored(rows.select("vec_id", F.when(sound, numbers).alias("vector"))
                   .withColumn("key_a", F.xxhash64("vector")).withColumn("key_b", F.xxhash64(F.lit(1), "vector")),
                   "vectors")
-    length = rows.agg(F.max(F.size("vector"))).first()[0]
     same = ["key_a", "key_b"]
-    single = stored(rows.where(F.size("vector") == F.lit(length)).groupBy(*same).agg(
+    single = stored(rows.where("vector is not null").groupBy(*same).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
     cells = single.select("first", "vector").mapInArrow(
         lambda batches: _cells(batches, tables, probes, width, seed), f"cell long, first long, vector array<{kind}>")
@@ -78,6 +80,13 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
         (component == F.col("vec_id")).alias("kept"))
 
 
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The rows of each vector length."""
+    lengths = np.asarray(pc.list_value_length(rows.column("vector")))
+    for length in np.unique(lengths):
+        yield rows.filter(pa.array(lengths == length))
+
+
 def _units(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as rows of length one."""
     if isinstance(column, pa.ChunkedArray):
@@ -91,10 +100,9 @@ def _units(column: pa.Array) -> np.ndarray:
 def _cells(batches: Iterator[pa.RecordBatch], tables: int, probes: int, width: float,
            seed: int) -> Iterator[pa.RecordBatch]:
     by = multipliers(8, seed)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in _by_length(whole)):
         units = _units(batch.column("vector"))
+        own = mix(np.array([units.shape[1]], np.uint64))
         random = np.random.default_rng(seed)
         found = []
         for table in range(tables):
@@ -106,7 +114,7 @@ def _cells(batches: Iterator[pa.RecordBatch], tables: int, probes: int, width: f
             border = (x - point / 2) @ SHORTEST.T
             cells = [point] + [point + SHORTEST[k] for k in np.argpartition(-border, probes, 1)[:, :probes].T]
             for cell in cells:
-                found.append(mix((cell.astype(np.int64).view(np.uint64) * by).sum(1) + np.uint64(table)))
+                found.append(mix((cell.astype(np.int64).view(np.uint64) * by).sum(1) + own + np.uint64(table)))
         for cell in found:
             yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), batch.column("first"),
                                               batch.column("vector")], ["cell", "first", "vector"])
@@ -114,7 +122,7 @@ def _cells(batches: Iterator[pa.RecordBatch], tables: int, probes: int, width: f
 
 def _edges(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """One edge from each vector to the smallest id that it is linked with inside a task."""
-    for table in runs(batches, "task"):
+    for table in (part for task in runs(batches, "task") for part in _by_length(task)):
         ids, at = np.unique(table.column("first").to_numpy(), return_index=True)
         if len(ids) < 2:
             continue
@@ -134,7 +142,7 @@ def _edges(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
 
 def _counts(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links of each vector to the block that it meets in a task."""
-    for table in runs(batches, "task"):
+    for table in (part for task in runs(batches, "task") for part in _by_length(task)):
         units, copies = _units(table.column("vector")), table.column("copies").to_numpy()
         first = table.column("first").to_numpy()
         block, other = table.column("block").to_numpy(), table.column("other").to_numpy()
