@@ -45,6 +45,30 @@ def test_held_out_accuracy(spark, fit, score, mark, label):
     assert 0 <= score(table.limit(1), fit(docs, table.limit(0))).first().score <= 1
 
 
+@pytest.mark.parametrize("letters, insult, stop", [
+    ("天地山水火木金土日月星云风雨雪花草石田林", "咕噜怪", "。"),
+    ("абвгдежиклмнопрст", "зюкель", " ")])
+def test_insults_inside_words(spark, letters, insult, stop):
+    """Made-up insults follow other letters of the same word."""
+    draw = random.Random(7)
+    rows = []
+    for i in range(240):
+        words = ["".join(draw.choices(letters, k=draw.randint(5, 12))) for _ in range(20)]
+        if i % 2:
+            for k in draw.sample(range(20), 3):
+                words[k] += insult
+        rows.append((i, stop.join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = fit_toxicity(table.drop("label"), table.where("doc_id % 3 <> 0"))
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity_scores(table.where("doc_id % 3 = 0"), model).collect()}
+    assert sum(got[i] == (y == 1) for i, _, y in rows if i % 3 == 0) >= 0.95 * len(got)
+
+
+def test_signs_part_words():
+    plain, *quoted = ToxicityModel().scores(pa.array(["what an idiot", "what an “idiot”", "what an—idiot…", "¡idiota!"]))
+    assert quoted == [plain] * 3
+
+
 def test_clauses_not_words():
     """Negation, speech and an address change what an insult counts for."""
     plain, aimed, negated, reported, threat, idle, clean = ToxicityModel().scores(pa.array([

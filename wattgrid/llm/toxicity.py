@@ -7,12 +7,16 @@ one marks reported speech, and one marks insults that meet a target. They are
 composed into a single machine, whose outputs are counted over the matched
 clauses of a text and weighed.
 
-Insults are word beginnings learned from labelled texts, with a few plain
-ones built in; so are the weights of the outputs.
+Insults are word beginnings, and parts at any place in a word, learned from
+labelled texts, with a few plain words built in; so are the weights of the
+outputs. Parts find insults inside compounds and in scripts without spaces,
+where a whole sentence is one word.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,6 +36,8 @@ SPEECH = "said says wrote called sagte schrieb nannte dit écrivait dijo escribi
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, SPOKEN = "other", "insult", "threat", "target", "negation", "speech"
 SHORTEST = 4    # bytes of a learned word beginning
+PARTS = (6, 8)  # bytes of a learned part: two or more Chinese characters, three or four Cyrillic letters
+CLAUSE_ENDS = frozenset(".,;:!?\n…。，、；：！？｡､،؛؟।॥")
 OUTPUTS = ("insult", "aimed insult", "negated insult", "reported insult", "aimed threat", "negated threat",
            "reported threat")
 # Weights of one, and of each further, matched clause part before any learning.
@@ -97,15 +103,16 @@ _CONTEXT = {_head(w): s for s, words in ((THREAT, THREATS), (TARGET, TARGETS), (
 
 @dataclass
 class ToxicityModel:
-    """Insulting word beginnings by length in bytes, and the weights of the grammar's outputs."""
+    """Insulting word beginnings and parts by length in bytes, and the weights of the grammar's outputs."""
 
     beginnings: dict[int, np.ndarray] = field(
         default_factory=lambda: {8: np.unique(np.array([_head(w) for w in INSULTS], np.uint64))})
+    parts: dict[int, np.ndarray] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: PRIOR.copy())
     bias: float = BIAS
 
-    def insults(self, heads: np.ndarray) -> np.ndarray:
-        """Which words begin like an insult."""
+    def insults(self, words: Words, heads: np.ndarray) -> np.ndarray:
+        """Which words begin like an insult or hold a part of one."""
         maybe = np.zeros(1 << 16, bool)
         for values in (*self.beginnings.values(), np.array([_head(w) for w in THREATS], np.uint64)):
             maybe[_slot(values)] = True
@@ -113,14 +120,28 @@ class ToxicityModel:
         found = np.zeros(len(near), bool)
         for size, values in self.beginnings.items():
             found |= np.isin(heads[near] & KEEP[size], values)
-        return near[found]
+        return np.union1d(near[found], self._holders(words))
+
+    def _holders(self, words: Words) -> np.ndarray:
+        if not self.parts or not len(words.starts):
+            return np.zeros(0, np.int64)
+        maybe = np.zeros(1 << 16, bool)
+        for values in self.parts.values():
+            maybe[_part_slot(values)] = True
+        loads = words.loads()
+        at = np.flatnonzero(maybe[_part_slot(loads)])
+        word = np.maximum(np.searchsorted(words.starts, at, side="right") - 1, 0)
+        found = np.zeros(len(at), bool)
+        for size, values in self.parts.items():
+            found |= np.isin(loads[at] & KEEP[size], values) & (at + size <= words.ends[word])
+        return word[found]
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Grammar outputs of each text, the counts dampened."""
-        words = split_words(texts, lower=True, letters=True)
+        words = split_words(texts, lower=True, letters=True, signs=True)
         heads = words.heads()
         out = np.zeros((len(texts), len(OUTPUTS)))
-        insults = self.insults(heads)
+        insults = self.insults(words, heads)
         threats = np.flatnonzero(np.isin(heads, np.array([_head(w) for w in THREATS], np.uint64)))
         marked = set(insults.tolist())
         at = np.union1d(insults, threats)
@@ -149,10 +170,15 @@ def _slot(heads: np.ndarray) -> np.ndarray:
     return (mix(heads & KEEP[SHORTEST]) >> np.uint64(48)).astype(np.int64)
 
 
+def _part_slot(loads: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of the first 6 bytes, those of the shortest part."""
+    return (loads << np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)
+
+
 def _clause(words: Words, at: int, first: int, last: int, reach: int = 12) -> tuple[int, int]:
     """First and last word of the clause around ``at``: punctuation or ``reach`` words end it."""
     def parted(k: int) -> bool:
-        return any(c in b".,;:!?\n" for c in words.data[words.ends[k]:words.starts[k + 1]].tobytes())
+        return not CLAUSE_ENDS.isdisjoint(words.data[words.ends[k]:words.starts[k + 1]].tobytes().decode())
 
     begin = end = at
     while begin > first and at - begin < reach and not parted(begin - 1):
@@ -173,53 +199,69 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Toxi
     model = ToxicityModel()
     if not label.any() or label.all():
         return model
-    model.beginnings = _learned(sample, label)
+    model.beginnings, model.parts = _learned(sample, label)
     features = np.concatenate([model.features(b.column("text")) for b in slices(sample.to_batches(), "text")])
     model.weights, model.bias = _logistic(features, label)
     return model
 
 
-def _learned(sample: pa.Table, label: np.ndarray, enough: int = 3) -> dict[int, np.ndarray]:
-    """Word beginnings that toxic texts have far more often than others.
+def _readings(sample: pa.Table) -> Iterator[tuple[tuple[bool, int], np.ndarray, np.ndarray]]:
+    """Word beginnings, then parts, of each length: whether parts and the length, number of the text, bytes."""
+    before = 0
+    for batch in slices(sample.to_batches(), "text"):
+        words = split_words(batch.column("text"), lower=True, letters=True, signs=True)
+        text = np.repeat(np.arange(batch.num_rows), np.diff(words.first)) + before
+        heads, loads = words.heads(), words.loads()
+        for size in range(SHORTEST, 9):
+            yield (False, size), text, heads & KEEP[size]
+        for size in PARTS:
+            room = np.maximum(words.ends - words.starts - size + 1, 0)
+            at = np.arange(room.sum()) + np.repeat(words.starts - np.cumsum(room) + room, room)
+            whole = words.data[at] & 0xC0 != 0x80       # not from within a character
+            yield (True, size), np.repeat(text, room)[whole], loads[at[whole]] & KEEP[size]
+        before += batch.num_rows
+
+
+def _learned(sample: pa.Table, label: np.ndarray, enough: int = 3) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """Word beginnings and parts that toxic texts have far more often than others.
 
     The most common ones come first, and each has to help texts with fewer
     than ``enough`` of them so far. So words that only copies of one toxic
     text share are left out.
     """
-    pairs, before = [], 0
-    for batch in slices(sample.to_batches(), "text"):
-        words = split_words(batch.column("text"), lower=True, letters=True)
-        own = np.empty(len(words.starts), [("text", np.int32), ("head", np.uint64)])
-        own["text"], own["head"] = np.repeat(np.arange(batch.num_rows), np.diff(words.first)) + before, words.heads()
-        order = np.lexsort((own["head"], own["text"]))
-        own = own[order]
-        pairs.append(own[np.append(True, own[1:] != own[:-1])[:len(own)]])
-        before += batch.num_rows
-    text = np.concatenate([x["text"] for x in pairs])
-    heads = np.concatenate([x["head"] for x in pairs])
-    del pairs
-    usual = label.mean() / (1 - label.mean())
+    n, toxic = len(label), defaultdict(list)
+    for kind, text, value in _readings(sample.filter(pa.array(label))):
+        toxic[kind].append((text, value))
+    known = {}
+    for kind in list(toxic):
+        text, value = (np.concatenate(x) for x in zip(*toxic.pop(kind)))
+        value, at = np.unique(value, return_inverse=True)
+        at, text = np.divmod(np.unique(at * n + text), n)
+        bad = np.bincount(at, minlength=len(value))
+        common = bad >= 4
+        known[kind] = value[common], bad[common], text[common[at]], np.zeros(common.sum(), np.int64)
+    least = 30 * label.mean() / (1 - label.mean())
+    for kind, text, value in _readings(sample.filter(pa.array(~label))):
+        values, bad, _, good = known[kind]
+        left = np.flatnonzero(bad + 0.5 > least * (good + 0.5))      # counts of others only grow
+        if len(left):
+            at = np.minimum(np.searchsorted(values[left], value), len(left) - 1)
+            same = values[left][at] == value
+            good += np.bincount(np.unique(left[at[same]] * n + text[same]) // n, minlength=len(good))
     found = []
-    for size in range(SHORTEST, 9):
-        part = heads & KEEP[size]
-        order = np.lexsort((text, part))
-        value, holder = part[order], text[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (value[1:] != value[:-1]) | (holder[1:] != holder[:-1])
-        value, holder = value[new], holder[new]
-        value, begin, count = np.unique(value, return_index=True, return_counts=True)
-        bad = np.add.reduceat(label[holder].astype(np.int64), begin) if len(begin) else count
-        chosen = (bad >= 4) & (bad + 0.5 > 30 * usual * (count - bad + 0.5))
-        found += [(-int(n), size, int(v), holder[b:b + c])
-                  for v, n, b, c in zip(value[chosen], bad[chosen], begin[chosen], count[chosen])]
-    have, out = np.where(label, 0, enough), {8: [_head(w) for w in INSULTS]}
-    for _, size, value, holders in sorted(found, key=lambda x: x[:3]):
-        if any(value & int(KEEP[k]) in known for k, known in out.items() if k < size):
+    for kind, (values, bad, text, good) in known.items():
+        ends = np.cumsum(bad)
+        found += [(-int(bad[i]), *kind, int(values[i]), text[ends[i] - bad[i]:ends[i]])
+                  for i in np.flatnonzero(bad + 0.5 > least * (good + 0.5))]
+    have, begin, hold = np.zeros(label.sum(), np.int64), {8: [_head(w) for w in INSULTS]}, {}
+    for _, part, size, value, holders in sorted(found, key=lambda x: x[:4]):
+        out = hold if part else begin
+        if any(value & int(KEEP[k]) in shorter for k, shorter in out.items() if k < size):
             continue
         if (have[holders] < enough).sum() >= 4:
             have[holders] += 1
             out.setdefault(size, []).append(value)
-    return {size: np.unique(np.array(values, np.uint64)) for size, values in out.items()}
+    return tuple({size: np.unique(np.array(values, np.uint64)) for size, values in out.items()} for out in (begin, hold))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, pull: float = 0.5, steps: int = 60) -> tuple[np.ndarray, float]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,16 +61,18 @@ class Words:
     ends: np.ndarray
     first: np.ndarray   # words of text i are first[i] to first[i + 1]
 
+    def loads(self) -> np.ndarray:
+        """The 8 bytes from each byte on as a number, whatever word they belong to."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
+
     def heads(self) -> np.ndarray:
         """The first 8 bytes of each word as a number, zeros after a shorter word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        loads = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
-        return loads[self.starts] & KEEP[np.minimum(self.ends - self.starts, 8)]
+        return self.loads()[self.starts] & KEEP[np.minimum(self.ends - self.starts, 8)]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        loads = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
+        loads = self.loads()
         size = self.ends - self.starts
         out = mix(loads[self.starts] & KEEP[np.minimum(size, 8)]) if len(size) else np.zeros(0, np.uint64)
         out ^= size.astype(np.uint64)
@@ -81,16 +85,40 @@ class Words:
         return mix(out)
 
 
-def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+@cache
+def _signs() -> np.ndarray:
+    """Which code points are neither letters, digits nor marks on letters; none from 0x20000 on."""
+    return np.array([unicodedata.category(chr(i))[0] not in "LMN" for i in range(0x20000)] + [False])
+
+
+def _sign_bytes(data: np.ndarray) -> np.ndarray:
+    """Places of the bytes of non-ASCII signs in UTF-8 ``data``."""
+    at = np.flatnonzero(data >= 0xC2)
+    lead = data[at]
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    code = code.astype(np.int32)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[at[more] + k] & 0x3F
+    sign = _signs()[np.minimum(code, 0x20000)]
+    at, size = at[sign], size[sign]
+    return np.concatenate([at[size > k] + k for k in range(4)])
+
+
+def split_words(column: pa.Array, lower: bool = False, letters: bool = False, signs: bool = False) -> Words:
     """Maximal runs of bytes other than ASCII white space; ``lower`` folds A-Z first.
 
-    With ``letters``, other ASCII characters than letters and digits part words too.
+    With ``letters``, other ASCII characters than letters and digits part words too;
+    with ``signs``, so do punctuation, spaces and symbols beyond ASCII.
     """
     data, at = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.logical_not((_IS_MARK if letters else _IS_SPACE)[data], out=inside[1:-1])
+    if signs:
+        inside[_sign_bytes(data) + 1] = False
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     cut = at[1:-1]                       # a text's end parts words that touch it
