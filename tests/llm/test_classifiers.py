@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pyarrow as pa
 import pytest
 
 from wattgrid.llm.quality import fit_quality, quality_scores
+from wattgrid.llm.samples import labelled_sample
 from wattgrid.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores, without_toxic
 
 ODD = [(-1, None), (-2, ""), (-3, " \n"), (-4, "plain " * 30_000), (-5, "plain words"), (-5, "plain words")]
@@ -86,3 +88,20 @@ def test_filter_keeps_rows_and_columns(spark):
     kept = without_toxic(docs, ToxicityModel())
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 3]
+
+
+def test_long_texts_leave_the_rarer_label(spark):
+    rows = [(i, f"{i:03} " * 250, int(i % 10 == 0)) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    for characters, rare, common in ((20_000, 10, 10), (8_000, 4, 4), (1_000_000, 10, 90)):
+        sample, shift = labelled_sample(table.drop("label"), table.drop("text"), 100, characters)
+        label = sample.column("label").to_pylist()
+        assert (label.count(1), label.count(0)) == (rare, common)
+        assert math.exp(shift) * rare / common == pytest.approx(10 / 90)
+    assert labelled_sample(table.drop("label"), table.drop("text").limit(0), 100, 1000)[0].num_rows == 0
+
+
+@pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
+def test_bounded_characters(spark, fit):
+    table = spark.createDataFrame(made_up(5, lambda d: "zonker"), "doc_id long, text string, label int")
+    assert fit(table.drop("label"), table.drop("text"), characters=20_000).scores(pa.array(["zonker " * 9])).shape == (1,)

@@ -79,13 +79,14 @@ def _levels(texts: pa.Array) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6_000, size: int = 8, epochs: int = 4, rate: float = 0.5,
-                batch: int = 16, seed: int = 1) -> QualityModel:
+                batch: int = 16, seed: int = 1, characters: int = 20_000_000) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, and ``label`` 1 for good texts).
 
-    At most ``rows`` labelled documents are used, whole. Without any, every text scores
-    one half; the order of training follows from ``seed``.
+    At most ``rows`` labelled documents are used, whole, and fewer if they hold more than about
+    ``characters`` in all; the rarer label may then fill half of that. Without any, every text
+    scores one half; the order of training follows from ``seed``.
     """
-    sample = labelled_sample(docs, labels, rows)
+    sample, shift = labelled_sample(docs, labels, rows, characters)
     label = sample.column("label").to_numpy()
     n = len(label)
     start = (multipliers((2 * BUCKETS + LEVELS) * size, seed) >> np.uint64(11)).astype(np.float64) / (1 << 53) - 0.5
@@ -122,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6_000, size: int
             vectors[ids] -= (10 * step * share / share.max())[:, None] * b / len(chosen)
     adds = vectors @ (layer[:, 1] - layer[:, 0])
     return QualityModel(adds[:BUCKETS], adds[BUCKETS:2 * BUCKETS], adds[2 * BUCKETS:],
-                        float(bias[1] - bias[0]) if n else 0.0)
+                        float(bias[1] - bias[0]) + shift if n else 0.0)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

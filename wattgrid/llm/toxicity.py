@@ -188,13 +188,14 @@ def _clause(words: Words, at: int, first: int, last: int, reach: int = 12) -> tu
     return begin, end
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000, characters: int = 40_000_000) -> ToxicityModel:
     """Learn insults and weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 1: toxic).
 
-    At most ``rows`` labelled documents are used, whole. Without both kinds of labels
-    the built-in words and weights remain.
+    At most ``rows`` labelled documents are used, whole, and fewer if they hold more than about
+    ``characters`` in all; the rarer label may then fill half of that. Without both kinds of
+    labels the built-in words and weights remain.
     """
-    sample = labelled_sample(docs, labels, rows)
+    sample, shift = labelled_sample(docs, labels, rows, characters)
     label = sample.column("label").to_numpy() == 1
     model = ToxicityModel()
     if not label.any() or label.all():
@@ -202,6 +203,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Toxi
     model.beginnings, model.parts = _learned(sample, label)
     features = np.concatenate([model.features(b.column("text")) for b in slices(sample.to_batches(), "text")])
     model.weights, model.bias = _logistic(features, label)
+    model.bias += shift
     return model
 
 
