@@ -34,6 +34,14 @@ def test_blocks_and_damage():
         encode(np.array([MOST_ID + 1]))
 
 
+def test_frequent_ids_take_fewer_bits():
+    draw = np.random.default_rng(1)
+    ids = draw.permutation(50_000)[draw.geometric(0.03, 20 * BLOCK)]    # no id tells the next; entropy 6.5 bits
+    data = encode(ids)
+    assert decode(data).tolist() == ids.tolist()
+    assert 8 * len(data) < 9 * len(ids)
+
+
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 

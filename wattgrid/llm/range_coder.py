@@ -2,8 +2,9 @@
 
 Each block starts from a fresh model. At every id the model offers the id
 that followed the last two ids before (order 2) and the one that followed the
-last id (order 1); otherwise the id is coded by its magnitude (order 0), and
-the bits below its first as equally likely. The probabilities of these choices
+last id (order 1). Otherwise the id is coded by how often it was so far among
+the ids that neither offer gave (order 0), and a new one by its magnitude, the
+bits below its first as equally likely. The probabilities of these choices
 are the mean of two adaptive distributions, one chosen by how well the offers
 did lately, one by the magnitude of the last id. Blocks are coded side by side, one id of each
 at a time, so that numpy works on whole columns.
@@ -18,11 +19,12 @@ import numpy as np
 
 BLOCK = 2048        # ids of a block
 MOST_ID = (1 << 20) - 1
-_CHOICES = 24       # 0: order 2, 1: order 1, from 2 on: bit length of the id
+_CHOICES = 24       # 0: order 2, 1: order 1, from 2 on: bit length of a new id, last: order 0
+_KNOWN = _CHOICES - 1
 _BITS = 15          # all probabilities add up to 2 ** _BITS
 _RATE = 5
 _SLOTS = 2048       # remembered successors of a block, by hash
-_VERSION = 2
+_VERSION = 3
 _HEAD = "<4sIII"       # mark, version, ids, blocks; then size and checksum of each block
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _LOW = np.uint64((1 << 32) - 1)
@@ -30,6 +32,8 @@ _16, _32, _56 = np.uint64(16), np.uint64(32), np.uint64(56)
 _BITS_OFF = np.uint64(_BITS)
 _ADD_BYTES = np.uint64(0x0101010101010101)
 _BELOW = np.maximum(np.arange(_CHOICES) - 3, 0)     # bits of an id below its first, by choice
+_BELOW[_KNOWN] = 0
+_AFTER = (np.arange(17) > np.arange(16)[:, None]).astype(np.int16)
 
 # Where each distribution moves when a choice is made; every choice keeps a chance.
 _k = np.arange(_CHOICES + 1)
@@ -71,6 +75,51 @@ class _Model:
         self.last, self.size = ids, size
 
 
+class _Counts:
+    """How often each id was coded by order 0; ids are numbered as they come.
+
+    Three levels of sums for each lane: a row holds the sums before each of
+    its 16 parts, and the sum of all.
+    """
+
+    def __init__(self, lanes: int):
+        self.sums = [np.zeros((lanes * rows, 17), np.int16) for rows in (1, BLOCK >> 8, BLOCK >> 4)]
+        self.used = np.zeros(lanes, np.int64)
+
+    def new(self, lane: np.ndarray) -> np.ndarray:
+        number = self.used[lane]
+        self.used[lane] += 1
+        self.count(lane, number)
+        return number
+
+    def total(self, lane: np.ndarray) -> np.ndarray:
+        return self.sums[0][lane, 16].astype(np.uint64)
+
+    def count(self, lane: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add one to a number; returns the sum of the counts before it, and its own, as they were."""
+        before = np.zeros(len(lane), np.int64)
+        for sums, row, part in zip(self.sums, (lane, lane * (BLOCK >> 8) + (number >> 8), lane * (BLOCK >> 4) + (number >> 4)),
+                                   (number >> 8, number >> 4 & 15, number & 15)):
+            old = sums.take(row, 0)
+            at = np.arange(0, 17 * len(lane), 17) + part
+            begin = old.ravel().take(at)
+            own = old.ravel().take(at + 1) - begin
+            before += begin
+            sums[row] = old + _AFTER.take(part, 0)
+        return before.astype(np.uint64), own.astype(np.uint64)
+
+    def find(self, lane: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The number whose counts hold ``place``."""
+        number, place = np.zeros(len(lane), np.int64), place.astype(np.int16)
+        for sums, rows in zip(self.sums, (1, BLOCK >> 8, BLOCK >> 4)):
+            old = sums.take(lane * rows + number, 0)
+            passed = (old[:, 1:] <= place[:, None]).view(np.uint64)
+            part = ((passed[:, 0] + passed[:, 1]) * _ADD_BYTES >> _56).astype(np.int64)
+            place -= old.ravel().take(np.arange(0, 17 * len(lane), 17) + part)
+            number = number * 16 + part
+        return number
+
+
 def _bit_length(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
 
@@ -99,10 +148,13 @@ def encode(ids: np.ndarray) -> bytes:
             width[full] <<= _16
             full = full[width[full] <= _LOW]
 
-    for now in rows.astype(np.int64):
+    counts = _Counts(lanes)
+    names = np.unique(rows + lane * (MOST_ID + 1), return_inverse=True)[1].reshape(rows.shape)
+    numbers = np.full(names.max(initial=0) + 1, -1)
+    for now, name in zip(rows.astype(np.int64), names):
         size = _bit_length(now)
         two, one, chances = model.offer()
-        choice = np.where(two == now, 0, np.where(one == now, 1, size + 2))
+        choice = np.where(two == now, 0, np.where(one == now, 1, np.where(numbers[name] >= 0, _KNOWN, size + 2)))
         begin = chances[lane, choice].astype(np.uint64)
         width >>= _BITS_OFF
         low += width * begin
@@ -111,6 +163,14 @@ def encode(ids: np.ndarray) -> bytes:
         below = _BELOW.take(choice)
         width >>= below.astype(np.uint64)
         low += width * (now & ((1 << below) - 1)).astype(np.uint64)
+        known, new = np.flatnonzero(choice == _KNOWN), np.flatnonzero((choice > 1) & (choice < _KNOWN))
+        if len(known):
+            number = numbers[name[known]]
+            share = width[known] // counts.total(known)
+            before, own = counts.count(known, number)
+            low[known] += share * before
+            width[known] = share * own
+        numbers[name[new]] = counts.new(new)
         shift()
         model.learn(now, choice, size)
     for _ in range(3):
@@ -158,6 +218,7 @@ def decode(data: bytes) -> np.ndarray:
             width[full] <<= _16
             full = full[width[full] <= _LOW]
 
+    counts, met = _Counts(lanes), np.zeros((lanes, BLOCK), np.int64)
     for k in range(steps):
         two, one, chances = model.offer()
         width >>= _BITS_OFF
@@ -173,8 +234,18 @@ def decode(data: bytes) -> np.ndarray:
         width >>= below.astype(np.uint64)
         rest = code // width
         code -= rest * width
-        shift()
         now = np.where(choice > 2, (1 << below) + rest.astype(np.int64), 0)
+        known, new = np.flatnonzero(choice == _KNOWN), np.flatnonzero((choice > 1) & (choice < _KNOWN))
+        if len(known):
+            total = counts.total(known)
+            share = width[known] // total
+            number = counts.find(known, np.minimum(code[known] // share, total - np.uint64(1)))
+            before, own = counts.count(known, number)
+            code[known] -= share * before
+            width[known] = share * own
+            now[known] = met[known, number]
+        met[new, counts.new(new)] = now[new]
+        shift()
         now = np.where(choice == 0, two, np.where(choice == 1, one, now))
         out[k] = now
         model.learn(now, choice, _bit_length(now))
