@@ -12,6 +12,9 @@ Each module holds one operator, usable on any DataFrame:
 * ``decontaminate``  - benchmark passages inside documents
 * ``mixing``         - repetition of documents towards source weights
 * ``chat``           - chat templates with loss masks
+* ``token_counts``   - token counts without tokenizing most words
+* ``prefix_trie``    - conversations that begin alike, as a trie
+* ``negatives``      - hard negatives for embedding training
 
 ``jobs`` applies them to a folder of tables. ``words``, ``batches`` and
 ``components`` are what several of them share.

@@ -15,8 +15,10 @@ from wattgrid.llm.decontaminate import benchmark_hits
 from wattgrid.llm.lattice import similar_vectors
 from wattgrid.llm.mixing import with_copies
 from wattgrid.llm.ngram_join import similar_documents
+from wattgrid.llm.prefix_trie import end_digests, prefix_trie
 from wattgrid.llm.quality import fit_quality, quality_scores
 from wattgrid.llm.repeats import without_repeats
+from wattgrid.llm.token_counts import token_counts
 from wattgrid.llm.token_files import token_digests
 from wattgrid.llm.toxicity import fit_toxicity, toxicity_scores
 from wattgrid.llm.warc import archived_pages
@@ -101,3 +103,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return with_copies(table(spark, folder, "documents")).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a window of 512 tokens."""
+    counts = token_counts(table(spark, folder, "documents"), tokenizer_json(spark))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def conversation_prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The nodes of the prefix trie of ``turns``, each with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie(turns, ids)
+    return nodes.join(end_digests(ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
