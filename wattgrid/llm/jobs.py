@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattgrid.llm.decontaminate import benchmark_hits
 from wattgrid.llm.lattice import similar_vectors
 from wattgrid.llm.mixing import with_copies
+from wattgrid.llm.negatives import hard_negatives
 from wattgrid.llm.ngram_join import similar_documents
 from wattgrid.llm.prefix_trie import end_digests, prefix_trie
 from wattgrid.llm.quality import fit_quality, quality_scores
@@ -111,6 +112,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def embedding_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth of ``vectors``."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def conversation_prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
     """The nodes of the prefix trie of ``turns``, each with a digest of the conversations that end there."""
     nodes, ends = prefix_trie(turns, ids)

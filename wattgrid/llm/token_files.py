@@ -12,7 +12,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,7 +24,7 @@ from wattgrid.llm.batches import rows_of, slices
 from wattgrid.llm.range_coder import decode, encode
 
 SEGMENT_IDS = 1 << 21
-KNOWN_CHARS = 1 << 23      # a Python worker remembers the ids of that much text
+KNOWN_CHARS = 1 << 23      # a task remembers the ids of that much text
 SEGMENTS = "part long, first long, doc_id array<long>, n_tokens array<int>, data binary"
 
 # A run of white space and the word after it; white space as Unicode has it, which \s extends by four controls.
@@ -46,12 +45,11 @@ def _pieces(tokenizer: str) -> Callable[[str], list[str]]:
     return _WORDS.findall if by_word else lambda text: [text] if text else []
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
     """A function from texts to their ids, which remembers the ids of pieces.
 
-    A worker keeps it from task to task. When it remembers too much, it
-    forgets the pieces that the texts at hand do not hold.
+    When it remembers too much, it forgets the pieces that the texts at hand
+    do not hold.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs a task on every core already
     from tokenizers import Tokenizer

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +84,8 @@ class Words:
         return mix(out)
 
 
-@cache
-def _signs() -> np.ndarray:
-    """Which code points are neither letters, digits nor marks on letters; none from 0x20000 on."""
-    return np.array([unicodedata.category(chr(i))[0] not in "LMN" for i in range(0x20000)] + [False])
+# Which code points below 0x20000 are neither letters, digits nor marks on letters, eight to a byte.
+_SIGNS = np.packbits([unicodedata.category(chr(i))[0] not in "LMN" for i in range(0x20000)])
 
 
 def _sign_bytes(data: np.ndarray) -> np.ndarray:
@@ -101,7 +98,7 @@ def _sign_bytes(data: np.ndarray) -> np.ndarray:
     for k in range(1, 4):
         more = size > k
         code[more] = code[more] << 6 | data[at[more] + k] & 0x3F
-    sign = _signs()[np.minimum(code, 0x20000)]
+    sign = (code < 0x20000) & (_SIGNS[np.minimum(code, 0x1FFFF) >> 3] >> (~code & 7) & 1).astype(bool)
     at, size = at[sign], size[sign]
     return np.concatenate([at[size > k] + k for k in range(4)])
 
