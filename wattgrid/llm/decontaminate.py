@@ -20,9 +20,6 @@ from wattgrid.llm.batches import rows_of, stored
 # ASCII characters that part words, once A-Z are in lower case.
 SEPARATORS = "".join(chr(i) for i in range(128) if chr(i) not in string.ascii_lowercase + string.digits)
 SEPARATOR_RUN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Shingles of benchmark items sent whole to every executor, at 8 bytes each;
-# more are joined by a shuffle.
-MOST_SENT = 4_000_000
 
 
 def item_words(text: Column | str) -> Column:
@@ -53,7 +50,6 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
         return counts.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     parts = _all_shingles(windows.select("window_id", "words"), sizes)
     known = stored(parts.select("shingle").distinct(), "shingles")
-    known = F.broadcast(known) if known.count() <= MOST_SENT else known
     found = stored(_all_shingles(docs.select("doc_id", item_words("text").alias("words")), sizes)
                    .join(known, "shingle"), "found")
     rarity = found.groupBy("shingle").agg(F.count("*").alias("times"))
