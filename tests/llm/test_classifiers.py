@@ -82,6 +82,15 @@ def test_clauses_not_words():
     assert idle == clean
 
 
+def test_long_clauses_and_words():
+    """An address counts however far it is from the insult; words are told apart by all their letters."""
+    far = " and so on" * 12
+    plain, aimed, parted = ToxicityModel().scores(pa.array([f"what{far} an idiot", f"you{far} are an idiot", f"you{far}. an idiot"]))
+    assert aimed > plain == parted
+    threat, other = ToxicityModel().scores(pa.array(["dich umbringen", "dich umbringest"]))
+    assert threat > other
+
+
 def test_filter_keeps_rows_and_columns(spark):
     rows = [(1, "you idiot, you moron", "x"), (2, "good day", "y"), (3, None, None), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")

@@ -93,11 +93,11 @@ GRAMMAR = _grammar()
 
 
 def _head(word: str) -> int:
-    """A whole word as its first 8 bytes, as :meth:`Words.heads` gives it."""
+    """The first 8 bytes of a word, as :meth:`Words.heads` gives them."""
     return int.from_bytes(word.encode()[:8].ljust(8, b"\0"), "little")
 
 
-_CONTEXT = {_head(w): s for s, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (SPOKEN, SPEECH))
+_CONTEXT = {w.encode(): s for s, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (SPOKEN, SPEECH))
             for w in words}
 
 
@@ -140,6 +140,7 @@ class ToxicityModel:
         """Grammar outputs of each text, the counts dampened."""
         words = split_words(texts, lower=True, letters=True, signs=True)
         heads = words.heads()
+        spans = words.data.tobytes()
         out = np.zeros((len(texts), len(OUTPUTS)))
         insults = self.insults(words, heads)
         threats = np.flatnonzero(np.isin(heads, np.array([_head(w) for w in THREATS], np.uint64)))
@@ -153,7 +154,7 @@ class ToxicityModel:
             begin, done = _clause(words, i, words.first[t], words.first[t + 1])
             state = GRAMMAR.start
             for k in range(begin, done + 1):
-                symbol = INSULT if k in marked else _CONTEXT.get(int(heads[k]), OTHER)
+                symbol = INSULT if k in marked else _CONTEXT.get(spans[words.starts[k]:words.ends[k]], OTHER)
                 state, symbol = GRAMMAR.step(state, symbol)
                 if symbol in _OUTPUT:
                     out[t, _OUTPUT[symbol]] += 1
@@ -175,15 +176,15 @@ def _part_slot(loads: np.ndarray) -> np.ndarray:
     return (loads << np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)
 
 
-def _clause(words: Words, at: int, first: int, last: int, reach: int = 12) -> tuple[int, int]:
-    """First and last word of the clause around ``at``: punctuation or ``reach`` words end it."""
+def _clause(words: Words, at: int, first: int, last: int) -> tuple[int, int]:
+    """First and last word of the clause around ``at``, which punctuation or the text's ends bound."""
     def parted(k: int) -> bool:
         return not CLAUSE_ENDS.isdisjoint(words.data[words.ends[k]:words.starts[k + 1]].tobytes().decode())
 
     begin = end = at
-    while begin > first and at - begin < reach and not parted(begin - 1):
+    while begin > first and not parted(begin - 1):
         begin -= 1
-    while end + 1 < last and end - at < reach and not parted(end):
+    while end + 1 < last and not parted(end):
         end += 1
     return begin, end
 
