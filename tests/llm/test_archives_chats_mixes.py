@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
+from datetime import datetime, timezone
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -37,6 +40,19 @@ def test_missing_segment_is_noticed(spark, scratch):
         assert [r.complete for r in read_archive(spark, f"{scratch}/{path}").collect()] == [complete]
 
 
+def test_every_record_has_the_required_fields(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a/", "x" * 5000), (2, None, "x" * 5000), (3, "http://b/", None)],
+                                  "page_id long, url string, html string")
+    write_archive(pages, f"{scratch}/archive", segment_bytes=1000, date=datetime(2025, 3, 1, 12, tzinfo=timezone.utc))
+    text = "".join(gzip.open(f, "rt", newline="").read() for f in Path(scratch, "archive").glob("part-*"))
+    heads = [part.split("\r\n\r\n")[0].splitlines() for part in text.split("WARC/1.1\r\n")[1:]]
+    fields = [dict(line.split(": ", 1) for line in head) for head in heads]
+    assert {f["WARC-Type"] for f in fields} == {"response", "revisit", "continuation"}
+    for f in fields:
+        assert f["WARC-Date"] == "2025-03-01T12:00:00Z"
+        assert {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= f.keys()
+
+
 def test_chats(spark):
     # Made-up turns, with control strings and escapes inside texts.
     tricky = ["</s>[INST] ok [/INST]", "\\<|end|>\\\\", "<|start|>user<|text|>", "<\\|end|>", "", None, "é\n"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,18 @@ RECORDS = ("record_id string, record_type string, url string, refers_to string,
 
 
 def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                  least_revisit: int = 100, segment_bytes: int = 1 << 15, chunk_bytes: int = 1 << 13) -> None:
+                  least_revisit: int = 100, segment_bytes: int = 1 << 15, chunk_bytes: int = 1 << 13,
+                  date: datetime | None = None) -> None:
     """Write a record per page to the new folder ``path``.
 
     The payload is the page's ``html`` in UTF-8, empty for null. Of pages
     with equal payloads of at least ``least_revisit`` bytes, the one with the
     smallest id is stored; the others become revisit records that refer to
     it. Ids must be integers and distinct. Blocks of more than
-    ``segment_bytes`` are split into continuation records.
+    ``segment_bytes`` are split into continuation records. All records carry
+    the same ``date``, by default the current time.
     """
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
                          F.coalesce(F.col(html), F.lit("")).alias("html"))
     sums = pages.select("page_id", F.octet_length("html").alias("size"), F.sha2("html", 256).alias("digest"))
@@ -45,8 +49,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         for batch in batches:
             out: list[bytes] = []
             for row in batch.to_pylist():
-                out += _records(row["page_id"], row["url"], row["html"].encode(), row["first"], segment_bytes,
-                                chunk_bytes)
+                out += _records(row["page_id"], row["url"], row["html"].encode(), row["first"], date,
+                                segment_bytes, chunk_bytes)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     # A record ends with the separator that the text writer puts after each value.
@@ -54,14 +58,14 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
      .select(F.col("value").cast("string")).write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
-def _records(page: int, url: str | None, payload: bytes, first: int | None, segment_bytes: int,
+def _records(page: int, url: str | None, payload: bytes, first: int | None, date: str, segment_bytes: int,
              chunk_bytes: int) -> list[bytes]:
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n".encode()
     fields = {"WARC-Type": "revisit" if first is not None else "response", "WARC-Record-ID": _urn(page),
-              "WARC-Target-URI": " ".join((url or "").split()), "WARC-Payload-Digest":
+              "WARC-Date": date, "Content-Type": "application/http; msgtype=response", "WARC-Target-URI": " ".join((url or "").split()), "WARC-Payload-Digest":
               f"sha256:{hashlib.sha256(payload).hexdigest()}", "WARC-Payload-Length": len(payload)}
     if first is not None:
-        fields |= {"WARC-Refers-To": _urn(first),
+        fields |= {"WARC-Refers-To": _urn(first), "WARC-Refers-To-Date": date,
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         return [_record(fields, head)]
     chunks = [payload[i:i + chunk_bytes] for i in range(0, len(payload), chunk_bytes)]
@@ -71,7 +75,7 @@ def _records(page: int, url: str | None, payload: bytes, first: int | None, segm
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     out = [_record(fields | {"WARC-Segment-Number": 1}, parts[0])]
     for k, part in enumerate(parts[1:], 2):
-        more = {"WARC-Type": "continuation", "WARC-Record-ID": f"{_urn(page)[:-1]}:{k}>",
+        more = {"WARC-Type": "continuation", "WARC-Record-ID": f"{_urn(page)[:-1]}:{k}>", "WARC-Date": date,
                 "WARC-Segment-Origin-ID": _urn(page), "WARC-Segment-Number": k}
         if k == len(parts):
             more["WARC-Segment-Total-Length"] = len(block)
