@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,8 @@ def distinct_values(df: DataFrame, column: str) -> list:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def _folders(column: str, values: Sequence) -> set[str]:
+def partition_folders(column: str, values: Sequence) -> set[str]:
+    """The folder names of partitions whose ``column`` has these values."""
     return {f"{column}={_NULL_FOLDER if v is None else v}" for v in values}
 
 
@@ -91,8 +92,14 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | None = N
     """
     held = current_partitions(spark, path) or {}
     if column is not None:
-        wanted = _folders(column, values)
+        wanted = partition_folders(column, values)
         held = {p: version for p, version in held.items() if p.split("/")[0] in wanted}
+    return read_partitions(spark, path, held, schema)
+
+
+def read_partitions(spark: SparkSession, path: str, held: dict[str, str],
+                    schema: T.StructType | None = None) -> DataFrame:
+    """The partitions ``held``, each in the version given for it."""
     if not held:
         return spark.createDataFrame([], schema)
     reader = spark.read.option("basePath", path)
@@ -144,17 +151,17 @@ def publish_version(spark: SparkSession, path: str, name: str, partition_by: Seq
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       emptied: Sequence = ()) -> str:
+                       emptied: Sequence = (), gone: Collection[str] = ()) -> str:
     """Publish a version in which the partitions that ``df`` has rows for hold just those rows.
 
     ``emptied`` lists values of the first partition column whose stored
-    partitions go even if ``df`` has no rows for them. All other partitions
-    stay. Creates the table if needed, and returns the version's name.
+    partitions go even if ``df`` has no rows for them, and so do the
+    partitions named in ``gone``. All others stay. Creates the table if needed, and returns the version's name.
     """
     spark = df.sparkSession
     name = write_version(df, path, partition_by)
-    gone = _folders(partition_by[0], emptied)
+    folders = partition_folders(partition_by[0], emptied)
     kept = {p: version for p, version in (current_partitions(spark, path) or {}).items()
-            if p.split("/")[0] not in gone}
+            if p.split("/")[0] not in folders and p not in gone}
     publish_version(spark, path, name, partition_by, kept)
     return name

@@ -29,9 +29,13 @@ from wattgrid.operators.dedup import keep_earliest
 from wattgrid.plans.power import READING_IDENTITY
 from wattgrid.plans.samples import KEY, ORIGIN, file_arrival_order, keyed_samples
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
-from wattgrid.sources.versions import distinct_values, read_current, replace_partitions
+from wattgrid.sources.versions import (
+    distinct_values,
+    read_current,
+    read_version,
+    replace_partitions,
+)
 from wattgrid.streaming.refresh import (
-    BATCH,
     DAY,
     minute_means,
     minute_table_schema,
@@ -39,7 +43,7 @@ from wattgrid.streaming.refresh import (
     run_until_idle,
     start_batches,
 )
-from wattgrid.streaming.state import merge_changed
+from wattgrid.streaming.state import BATCH, merge_changed, merge_old_batches
 
 
 def maintain_minute_means(spark: SparkSession, source_path: str, schema: T.StructType,
@@ -72,6 +76,7 @@ def read_minute_means(spark: SparkSession, table_path: str, output_column: str)
 
 
 INGESTED_SCHEMA = T.StructType(ELECTRICITY_SCHEMA.fields + [T.StructField("date", T.DateType())])
+_INGESTED_PARTS = T.StructType(INGESTED_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
 
 
 def ingest_electricity(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
@@ -79,12 +84,15 @@ def ingest_electricity(spark: SparkSession, source_path: str, table_path: str, c
     """Land the electricity stream, typed and partitioned by reading date and batch, exactly once.
 
     A batch writes one file for each date it holds, and more only where a
-    date's rows exceed the advisory partition size.
+    date's rows exceed the advisory partition size. Files of earlier batches
+    are merged as they grow in number.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*ELECTRICITY_SCHEMA.fieldNames(), wall_date("timestamp").alias("date"),
                             F.lit(batch_id).cast("long").alias(BATCH))
-        replace_partitions(rows, table_path, ["date", BATCH])
+        version = replace_partitions(rows, table_path, ["date", BATCH])
+        dates = distinct_values(read_version(spark, table_path, version, _INGESTED_PARTS), "date")
+        merge_old_batches(spark, table_path, _INGESTED_PARTS, "date", dates, batch_id)
 
     stream = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
     run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
@@ -121,6 +129,7 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
 
     Both become visible at once. A replayed batch ignores its own partitions
     in the comparison and so writes exactly what its first attempt wrote.
+    Partitions of earlier batches are merged as they grow in number.
     """
     identity = list(READING_IDENTITY)
     reading = F.struct(*identity).alias("_reading")
@@ -131,8 +140,8 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
                  .withColumn(DAY, wall_date("timestamp")).persist())
         held = [fresh]
         try:
-            stored = (read_current(spark, table_path, DEDUPLICATED_SCHEMA, DAY,
-                                   distinct_values(fresh, DAY))
+            days = distinct_values(fresh, DAY)
+            stored = (read_current(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
                       .where(F.col(BATCH) != F.lit(batch_id)))
             compared = (fresh.select("*", reading)
                         .join(stored.select(reading, F.col("received_at").alias("_stored_at"),
@@ -148,6 +157,7 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
             if not earlier.isEmpty():
                 rows = rows.unionByName(_corrected(stored, earlier, reading).select(*columns))
             replace_partitions(rows, table_path, [DAY, BATCH])
+            merge_old_batches(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days, batch_id)
         finally:
             for df in held:
                 df.unpersist()

@@ -9,7 +9,8 @@ watermark is used (it would drop late rows).
   own. The profile of the dates it touched is recomputed from all their
   counts (exact percentiles need the whole distribution of a date, which
   the counts are) and replaces the rows of those dates in the stored
-  profile. Nothing is kept in streaming state.
+  profile. Nothing is kept in streaming state. What earlier batches left
+  for a date is merged as it grows in number.
 * power and activity by minute: a stateful streaming aggregation keeps the
   running mean per minute of each input, stored in one minute table per
   input (partitioned by day). After a batch of either input, the touched
@@ -47,12 +48,11 @@ from wattgrid.sources.versions import (
     read_version,
     replace_partitions,
 )
-from wattgrid.streaming.state import merge_changed
+from wattgrid.streaming.state import BATCH, merge_changed, merge_old_batches
 
 log = logging.getLogger("wattgrid.refresh")
 
 DAY = "day"
-BATCH = "batch"
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType,
@@ -111,8 +111,11 @@ def refresh_power_profile(spark: SparkSession, electricity_path: str, outputs: T
         version = replace_partitions(counts, counts_path, ["timestamp", BATCH])
         dates = (read_version(spark, counts_path, version, VALUE_COUNTS_SCHEMA)
                  .select("timestamp").distinct())
-        stored = read_current(spark, counts_path, VALUE_COUNTS_SCHEMA, "timestamp",
-                              distinct_values(dates, "timestamp"))
+        touched = distinct_values(dates, "timestamp")
+        merge_old_batches(spark, counts_path, VALUE_COUNTS_SCHEMA, "timestamp", touched, batch_id,
+                          lambda rows: rows.groupBy("timestamp", "area", "power", BATCH)
+                          .agg(F.sum("rows").alias("rows")))
+        stored = read_current(spark, counts_path, VALUE_COUNTS_SCHEMA, "timestamp", touched)
         profile = exact_profile(stored, ["timestamp", "area"], "power", weight="rows")
         assets.replace_profile_rows(outputs, profile, {
             "stale": dates.select(F.struct(F.col("timestamp").alias("v")).alias("_stale")),
