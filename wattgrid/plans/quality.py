@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattgrid.functions.rooms import room_label
 from wattgrid.functions.time import utc_date, wall_date
 from wattgrid.operators.dedup import distinct_rows
 from wattgrid.plans.power import READING_IDENTITY, deduplicated_readings
@@ -16,6 +17,13 @@ from wattgrid.sources.schemas import READINGS_SCHEMA, conform
 from wattgrid.sources.store import TableStore
 
 ELECTRICITY_COLUMNS = READING_IDENTITY + ("received_at",)
+STUCK_POWER = 65535.0       # what a plug with a broken meter reports
+
+
+def usable_power(power: str) -> Column:
+    """Whether a power value can be true: finite, not negative, and not the stuck value."""
+    value = F.col(power)
+    return F.coalesce((value >= 0) & (value < float("inf")) & (value != STUCK_POWER), F.lit(False))
 
 
 def electricity_readings(electricity: DataFrame) -> DataFrame:
@@ -34,6 +42,25 @@ def electricity_deduplicated(electricity: DataFrame) -> DataFrame:
     return deduplicated_readings(electricity)
 
 
+def clean_electricity_load(electricity: DataFrame) -> DataFrame:
+    """One row per physical reading, with its room in one spelling and its fault, if any.
+
+    Deliveries that differ only in the spelling of the room or in their
+    arrival are one reading: ``received_at`` is the earliest, ``copies`` their
+    number. ``fault`` is 'timestamp' without a time or with that of a reset
+    clock (before 1971), 'power' for a power that cannot be true, else null.
+    """
+    # Copies with one spelling merge before any label is looked at.
+    merged = electricity.groupBy(*READING_IDENTITY).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+    identity = [c if c != "area" else "room" for c in READING_IDENTITY]
+    fault = (F.when(F.coalesce(F.year("timestamp") < 1971, F.lit(True)), "timestamp")
+             .when(~usable_power("power"), "power"))
+    return (merged.withColumn("room", room_label("area")).groupBy(*identity)
+            .agg(F.min("received_at").alias("received_at"), F.sum("copies").alias("copies"))
+            .withColumn("fault", fault))
+
+
 def electricity_quality_report(electricity: DataFrame) -> DataFrame:
     """Counts of missing, invalid and repeated readings, in one row.
 

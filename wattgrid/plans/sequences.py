@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattgrid.functions.time import utc_wall_clock, wall_date
+from wattgrid.functions.time import floor_hour, utc_wall_clock, wall_date
 
 _HOUR = "INTERVAL 1 HOUR"
 
@@ -89,6 +89,42 @@ def appliance_runs(electricity: DataFrame, on_watts: float = 5.0) -> DataFrame:
             .drop("_whole", "_run"))
 
 
+def time_weighted_hourly_power(electricity: DataFrame) -> DataFrame:
+    """Each plug's mean power per clock hour, every power weighted by the time it held.
+
+    A power holds until the plug's next reading, but at most an hour; what it
+    holds beyond the start of a clock hour counts there. Of several readings
+    at one time, the highest counts. Readings without a time or finite power
+    are left out. Columns: device_id, hour, mean_power, covered_seconds.
+
+    Readings are ordered within one device and day. Those of a day's first
+    hour are also shown to the day before, whose last reading may hold until
+    then.
+    """
+    hour = F.expr(_HOUR)
+    day = wall_date("timestamp")
+    days = F.array(day, F.when(wall_date(F.col("timestamp") - hour) < day, F.date_sub(day, 1)))
+    times = (electricity.where(F.col("timestamp").isNotNull() & _finite("power"))
+             .select("device_id", "timestamp", "power", F.explode(F.array_compact(days)).alias("_day"))
+             .repartition("device_id", "_day")
+             .groupBy("device_id", "_day", "timestamp").agg(F.max("power").alias("power")))
+    following = F.lead("timestamp").over(Window.partitionBy("device_id", "_day").orderBy("timestamp"))
+    until = F.least(following, F.col("timestamp") + hour)
+    begins = floor_hour("timestamp")
+    parts = F.array(*(F.struct(at.alias("hour"), _seconds(end - start).alias("seconds")) for at, start, end in (
+        (begins, F.col("timestamp"), F.least("_until", begins + hour)), (begins + hour, begins + hour, F.col("_until")))))
+    return (times.withColumn("_until", until).where(F.col("_day") == day)
+            .select("device_id", "power", F.inline(parts)).where("seconds > 0")
+            .groupBy("device_id", "hour")
+            .agg((F.sum(F.col("power") * F.col("seconds")) / F.sum("seconds")).alias("mean_power"),
+                 F.sum("seconds").alias("covered_seconds")))
+
+
+def _seconds(interval: Column) -> Column:
+    """An interval between wall-clock times in seconds, microseconds included."""
+    return interval.cast("interval second").cast("decimal(18, 6)").cast("double")
+
+
 def device_outages(electricity: DataFrame, climate: DataFrame, devices: DataFrame) -> DataFrame:
     """Silences of over an hour between two readings of a registered plug or climate sensor.
 
@@ -110,7 +146,7 @@ def device_outages(electricity: DataFrame, climate: DataFrame, devices: DataFram
              .withColumn("_after", F.lead(time).over(within))
              .where(before.isNull() | F.col("_after").isNull() | (time > before + F.expr(_HOUR))))
     across = Window.partitionBy("device_id").orderBy("silent_until", F.col("silent_from").asc_nulls_first())
-    silence = (time - before).cast("interval second").cast("decimal(18, 6)").cast("double")
+    silence = _seconds(time - before)
     return (edges.withColumn("silent_from", F.coalesce(before, F.lag(time).over(across)))
             .where(time > before + F.expr(_HOUR))
             .select("device_id", "friendly_name", "silent_from", "silent_until", silence.alias("seconds")))

@@ -22,15 +22,21 @@ from wattgrid.plans import (
     assets,
     clusters,
     fleet,
+    forecast,
+    levels,
+    occupancy,
     power,
     profiles,
     quality,
+    rooms,
     samples,
     sequences,
+    silences,
 )
 from wattgrid.session import new_work_dir
 from wattgrid.sources import keys as K
 from wattgrid.sources.folder import folder_sources, read_source, warehouse
+from wattgrid.sources.partitions import cut_lineage
 from wattgrid.sources.store import TableStore
 
 WAREHOUSE_SETTING = "wattgrid.warehouse.dir"
@@ -348,3 +354,63 @@ def appliance_runs(spark: SparkSession, folder: str) -> DataFrame:
 def device_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Silences of over an hour between readings of registered plugs and climate sensors."""
     return sequences.device_outages(_e(spark, folder), _c(spark, folder), _d(spark, folder))
+
+
+def time_weighted_hourly_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plug's mean power per clock hour, every power weighted by the time it held."""
+    return sequences.time_weighted_hourly_power(_e(spark, folder))
+
+
+def device_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each plug from which nothing arrived for over an hour."""
+    hours = silences.reporting_hours(_e(spark, folder))
+    return silences.silence_alerts(hours, hours.agg(F.max("last")).first()[0])
+
+
+# -- rooms, levels and forecasts -------------------------------------------
+
+def occupancy_at_power_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the room of each power reading was occupied, by its last motion report."""
+    return occupancy.occupancy_at_power_reading(_e(spark, folder), _m(spark, folder))
+
+
+def appliances_on_in_empty_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Times at which an appliance was running while its room was empty."""
+    return occupancy.appliances_on_in_empty_rooms(_e(spark, folder), _m(spark, folder), _d(spark, folder))
+
+
+def daily_room_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Power, energy, climate and occupancy per date and room, however its label was typed."""
+    return rooms.daily_room_summary(_e(spark, folder), _c(spark, folder), _m(spark, folder))
+
+
+def activity_power_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of dates with one level of power per plug, and of intensity per wearable."""
+    return levels.activity_power_change_points(_e(spark, folder), _a(spark, folder))
+
+
+def hourly_power_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plug's hourly power on the last seven dates, forecast from earlier dates."""
+    return forecast.hourly_power_forecast(_e(spark, folder))
+
+
+# -- stored summaries and clean readings -----------------------------------
+
+def active_devices_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of active devices per hour; count those of days, weeks and months from it."""
+    store = warehouse_store(spark)
+    store.publish(fleet.hourly_active_devices({
+        "electricity": _e(spark, folder),
+        "temperature_humidity": _c(spark, folder),
+        "motion_sensor": _m(spark, folder),
+    }), K.HOURLY_ACTIVE_DEVICES, check=None)
+    return fleet.active_devices(store.read(spark, K.HOURLY_ACTIVE_DEVICES))
+
+
+def clean_electricity_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean readings and, apart from them, faulty ones with their fault; return both."""
+    store = warehouse_store(spark)
+    readings = cut_lineage(quality.clean_electricity_load(_e(spark, folder)))
+    store.publish(readings.where("fault is null"), K.CLEAN_ELECTRICITY, check=None)
+    store.publish(readings.where("fault is not null"), K.FAULTY_ELECTRICITY, check=None)
+    return store.read(spark, K.CLEAN_ELECTRICITY).unionByName(store.read(spark, K.FAULTY_ELECTRICITY))

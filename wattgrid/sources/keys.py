@@ -39,6 +39,9 @@ SOURCE_KEYS = [f"{HOME}/raw/{name}" for name in RAW_HOME_TABLES] + [ACTIVITY_SAM
 # Derived tables.
 POWER_BY_AREA_AND_DATE = f"{HOME}/bronze/power_by_area_and_date"
 POWER_AND_ACTIVITY_BY_MINUTE = f"{HOME}/silver/power_and_activity_by_minute"
+CLEAN_ELECTRICITY = f"{HOME}/silver/clean_electricity"
+FAULTY_ELECTRICITY = f"{HOME}/silver/faulty_electricity"
+HOURLY_ACTIVE_DEVICES = f"{HOME}/silver/hourly_active_devices"
 
 
 @dataclass(frozen=True)
