@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("electricity", "activity_sample", "temperature_humidity", "motion_sensor",
-          "zigbee_devices")
+          "zigbee_devices", "activity_sync")
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                        "wattgrid", "plans")

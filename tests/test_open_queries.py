@@ -8,12 +8,14 @@ import os
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from wattgrid.plans.anomalies import power_anomaly_scores
 from wattgrid.plans.clusters import daily_load_clusters
-from wattgrid.plans.samples import latest_samples
-from wattgrid.sources.schemas import ACTIVITY_SCHEMA
+from wattgrid.plans.samples import latest_samples, sync_order
+from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ACTIVITY_SYNC_SCHEMA
 from wattgrid.streaming import read_upserted, upsert_activity_samples
-from pyspark.sql import functions as F
+from wattgrid.streaming.continuous import read_synced, upsert_synced_samples
 
 T = dt.datetime
 DDL = "timestamp timestamp_ntz, area string, power double, device_id bigint"
@@ -117,6 +119,25 @@ def test_sample_order_ignores_file_times(spark, scratch):
     assert [r.RAW_INTENSITY for r in got.collect()] == [3]
 
 
+def test_order_of_deliveries_does_not_matter(spark, scratch):
+    base, rows = T(2025, 1, 1, 8), []
+    for i in range(60):                     # made-up samples: minutes synced again, some twice in one sync
+        rows.append((base + dt.timedelta(minutes=i % 9, seconds=i % 2), 1, 1, i * 7 % 50, i, 1, 70,
+                     base + dt.timedelta(days=i * 5 % 7)))
+    rows += [(None, 2, 2, 5, 1, 0, 0, base)] * 2
+    results = []
+    for name, order in (("a", rows), ("b", rows[::-1])):
+        for k in range(3):
+            (spark.createDataFrame(order[k::3], ACTIVITY_SYNC_SCHEMA).coalesce(1)
+             .write.parquet(f"{scratch}/{name}/in/{k}"))
+            upsert_synced_samples(spark, f"{scratch}/{name}/in/*", f"{scratch}/{name}/t", f"{scratch}/{name}/c")
+        results.append(sorted(map(str, read_synced(spark, f"{scratch}/{name}/t").collect())))
+    whole = spark.createDataFrame(rows, ACTIVITY_SYNC_SCHEMA)
+    latest = latest_samples(whole, sync_order(), F.monotonically_increasing_id())
+    assert results[0] == results[1] == sorted(map(str, latest.collect()))
+    assert len(results[0]) == 9 + 2
+
+
 def test_daily_steps_count_each_minute_once(spark, medium_dir):
     import pyarrow.parquet as pq
 
@@ -124,9 +145,11 @@ def test_daily_steps_count_each_minute_once(spark, medium_dir):
 
     got = {(r.date, r.USER_ID): (r.devices, r.minutes, r.steps)
            for r in runs.daily_steps_by_wearer(spark, medium_dir).collect()}
-    table = pq.read_table(f"{medium_dir}/activity_sample.parquet").to_pylist()
+    table = pq.read_table(f"{medium_dir}/activity_sync.parquet").to_pylist()
+    values = ("SYNCED_AT", "RAW_INTENSITY", "STEPS", "RAW_KIND", "HEART_RATE", "USER_ID", "TIMESTAMP")
+    table.sort(key=lambda row: [(row[c] is not None, row[c] if row[c] is not None else 0) for c in values])
     latest = {}
-    for i, row in enumerate(table):        # file order is arrival order: later rows win
+    for i, row in enumerate(table):        # the latest sync wins, then the greater values
         ts = row["TIMESTAMP"]
         minute = ts.replace(second=0, microsecond=0) if ts is not None else None
         latest[(row["DEVICE_ID"], minute, None if ts is not None else i)] = row

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattgrid.functions.rooms import room_label
 from wattgrid.functions.time import floor_hour, utc_wall_clock, wall_date
 
 _HOUR = "INTERVAL 1 HOUR"
@@ -89,6 +90,34 @@ def appliance_runs(electricity: DataFrame, on_watts: float = 5.0) -> DataFrame:
             .drop("_whole", "_run"))
 
 
+def appliance_use_sequences(electricity: DataFrame, devices: DataFrame, least_days: int = 3,
+                            least_share: float = 0.2) -> DataFrame:
+    """Appliances that follow one another: switched on next in the same room, within an hour, on many days.
+
+    Runs are those of :func:`appliance_runs`, rooms those of the registry. A
+    pair counts once a day, and is a habit from ``least_days`` days and
+    ``least_share`` of the days on which its first appliance was used at all.
+    Each run is only compared with the next one in its room that day.
+    Columns: room, first_device, then_device, days, share, mean_seconds (from
+    one switching on to the other).
+    """
+    rooms = devices.select("device_id", room_label("area").alias("room"))
+    used = (appliance_runs(electricity).select("device_id", "started").join(rooms, "device_id")
+            .withColumn("date", wall_date("started")))
+    within = Window.partitionBy("room", "date").orderBy("started", "device_id")
+    pairs = (used.withColumn("then_device", F.lead("device_id").over(within))
+             .withColumn("_wait", F.lead("started").over(within) - F.col("started"))
+             .where(F.col("then_device").isNotNull() & (F.col("then_device") != F.col("device_id"))
+                    & (F.col("_wait") <= F.expr(_HOUR)))
+             .groupBy("room", "device_id", "then_device").agg(
+                 F.countDistinct("date").alias("days"), F.avg(_seconds(F.col("_wait"))).alias("mean_seconds")))
+    days_used = used.groupBy("device_id").agg(F.countDistinct("date").alias("_used"))
+    share = F.col("days") / F.col("_used")
+    return (pairs.join(days_used, "device_id").where((F.col("days") >= least_days) & (share >= least_share))
+            .select("room", F.col("device_id").alias("first_device"), "then_device", "days", share.alias("share"),
+                    "mean_seconds"))
+
+
 def time_weighted_hourly_power(electricity: DataFrame) -> DataFrame:
     """Each plug's mean power per clock hour, every power weighted by the time it held.
 

@@ -319,15 +319,15 @@ def daily_load_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_sample_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The last-delivered sample per wearable and minute, in file and row order."""
-    df = read_source(spark, folder, "activity_sample")
-    return samples.latest_samples(df, samples.file_arrival_order())
+    """The last-synced sample per wearable and minute."""
+    df = read_source(spark, folder, "activity_sync")
+    return samples.latest_samples(df, samples.sync_order(), samples.file_arrival_order())
 
 
 def daily_steps_by_wearer(spark: SparkSession, folder: str) -> DataFrame:
-    """Steps per wearer and day, re-synced minutes counted once (latest delivery wins)."""
-    df = read_source(spark, folder, "activity_sample")
-    return samples.daily_steps_by_wearer(df, samples.file_arrival_order())
+    """Steps per wearer and day, re-synced minutes counted once (the latest sync wins)."""
+    df = read_source(spark, folder, "activity_sync")
+    return samples.daily_steps_by_wearer(df, samples.sync_order(), samples.file_arrival_order())
 
 
 def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,6 +361,11 @@ def time_weighted_hourly_power(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.time_weighted_hourly_power(_e(spark, folder))
 
 
+def appliance_use_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Appliances of a room that are habitually switched on one after another."""
+    return sequences.appliance_use_sequences(_e(spark, folder), _d(spark, folder))
+
+
 def device_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each plug from which nothing arrived for over an hour."""
     hours = silences.reporting_hours(_e(spark, folder))

@@ -17,6 +17,7 @@ from wattgrid.sources.store import TableStore
 FLAT_FILES = {
     K.ELECTRICITY: "electricity.parquet",
     K.ACTIVITY_SAMPLE: "activity_sample.parquet",
+    K.ACTIVITY_SYNC: "activity_sync.parquet",
     K.TEMPERATURE_HUMIDITY: "temperature_humidity.parquet",
     K.MOTION_SENSOR: "motion_sensor.parquet",
     K.ZIGBEE_DEVICES: "zigbee_devices.parquet",
@@ -26,6 +27,7 @@ FLAT_FILES = {
 SHORT_NAMES = {
     "electricity": K.ELECTRICITY,
     "activity_sample": K.ACTIVITY_SAMPLE,
+    "activity_sync": K.ACTIVITY_SYNC,
     "temperature_humidity": K.TEMPERATURE_HUMIDITY,
     "motion_sensor": K.MOTION_SENSOR,
     "zigbee_devices": K.ZIGBEE_DEVICES,

@@ -34,6 +34,8 @@ MOTION_SENSOR = f"{HOME}/raw/motion-sensor"
 ZIGBEE_DEVICES = f"{HOME}/raw/zigbee-devices"
 ACTIVITY_SAMPLE = f"{WEARABLE}/bronze/huami_extended_activity_sample"
 
+ACTIVITY_SYNC = f"{WEARABLE}/bronze/activity_sync"
+
 SOURCE_KEYS = [f"{HOME}/raw/{name}" for name in RAW_HOME_TABLES] + [ACTIVITY_SAMPLE]
 
 # Derived tables.

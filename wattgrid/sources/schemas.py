@@ -47,6 +47,9 @@ CLIMATE_SCHEMA = T.StructType([
     T.StructField("linkquality", T.IntegerType()),
 ])
 
+# Samples as each sync delivered them, with its time.
+ACTIVITY_SYNC_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("SYNCED_AT", T.TimestampNTZType())])
+
 MOTION_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),
     T.StructField("area", T.StringType()),

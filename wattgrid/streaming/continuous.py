@@ -16,6 +16,8 @@
   the same rows again.
 * ``upsert_activity_samples``: one stored wearable sample per device and
   minute, a re-synced sample replacing the one stored before it.
+* ``upsert_synced_samples``: the same where samples carry the time of their
+  sync, which then decides, however late a sync is delivered.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from pyspark.sql import types as T
 from wattgrid.functions.time import wall_date
 from wattgrid.operators.dedup import keep_earliest
 from wattgrid.plans.power import READING_IDENTITY
-from wattgrid.plans.samples import KEY, ORIGIN, file_arrival_order, keyed_samples
-from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ELECTRICITY_SCHEMA
+from wattgrid.plans.samples import KEY, ORIGIN, file_arrival_order, keyed_samples, sync_order
+from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ACTIVITY_SYNC_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.sources.versions import (
     distinct_values,
     read_current,
@@ -213,3 +215,39 @@ def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``upsert_activity_samples``."""
     return (read_current(spark, table_path, UPSERTED_SCHEMA)
             .select("minute", *ACTIVITY_SCHEMA.fieldNames()))
+
+
+SYNCED_SCHEMA = T.StructType(
+    [T.StructField("minute", T.TimestampNTZType())] + ACTIVITY_SYNC_SCHEMA.fields
+    + [T.StructField(ORIGIN, T.StringType()), T.StructField(DAY, T.DateType())])
+
+
+def upsert_synced_samples(spark: SparkSession, source_path: str, table_path: str,
+                          checkpoint: str, available_now: bool = True) -> None:
+    """Keep ``table_path`` holding the last-synced sample per device and minute (see ``sync_order``).
+
+    A batch is compared with the stored samples of the days it touches, and
+    only those days are written anew. Neither the order of deliveries nor
+    running a batch again changes the table.
+    """
+    stream = read_appended(spark, source_path, ACTIVITY_SYNC_SCHEMA).select(
+        "*", file_arrival_order().alias("_place"))
+    columns = SYNCED_SCHEMA.fieldNames()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = keyed_samples(batch, sync_order(), F.col("_place")).withColumn(DAY, wall_date("minute")).persist()
+        try:
+            days = distinct_values(fresh, DAY)
+            both = read_current(spark, table_path, SYNCED_SCHEMA, DAY, days).unionByName(fresh.select(*columns))
+            latest = both.groupBy(*KEY).agg(F.max_by(F.struct(*columns), sync_order()).alias("_sample"))
+            if days:
+                replace_partitions(latest.select("_sample.*"), table_path, [DAY])
+        finally:
+            fresh.unpersist()
+
+    run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
+
+
+def read_synced(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table kept by ``upsert_synced_samples``."""
+    return read_current(spark, table_path, SYNCED_SCHEMA).select("minute", *ACTIVITY_SYNC_SCHEMA.fieldNames())
