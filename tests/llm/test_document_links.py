@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from wattgrid.llm.decontaminate import benchmark_hits
+from wattgrid.llm.lattice import similar_vectors
 from wattgrid.llm.ngram_join import similar_documents
 from wattgrid.llm.repeats import without_repeats
+from wattgrid.llm.warc import archived_pages
 
 SCHEMA = "doc_id long, text string, blocks int, levels int"
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -104,6 +106,23 @@ def test_benchmark_passages(spark, docs):
     assert {r.n_hit for r in benchmark_hits(docs, table.limit(0), window).collect()} == {0}
 
 
+def test_repeated_ids(spark, scratch):
+    """Of rows that repeat an id, the greatest counts alone."""
+    copy = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, copy), (1, "a"), (1, copy), (2, copy), (3, None), (3, None), (3, "b"), (None, "c"), (None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = spark.createDataFrame([(1, copy), (2, copy), (3, "b"), (None, "d")], docs.schema)
+    items = spark.createDataFrame([(7, copy)], "item_id long, text string")
+    for job in (similar_documents, lambda d: without_repeats(d, 9), lambda d: benchmark_hits(d, items, 9)):
+        got, expected = (sorted(map(str, job(table).where("doc_id is not null").collect())) for table in (docs, once))
+        assert got == expected and len(got) == 3
+    vectors = spark.createDataFrame([(1, [1.0, 2.0]), (1, [0.0, 9.0]), (1, [1.0, 2.0]), (2, [2.0, 4.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, similar_vectors(vectors).collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+    pages = spark.createDataFrame([(1, "u", "x" * 200), (1, "u", "y"), (1, "a", "z"), (2, "u", "y")], "page_id long, url string, html string")
+    got = {r.page_id: (r.payload_bytes, r.record_type) for r in archived_pages(pages, f"{scratch}/archive").collect()}
+    assert got == {1: (1, "response"), 2: (1, "response")}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert similar_documents(none).count() == 0

@@ -94,6 +94,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def one_row_per_id(rows: DataFrame, row_id: str) -> DataFrame:
+    """``rows`` with distinct ids: of rows that repeat an id, the one with the greatest other columns stays.
+
+    Ids alone are counted first, so tables without repeats are not shuffled.
+    """
+    repeated = stored(rows.groupBy(row_id).count().where("count > 1").select(F.struct(row_id).alias("repeated")),
+                      "repeated_ids")
+    if repeated.isEmpty():
+        return rows
+    same = F.struct(row_id) == F.col("repeated")        # null ids are equal, too
+    others = [c for c in rows.columns if c != row_id]
+    greatest = F.max(F.struct(*others)).alias("greatest")
+    once = rows.join(repeated, same, "left_semi").groupBy(row_id).agg(greatest).select(row_id, "greatest.*")
+    return rows.join(repeated, same, "left_anti").unionByName(once)
+
+
 def rows_of(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns of ``df``, under the names an operator works with."""
     return df.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))

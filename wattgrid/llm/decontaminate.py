@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import rows_of, stored
+from wattgrid.llm.batches import one_row_per_id, rows_of, stored
 
 # ASCII characters that part words, once A-Z are in lower case.
 SEPARATORS = "".join(chr(i) for i in range(128) if chr(i) not in string.ascii_lowercase + string.digits)
@@ -38,10 +38,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
     ``items`` (distinct ids of the items found, as strings in order).
 
     Null and empty texts have no words, on either side. Items may repeat;
-    one without an id marks words but is not listed. Document ids must be
-    distinct; other columns are ignored.
+    one without an id marks words but is not listed. Of documents that repeat
+    an id, only that with the greatest text counts. Other columns are ignored.
     """
     docs, items = rows_of(docs, doc_id=doc_id, text=text), rows_of(items, item_id=item_id, text=text)
+    docs = one_row_per_id(docs, "doc_id")
     windows = stored(_windows(items, window), "windows")
     sizes = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect()]
     counts = stored(docs.select("doc_id", F.size(item_words("text")).cast("long").alias("n_words")), "words")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import block_pairs, rows_of, runs, stored
+from wattgrid.llm.batches import block_pairs, one_row_per_id, rows_of, runs, stored
 from wattgrid.llm.components import connected_components
 from wattgrid.llm.e8 import SHORTEST, nearest
 from wattgrid.llm.words import mix, multipliers
@@ -33,18 +33,19 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     """Link vectors whose cosine, in double precision, is at least ``least``.
 
     ``width`` is the size of a cell in standard deviations of a projected
-    coordinate. With the defaults a pair at cosine 0.9 meets in some table
-    with a probability of about 0.98, closer pairs almost surely. Smaller
-    cells suit more vectors; they need more ``tables``.
+    coordinate. With the defaults a pair at cosine 0.9 meets in one table
+    with a probability of about 0.6, and so in some table almost surely.
+    Smaller cells suit more vectors; they need more ``tables``.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links,
     itself included) and ``kept`` (whether that is its own). Vectors that
     are null, zero, or hold null or non-finite components link with nothing,
-    all others with vectors of their own length. Ids must be integers and
-    distinct.
+    all others with vectors of their own length. Ids must be integers; of
+    rows that repeat one, only that with the greatest vector counts.
     """
     rows = rows_of(vectors, vec_id=vec_id, vector=vector).withColumn("vec_id", F.col("vec_id").cast("long"))
+    rows = one_row_per_id(rows, "vec_id")
     kind = "float" if rows.schema["vector"].dataType.elementType.typeName() == "float" else "double"
     numbers = F.col("vector").cast(f"array<{kind}>")
     sound = F.coalesce(F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

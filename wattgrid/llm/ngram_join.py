@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import block_pairs, packed, rows_of, runs, slices, stored
+from wattgrid.llm.batches import block_pairs, one_row_per_id, packed, rows_of, runs, slices, stored
 from wattgrid.llm.components import connected_components
 from wattgrid.llm.sketch import in_blocks, levels_of, window_levels
 from wattgrid.llm.words import mix, split_words, window_hashes
@@ -49,10 +49,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     Returns one row per document: ``doc_id``, ``n_shingles`` (set size) and
     ``component_id`` (smallest ``doc_id`` reachable by links, itself
     included). Null, empty and white-space texts have no n-grams and link
-    with nothing. Ids must be integers and distinct; other columns are
-    ignored. An empty table gives an empty result.
+    with nothing. Ids must be integers; of rows that repeat one, only that
+    with the greatest text counts. Other columns are ignored. An empty table
+    gives an empty result.
     """
     docs = rows_of(docs, doc_id=doc_id, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = one_row_per_id(docs, "doc_id")
     blocks, parts = in_blocks(docs)
     levels = window_levels(blocks, parts, lambda block: _shingles(block.column("text"), size)[0])
     heads = stored(blocks.groupBy("block").cogroup(levels.groupBy("block")).applyInArrow(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.batches import packed, rows_of, stored
+from wattgrid.llm.batches import one_row_per_id, packed, rows_of, stored
 from wattgrid.llm.sketch import in_blocks, levels_of, part_of, window_levels
 from wattgrid.llm.words import Words, split_words, window_hashes
 
@@ -29,10 +29,12 @@ def without_repeats(docs: DataFrame, size: int = 50, text: str = "text", doc_id:
 
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``, the kept words joined by single spaces. Null texts have no
-    words; texts shorter than a window lose none. Ids must be integers and
-    distinct; other columns are ignored.
+    words; texts shorter than a window lose none. Ids must be integers; of
+    rows that repeat one, only that with the greatest text counts. Other
+    columns are ignored.
     """
     docs = rows_of(docs, doc_id=doc_id, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = one_row_per_id(docs, "doc_id")
     blocks, parts = in_blocks(docs)
     by_block = blocks.groupBy("block")
     levels = stored(window_levels(blocks, parts, lambda block: _windows(block, size)[1]), "levels")

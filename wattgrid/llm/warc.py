@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.llm.batches import one_row_per_id
+
 END = "\r\n\r\n"
 FILE_BYTES = 16 << 20
 RECORDS = ("record_id string, record_type string, url string, refers_to string, payload_digest string, "
@@ -31,13 +33,15 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     The payload is the page's ``html`` in UTF-8, empty for null. Of pages
     with equal payloads of at least ``least_revisit`` bytes, the one with the
     smallest id is stored; the others become revisit records that refer to
-    it. Ids must be integers and distinct. Blocks of more than
+    it. Ids must be integers; of pages that repeat one, only that with the
+    greatest URL, then payload, is written. Blocks of more than
     ``segment_bytes`` are split into continuation records. All records carry
     the same ``date``, by default the current time.
     """
     date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
                          F.coalesce(F.col(html), F.lit("")).alias("html"))
+    pages = one_row_per_id(pages, "page_id")
     sums = pages.select("page_id", F.octet_length("html").alias("size"), F.sha2("html", 256).alias("digest"))
     large = sums.where(F.col("size") >= least_revisit)
     firsts = (large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("many"))
