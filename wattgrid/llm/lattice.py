@@ -1,16 +1,20 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Each table projects the unit vectors onto eight random directions and takes
-the nearest point of the E8 lattice as their cell. Every vector also goes to
-the neighbouring cells whose borders are closest, and vectors that meet in a
-cell are compared by their cosine. Links are then counted within the
-components found, so a pair that no table brought together still counts when
-other links connect it. Vectors of different lengths have no cosine; each
-length has cells of its own.
+Each table projects the unit vectors onto two sets of eight random directions
+and takes the nearest points of the E8 lattice as their cell. Every vector
+also goes to the neighbouring cells whose borders are closest. Cells shrink
+and tables are added as the number of vectors grows, so that a cell holds
+about as many unrelated vectors at any size. What goes to the cells is an id
+and 64 signs of further projections; only vectors whose signs resemble
+another's in their cell are fetched and compared by their cosine. Links are
+then counted within the components found, so a pair that no table brought
+together still counts when other links connect it. Vectors of different
+lengths have no cosine; each length has cells of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,16 +30,19 @@ from wattgrid.llm.words import mix, multipliers
 
 # Vectors compared with each other in one task; fuller cells are split.
 BLOCK_VECTORS = 512
+# Unrelated vectors that one meets in a cell, on average.
+STRANGERS = 64
+# Lattice points that make up a cell.
+POINTS = 2
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, probes: int = 2, width: float = 1.6,
+def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, probes: int = 5,
                     vector: str = "embedding", vec_id: str = "vec_id", seed: int = 0) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``least``.
 
-    ``width`` is the size of a cell in standard deviations of a projected
-    coordinate. With the defaults a pair at cosine 0.9 meets in one table
-    with a probability of about 0.6, and so in some table almost surely.
-    Smaller cells suit more vectors; they need more ``tables``.
+    ``recall`` is the share of pairs at just that cosine that are to meet in
+    some table; closer pairs meet more often. ``probes`` is the number of
+    neighbouring cells that each vector also goes to.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links,
@@ -56,12 +63,18 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
     same = ["key_a", "key_b"]
     single = stored(rows.where("vector is not null").groupBy(*same).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
-    cells = single.select("first", "vector").mapInArrow(
-        lambda batches: _cells(batches, tables, probes, width, seed), f"cell long, first long, vector array<{kind}>")
-    cells = stored(cells, "cells")
-    full = cells.groupBy("cell").count().where("count > 1").select(
+    width = cell_width(single.count(), probes)
+    tables = tables_needed(width, probes, least, recall)
+    cells = stored(single.select("first", "vector").mapInArrow(
+        lambda batches: _cells(batches, tables, probes, width, seed), "cell long, first long, signs long"), "cells")
+    full = cells.groupBy("cell").count().where(F.col("count") > BLOCK_VECTORS).select(
         "cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    edges = (block_pairs(cells.join(full, "cell"), "cell", "first").select("task", "first", "vector")
+    dealt = cells.join(full, "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    most = _most_signs(least)
+    alike = (block_pairs(dealt, "cell", "first").select("task", "first", "signs")
+             .repartition("task").sortWithinPartitions("task")
+             .mapInArrow(lambda batches: _alike(batches, most), "task long, first long").distinct())
+    edges = (alike.join(single.select("first", "vector"), "first")
              .repartition("task").sortWithinPartitions("task")
              .mapInArrow(lambda batches: _edges(batches, least), "a long, b long"))
     components = stored(connected_components(edges).withColumnRenamed("id", "first"), "components")
@@ -81,6 +94,34 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 10, pr
         (component == F.col("vec_id")).alias("kept"))
 
 
+def cell_width(vectors: int, probes: int) -> float:
+    """The size of cells, in standard deviations of a projected coordinate, that suits a number of vectors.
+
+    A lattice cell has volume one, so the chance that two unrelated vectors
+    share a given cell falls with the width to the power of its dimensions.
+    """
+    share = STRANGERS / (max(vectors, 1) * (1 + probes))
+    return math.sqrt(4 * math.pi) * share ** (1 / (8 * POINTS))
+
+
+def tables_needed(width: float, probes: int, least: float, recall: float) -> int:
+    """How many tables let a share ``recall`` of pairs at cosine ``least`` meet, tried on random pairs."""
+    random = np.random.default_rng(0)
+    pairs = 1 << 14
+    a, b = random.normal(size=(2, pairs, 8 * POINTS))
+    b = least * a + math.sqrt(max(1 - least * least, 0)) * b
+    a, b = (np.stack(_cell_hashes(x / width, probes), 1) for x in (a, b))
+    met = sum((a == b[:, k:k + 1]).any(1) for k in range(b.shape[1])) > 0
+    share = min(max(met.mean(), 1 / pairs), 1 - 1 / pairs)
+    return max(math.ceil(math.log(1 - recall) / math.log(1 - share)), 1)
+
+
+def _most_signs(least: float) -> int:
+    """How many of 64 signs may differ at cosine ``least``: the mean and four standard deviations."""
+    share = math.acos(min(max(least, -1.0), 1.0)) / math.pi
+    return math.ceil(64 * share + 4 * math.sqrt(64 * share * (1 - share)))
+
+
 def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
     """The rows of each vector length."""
     lengths = np.asarray(pc.list_value_length(rows.column("vector")))
@@ -98,27 +139,74 @@ def _units(column: pa.Array) -> np.ndarray:
     return out / np.sqrt((out * out).sum(1, keepdims=True))
 
 
+def _cell_hashes(x: np.ndarray, probes: int) -> list[np.ndarray]:
+    """Hashes of the cell of each row of ``x`` and of the ``probes`` cells whose borders are closest to it."""
+    by = multipliers(8 * POINTS, 0).reshape(POINTS, 8)
+    sets = np.split(x, POINTS, 1)
+    points = [nearest(part) for part in sets]
+    own = sum((p.astype(np.int64).view(np.uint64) * by[k]).sum(1) for k, p in enumerate(points))
+    border = np.concatenate([(part - p / 2) @ SHORTEST.T for part, p in zip(sets, points)], 1)
+    steps = np.concatenate([(SHORTEST.astype(np.int64).view(np.uint64) * m).sum(1) for m in by])
+    closest = np.argpartition(-border, probes, 1)[:, :probes].T
+    return [mix(own), *(mix(own + steps[k]) for k in closest)]
+
+
+def _directions(random: np.random.Generator, length: int, count: int) -> np.ndarray:
+    """Random directions as columns, orthogonal as far as the vectors' length allows."""
+    found = np.linalg.qr(random.normal(size=(length, count)))[0]
+    return np.pad(found, ((0, 0), (0, count - found.shape[1])))     # shorter vectors keep all their coordinates
+
+
 def _cells(batches: Iterator[pa.RecordBatch], tables: int, probes: int, width: float,
            seed: int) -> Iterator[pa.RecordBatch]:
-    by = multipliers(8, seed)
     for batch in (part for whole in batches for part in _by_length(whole)):
         units = _units(batch.column("vector"))
-        own = mix(np.array([units.shape[1]], np.uint64))
+        length = units.shape[1]
+        own = mix(np.array([length], np.uint64))
         random = np.random.default_rng(seed)
-        found = []
+        signs = np.packbits(units @ random.normal(size=(length, 64)) > 0, axis=1).view(np.int64).ravel()
         for table in range(tables):
-            directions = np.linalg.qr(random.normal(size=(units.shape[1], 8)))[0]
-            if directions.shape[1] < 8:     # shorter vectors keep all their coordinates
-                directions = np.pad(directions, ((0, 0), (0, 8 - directions.shape[1])))
-            x = units @ directions * (np.sqrt(units.shape[1]) / width)
-            point = nearest(x)
-            border = (x - point / 2) @ SHORTEST.T
-            cells = [point] + [point + SHORTEST[k] for k in np.argpartition(-border, probes, 1)[:, :probes].T]
-            for cell in cells:
-                found.append(mix((cell.astype(np.int64).view(np.uint64) * by).sum(1) + own + np.uint64(table)))
-        for cell in found:
-            yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), batch.column("first"),
-                                              batch.column("vector")], ["cell", "first", "vector"])
+            x = units @ _directions(random, length, 8 * POINTS) * (math.sqrt(length) / width)
+            for cell in _cell_hashes(x, probes):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(cell + own + np.uint64(table)).view(np.int64)), batch.column("first"), pa.array(signs)],
+                    ["cell", "first", "signs"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Vectors whose signs differ from another's in their task at no more than ``most`` places.
+
+    The tasks are renamed after the vectors left in them, so that equal sets
+    found in several tables become one.
+    """
+    held = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        held = np.concatenate([held, rows], 1)
+        whole = np.searchsorted(held[0], held[0, -1]) if held.shape[1] else 0     # the last task may go on
+        yield from _alike_in(held[:, :whole], most)
+        held = held[:, whole:]
+    yield from _alike_in(held, most)
+
+
+def _alike_in(rows: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    task, first, signs = rows
+    near = np.zeros(len(task), bool)
+    at, step = np.arange(len(task)), 1
+    while True:     # each row against the one ``step`` places on, while that is in the same task
+        at = at[at + step < len(task)]
+        at = at[task[at] == task[at + step]]
+        if not len(at):
+            break
+        close = at[(np.bitwise_count((signs[at] ^ signs[at + step]).view(np.uint64)) <= most) & (first[at] != first[at + step])]
+        near[close] = near[close + step] = True
+        step += 1
+    if near.any():
+        task, first = task[near], first[near]
+        starts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+        name = np.add.reduceat(mix(first.view(np.uint64)), starts)
+        name = np.repeat(name, np.diff(np.append(starts, len(task))))
+        yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(first)], ["task", "first"])
 
 
 def _edges(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
