@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 
@@ -130,6 +131,22 @@ def test_dedup_stream_keeps_earliest_arrival_across_batches(spark, scratch):
     assert len(got) == len(rows) - 2
 
 
+def test_dedup_stream_shuffles_a_batch_once(spark, scratch, monkeypatch):
+    """One shuffle brings copies together and rows to their partitions."""
+    rows, write, shuffles = electricity_rows(), versions.write_version, []
+
+    def counted(df, path, partition_by=(), gather=True):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(len(re.findall(r"(?<!Broadcast)Exchange ", plan)) + gather)
+        return write(df, path, partition_by, gather)
+
+    monkeypatch.setattr(versions, "write_version", counted)
+    for i, part in enumerate([rows[:6], rows[:8]]):
+        deliver(spark, part, ELECTRICITY_SCHEMA, f"{scratch}/in", i)
+        deduplicate_electricity(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/ckpt")
+    assert shuffles == [1, 1]
+
+
 def test_bounded_batches_give_the_same_profile(spark, scratch):
     rows = electricity_rows()
     incoming = f"{scratch}/in"

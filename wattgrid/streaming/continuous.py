@@ -22,7 +22,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,7 @@ from wattgrid.plans.samples import KEY, ORIGIN, file_arrival_order, keyed_sample
 from wattgrid.sources.schemas import ACTIVITY_SCHEMA, ACTIVITY_SYNC_SCHEMA, ELECTRICITY_SCHEMA
 from wattgrid.sources.versions import (
     distinct_values,
+    merge_into_partitions,
     read_current,
     read_version,
     replace_partitions,
@@ -119,9 +120,8 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
                             checkpoint: str, available_now: bool = True) -> None:
     """Keep ``table_path`` holding each electricity reading once, earliest arrival kept.
 
-    Each batch is reduced to its distinct readings (earliest ``received_at``
-    per reading) and compared with the stored readings of the days it
-    touches, written by earlier batches:
+    Each batch is put together with the stored readings of the days it
+    touches, written by earlier batches, and grouped by reading:
 
     * readings not stored yet go to the batch's own ``(day, batch)``
       partitions;
@@ -132,50 +132,35 @@ def deduplicate_electricity(spark: SparkSession, source_path: str, table_path: s
     Both become visible at once. A replayed batch ignores its own partitions
     in the comparison and so writes exactly what its first attempt wrote.
     Partitions of earlier batches are merged as they grow in number.
+
+    Readings are dealt to tasks by time, so copies meet and each task holds few
+    days: one shuffle serves both the comparison and the partitioned write.
     """
     identity = list(READING_IDENTITY)
-    reading = F.struct(*identity).alias("_reading")
-    columns = DEDUPLICATED_SCHEMA.fieldNames()
+    stored_at, stored_batch = F.col("_stored_at"), F.col("_stored_batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = (keep_earliest(batch, identity, "received_at")
-                 .withColumn(DAY, wall_date("timestamp")).persist())
-        held = [fresh]
-        try:
-            days = distinct_values(fresh, DAY)
-            stored = (read_current(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
-                      .where(F.col(BATCH) != F.lit(batch_id)))
-            compared = (fresh.select("*", reading)
-                        .join(stored.select(reading, F.col("received_at").alias("_stored_at"),
-                                            F.col(BATCH).alias("_stored_batch")),
-                              "_reading", "left").persist())
-            held.append(compared)
-            rows = (compared.where(F.col("_stored_batch").isNull())
-                    .withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns))
-            earlier = (compared.where(F.col("received_at") < F.col("_stored_at"))
-                       .select("_reading", F.col("received_at").alias("_earlier"),
-                               F.struct(F.col(DAY), F.col("_stored_batch").alias(BATCH))
-                               .alias("_place")))
-            if not earlier.isEmpty():
-                rows = rows.unionByName(_corrected(stored, earlier, reading).select(*columns))
-            replace_partitions(rows, table_path, [DAY, BATCH])
-            merge_old_batches(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days, batch_id)
-        finally:
-            for df in held:
-                df.unpersist()
+        days = distinct_values(batch.select(wall_date("timestamp").alias(DAY)), DAY)
+        stored = (read_current(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days)
+                  .where(F.col(BATCH) != F.lit(batch_id))
+                  .select(*identity, F.col("received_at").alias("_stored_at"), F.col(BATCH).alias("_stored_batch")))
+        readings = (batch.select(*identity, "received_at").unionByName(stored, allowMissingColumns=True)
+                    .repartitionByRange("timestamp", "device_id", "linkquality")
+                    .groupBy(*identity)
+                    .agg(F.min("received_at").alias("received_at"), F.min(stored_at).alias("_stored_at"),
+                         F.max(stored_batch).alias("_stored_batch"), F.max(stored_batch.isNull()).alias("_arrived")))
+        changed = (readings.where(F.col("_arrived") & (stored_batch.isNull() | (F.col("received_at") < stored_at)))
+                   .withColumn(DAY, wall_date("timestamp"))
+                   .withColumn(BATCH, F.coalesce(stored_batch, F.lit(batch_id).cast("long"))))
+        merge_into_partitions(changed.select(*DEDUPLICATED_SCHEMA.fieldNames()), table_path, [DAY, BATCH],
+                              DEDUPLICATED_SCHEMA,
+                              lambda rows: keep_earliest(rows, [*identity, DAY, BATCH], "received_at"))
+        merge_old_batches(spark, table_path, DEDUPLICATED_SCHEMA, DAY, days, batch_id)
 
     stream = read_appended(spark, source_path, ELECTRICITY_SCHEMA)
     run_until_idle(lambda: start_batches(stream, apply, checkpoint, "append", available_now))
 
 
-def _corrected(stored: DataFrame, earlier: DataFrame, reading: Column) -> DataFrame:
-    """All rows of the partitions that hold a reading of ``earlier``, with its arrival times."""
-    return (stored.select("*", reading, F.struct(DAY, BATCH).alias("_place"))
-            .join(earlier.select("_place").distinct(), "_place", "left_semi")
-            .join(earlier.select("_reading", "_earlier"), "_reading", "left")
-            .withColumn("received_at", F.coalesce("_earlier", "received_at")))
-
-
 def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``deduplicate_electricity``, columns as in the source."""
     return (read_current(spark, table_path, DEDUPLICATED_SCHEMA)
