@@ -58,10 +58,13 @@ def appliance_runs(electricity: DataFrame, on_watts: float = 5.0) -> DataFrame:
     ended, readings, mean_power, peak_power.
     """
     times = (electricity.where(F.col("timestamp").isNotNull() & _finite("power"))
-             .select("device_id", wall_date("timestamp").alias("_day"), "timestamp", "power")
-             .repartition("device_id", "_day")
-             .groupBy("device_id", "_day", "timestamp").agg(F.max("power").alias("power")))
-    within = Window.partitionBy("device_id", "_day").orderBy("timestamp")
+             .select("device_id", wall_date("timestamp").alias("_day"), "timestamp", "power"))
+    # Sorted once, the highest power of a time comes last: no table of all times is built in memory.
+    day = Window.partitionBy("device_id", "_day")
+    following = F.lead("timestamp").over(day.orderBy("timestamp", "power"))
+    times = (times.withColumn("_following", following)
+             .where(F.col("_following").isNull() | (F.col("_following") > F.col("timestamp"))).drop("_following"))
+    within = day.orderBy("timestamp")
     on = F.col("power") >= F.lit(on_watts)
     follows = ((F.lag("power").over(within) >= F.lit(on_watts))
                & (F.col("timestamp") <= F.lag("timestamp").over(within) + F.expr(_HOUR)))
