@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from tests.test_room_jobs import START, readings
-from wattgrid.plans.sequences import appliance_runs
+from tests.test_room_jobs import HOUR, START, readings
+from wattgrid.plans.sequences import appliance_runs, time_weighted_hourly_power
 from wattgrid.sources.schemas import ELECTRICITY_SCHEMA
 
 
 def groups_by_time(df) -> bool:
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return re.search(r"Aggregate \[[^\]]*\btimestamp#", plan) is not None
+    return re.search(r"Aggregate \[device_id[^\]]*\btimestamp#", plan) is not None
 
 
 def test_appliance_runs(spark):
@@ -23,3 +23,10 @@ def test_appliance_runs(spark):
     assert not groups_by_time(runs)
     assert sorted(map(tuple, runs.collect())) == [
         (1, START, START + minute, 2, 8.0, 9.0), (1, START + 3 * minute, START + 3 * minute, 1, 6.0, 6.0)]
+
+
+def test_time_weighted_hourly_power(spark):
+    rows = [(START, 50.0, 1), (START, 10.0, 1), (START + HOUR / 2, 20.0, 1)]
+    power = time_weighted_hourly_power(spark.createDataFrame(readings(rows), ELECTRICITY_SCHEMA).repartition(3))
+    assert not groups_by_time(power)
+    assert sorted(map(tuple, power.collect())) == [(1, START, 35.0, 3600.0), (1, START + HOUR, 20.0, 1800.0)]

@@ -131,16 +131,15 @@ def time_weighted_hourly_power(electricity: DataFrame) -> DataFrame:
 
     Readings are ordered within one device and day. Those of a day's first
     hour are also shown to the day before, whose last reading may hold until
-    then.
+    then. Of readings at one time the highest comes last, so the others hold
+    for no time and drop out.
     """
     hour = F.expr(_HOUR)
     day = wall_date("timestamp")
     days = F.array(day, F.when(wall_date(F.col("timestamp") - hour) < day, F.date_sub(day, 1)))
     times = (electricity.where(F.col("timestamp").isNotNull() & _finite("power"))
-             .select("device_id", "timestamp", "power", F.explode(F.array_compact(days)).alias("_day"))
-             .repartition("device_id", "_day")
-             .groupBy("device_id", "_day", "timestamp").agg(F.max("power").alias("power")))
-    following = F.lead("timestamp").over(Window.partitionBy("device_id", "_day").orderBy("timestamp"))
+             .select("device_id", "timestamp", "power", F.explode(F.array_compact(days)).alias("_day")))
+    following = F.lead("timestamp").over(Window.partitionBy("device_id", "_day").orderBy("timestamp", "power"))
     until = F.least(following, F.col("timestamp") + hour)
     begins = floor_hour("timestamp")
     parts = F.array(*(F.struct(at.alias("hour"), _seconds(end - start).alias("seconds")) for at, start, end in (
