@@ -6,9 +6,12 @@ import datetime as dt
 import re
 
 from tests.test_room_jobs import HOUR, START, readings
+from wattgrid.plans.occupancy import appliances_on_in_empty_rooms
 from wattgrid.plans.sequences import appliance_runs, time_weighted_hourly_power
 from wattgrid.sources.schemas import ELECTRICITY_SCHEMA
 
+DEVICES = "device_id long, area string"
+
 
 def groups_by_time(df) -> bool:
     plan = df._jdf.queryExecution().optimizedPlan().toString()
@@ -30,3 +33,12 @@ def test_time_weighted_hourly_power(spark):
     power = time_weighted_hourly_power(spark.createDataFrame(readings(rows), ELECTRICITY_SCHEMA).repartition(3))
     assert not groups_by_time(power)
     assert sorted(map(tuple, power.collect())) == [(1, START, 35.0, 3600.0), (1, START + HOUR, 20.0, 1800.0)]
+
+
+def test_appliances_on_in_empty_rooms(spark):
+    electricity = spark.createDataFrame(readings([(START, 50.0, 1), (START + HOUR, 50.0, 1)]), ELECTRICITY_SCHEMA)
+    motion = spark.createDataFrame([(START, "x", False), (START + HOUR / 2, "x", True)],
+                                   "timestamp timestamp_ntz, area string, occupancy boolean")
+    alone = appliances_on_in_empty_rooms(electricity, motion, spark.createDataFrame([(1, "X ")], DEVICES))
+    assert not groups_by_time(alone)
+    assert [tuple(r) for r in alone.collect()] == [(1, "x", START, START, START + HOUR / 2, 50.0)]
