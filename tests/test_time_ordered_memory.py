@@ -7,7 +7,7 @@ import re
 
 from tests.test_room_jobs import HOUR, START, readings
 from wattgrid.plans.occupancy import appliances_on_in_empty_rooms
-from wattgrid.plans.sequences import appliance_runs, time_weighted_hourly_power
+from wattgrid.plans.sequences import appliance_runs, appliance_use_sequences, time_weighted_hourly_power
 from wattgrid.sources.schemas import ELECTRICITY_SCHEMA
 
 DEVICES = "device_id long, area string"
@@ -42,3 +42,11 @@ def test_appliances_on_in_empty_rooms(spark):
     alone = appliances_on_in_empty_rooms(electricity, motion, spark.createDataFrame([(1, "X ")], DEVICES))
     assert not groups_by_time(alone)
     assert [tuple(r) for r in alone.collect()] == [(1, "x", START, START, START + HOUR / 2, 50.0)]
+
+
+def test_appliance_use_sequences(spark):
+    rows = [(START + 24 * day * HOUR + wait, 50.0, device) for day in range(3) for device, wait in ((1, 0 * HOUR), (2, HOUR / 2))]
+    habits = appliance_use_sequences(spark.createDataFrame(readings(rows), ELECTRICITY_SCHEMA),
+                                     spark.createDataFrame([(1, "X "), (2, "x")], DEVICES))
+    assert not groups_by_time(habits)
+    assert [tuple(r) for r in habits.collect()] == [("x", 1, 2, 3, 1.0, 1800.0)]
