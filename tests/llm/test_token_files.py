@@ -42,6 +42,14 @@ def test_frequent_ids_take_fewer_bits():
     assert 8 * len(data) < 9 * len(ids)
 
 
+def test_blocks_learn_from_each_other():
+    draw = np.random.default_rng(2)
+    ids = draw.permutation(50_000)[draw.geometric(0.002, 1 << 17)]      # entropy 10.4 bits; a block alone tells little
+    data = encode(ids)
+    assert decode(data).tolist() == ids.tolist()
+    assert 8 * len(data) < 11.5 * len(ids)
+
+
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -72,6 +80,13 @@ def test_forgotten_words_are_tokenized_again(coders, monkeypatch):
         assert [x.tolist() for x in by_word(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_many_different_words(coders):
+    whole, by_word = coders
+    texts = [" ".join(f"w{i * 7919 % 99_991:x}{end}" for i in range(a, a + 20_000)) for a, end in ((0, ""), (10_000, ","), (0, ""))]
+    for part in (texts[:1], texts[1:]):
+        assert [x.tolist() for x in by_word(part)] == [whole.encode(t, add_special_tokens=False).ids for t in part]
+
+
 def test_files(spark, scratch):
     from tokenizers import Tokenizer
 

@@ -1,254 +1,199 @@
-"""Adaptive range coding of token ids in independent blocks.
-
-Each block starts from a fresh model. At every id the model offers the id
-that followed the last two ids before (order 2) and the one that followed the
-last id (order 1). Otherwise the id is coded by how often it was so far among
-the ids that neither offer gave (order 0), and a new one by its magnitude, the
-bits below its first as equally likely. The probabilities of these choices
-are the mean of two adaptive distributions, one chosen by how well the offers
-did lately, one by the magnitude of the last id. Blocks are coded side by side, one id of each
-at a time, so that numpy works on whole columns.
+"""Adaptive range coding of token ids.
+
+At every id the model offers the id that followed the last two ids before
+(order 2) and the one that followed the last id (order 1). Otherwise the id is
+coded by how often it was so far among the ids that neither offer gave
+(order 0), and a new one as equally likely as any. The chances of these four
+choices depend on how often in a row the offers were right.
+
+Ids are cut into blocks, which are coded side by side, one id of each at a
+time, so that numpy works on whole columns. All blocks share one model. It
+learns from the ids coded so far in rounds: at first after every step, later
+after up to ``_ROUND`` steps. Within a round nothing changes, so the encoder
+looks up all its ids at once.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 2048        # ids of a block
+BLOCK = 1024        # ids of a block
 MOST_ID = (1 << 20) - 1
-_CHOICES = 24       # 0: order 2, 1: order 1, from 2 on: bit length of a new id, last: order 0
-_KNOWN = _CHOICES - 1
-_BITS = 15          # all probabilities add up to 2 ** _BITS
-_RATE = 5
-_SLOTS = 2048       # remembered successors of a block, by hash
-_VERSION = 3
-_HEAD = "<4sIII"       # mark, version, ids, blocks; then size and checksum of each block
+_TWO, _ONE, _KNOWN, _NEW = range(4)     # choices: order 2, order 1, order 0, an id not met by order 0
+_BITS = 31          # the shares of all ids in an interval add up to 2 ** _BITS
+_ID_BITS = 18       # of these, bits for the shares of ids in order 0 (more if ids are greater)
+_PAIRS = 1 << 18    # remembered successors of two ids, by hash
+_SURE = 3           # an offer's times right in a row are counted up to this
+_ROUND = 32
+_VERSION = 4
+_HEAD = "<4sIIII"       # mark, version, ids, blocks, greatest id; then size and checksum of each block
 _HEAD_BYTES = struct.calcsize(_HEAD)
-_LOW = np.uint64((1 << 32) - 1)
-_16, _32, _56 = np.uint64(16), np.uint64(32), np.uint64(56)
-_BITS_OFF = np.uint64(_BITS)
-_ADD_BYTES = np.uint64(0x0101010101010101)
-_BELOW = np.maximum(np.arange(_CHOICES) - 3, 0)     # bits of an id below its first, by choice
-_BELOW[_KNOWN] = 0
-_AFTER = (np.arange(17) > np.arange(16)[:, None]).astype(np.int16)
+_LOW = np.uint64((1 << 31) - 1)
+_31, _32 = np.uint64(31), np.uint64(32)
 
-# Where each distribution moves when a choice is made; every choice keeps a chance.
-_k = np.arange(_CHOICES + 1)
-_PULL = np.where(_k[None, :] > _k[:-1, None], (1 << _BITS) - _CHOICES + _k[None, :], _k[None, :]).astype(np.int16)
-_EVEN = (_k * ((1 << _BITS) - 1) // _CHOICES).astype(np.int16)
+
+def _shares(counts: np.ndarray, whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ``whole`` in proportion to ``counts``, at least 1 for each: begins and sizes, by the last axis."""
+    n = counts.shape[-1]
+    ends = np.cumsum(counts, -1)
+    ends = np.arange(1, n + 1) + ends * (whole - n) // ends[..., -1:]
+    sizes = np.diff(ends, prepend=0)
+    return ends - sizes, sizes
 
 
 class _Model:
-    """The state of all blocks, one per lane."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.slots = self.lane * _SLOTS
-        self.after_one = np.zeros(lanes * _SLOTS, np.int32)
-        self.after_two = np.zeros(lanes * _SLOTS, np.int32)
-        self.by_luck = np.tile(_EVEN, (lanes * 16, 1))
-        self.by_size = np.tile(_EVEN, (lanes * 32, 1))
-        self.luck = np.zeros(lanes, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.size = np.zeros(lanes, np.int64)
-        self.pair = np.zeros(lanes, np.int64)
-
-    def offer(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predicted ids of order 2 and 1, and the cumulative distribution of the choices."""
-        self.one = self.slots + ((self.last * 40503 >> 4) & (_SLOTS - 1))
-        self.two = self.slots + (self.pair & (_SLOTS - 1))
-        self.row_a, self.row_b = self.lane * 16 + self.luck, self.lane * 32 + self.size
-        self.a, self.b = self.by_luck.take(self.row_a, 0), self.by_size.take(self.row_b, 0)
-        return self.after_two[self.two], self.after_one[self.one], (self.a >> 1) + (self.b >> 1) + (self.a & self.b & 1)
-
-    def learn(self, ids: np.ndarray, choice: np.ndarray, size: np.ndarray) -> None:
-        pull = _PULL.take(choice, 0)
-        self.by_luck[self.row_a] = self.a + ((pull - self.a) >> _RATE)
-        self.by_size[self.row_b] = self.b + ((pull - self.b) >> _RATE)
-        self.after_two[self.two] = ids
-        self.after_one[self.one] = ids
-        self.luck = (self.luck * 4 + np.minimum(choice, 2)) & 15
-        self.pair = (self.last * 31337 + ids * 40503) >> 3
-        self.last, self.size = ids, size
-
-
-class _Counts:
-    """How often each id was coded by order 0; ids are numbered as they come.
-
-    Three levels of sums for each lane: a row holds the sums before each of
-    its 16 parts, and the sum of all.
-    """
-
-    def __init__(self, lanes: int):
-        self.sums = [np.zeros((lanes * rows, 17), np.int16) for rows in (1, BLOCK >> 8, BLOCK >> 4)]
-        self.used = np.zeros(lanes, np.int64)
-
-    def new(self, lane: np.ndarray) -> np.ndarray:
-        number = self.used[lane]
-        self.used[lane] += 1
-        self.count(lane, number)
-        return number
-
-    def total(self, lane: np.ndarray) -> np.ndarray:
-        return self.sums[0][lane, 16].astype(np.uint64)
-
-    def count(self, lane: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add one to a number; returns the sum of the counts before it, and its own, as they were."""
-        before = np.zeros(len(lane), np.int64)
-        for sums, row, part in zip(self.sums, (lane, lane * (BLOCK >> 8) + (number >> 8), lane * (BLOCK >> 4) + (number >> 4)),
-                                   (number >> 8, number >> 4 & 15, number & 15)):
-            old = sums.take(row, 0)
-            at = np.arange(0, 17 * len(lane), 17) + part
-            begin = old.ravel().take(at)
-            own = old.ravel().take(at + 1) - begin
-            before += begin
-            sums[row] = old + _AFTER.take(part, 0)
-        return before.astype(np.uint64), own.astype(np.uint64)
-
-    def find(self, lane: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The number whose counts hold ``place``."""
-        number, place = np.zeros(len(lane), np.int64), place.astype(np.int16)
-        for sums, rows in zip(self.sums, (1, BLOCK >> 8, BLOCK >> 4)):
-            old = sums.take(lane * rows + number, 0)
-            passed = (old[:, 1:] <= place[:, None]).view(np.uint64)
-            part = ((passed[:, 0] + passed[:, 1]) * _ADD_BYTES >> _56).astype(np.int64)
-            place -= old.ravel().take(np.arange(0, 17 * len(lane), 17) + part)
-            number = number * 16 + part
-        return number
-
-
-def _bit_length(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
+    """What the coded ids tell about the next ones."""
+
+    def __init__(self, most: int):
+        self.n = most + 1
+        self.bits = max(_ID_BITS, most.bit_length())
+        self.after_one = np.zeros(self.n, np.int32)     # an id, and in the last two bits how sure it is
+        self.after_two = np.zeros(_PAIRS, np.int32)
+        self.counts = np.zeros(self.n, np.int64)
+        self.choices = np.ones((16, 4), np.int64)       # by how sure both offers are
+        # Shares of ids, first as known, then as new ones, and whose share a place is in.
+        spare = self.bits - most.bit_length()
+        self.begin, self.size = np.zeros(2 * self.n, np.int64), np.full(2 * self.n, 1 << spare)
+        self.begin[self.n:] = np.arange(self.n) << spare
+        self.at = np.zeros(2 << self.bits, np.int32)
+        self.at[1 << self.bits:] = self.n + np.minimum(np.arange(1 << self.bits) >> spare, most)
+        self._share()
+
+    def _share(self) -> None:
+        begin, size = _shares(self.choices, 1 << (_BITS - self.bits))
+        self.choice_at = np.repeat(np.tile(np.arange(4), 16), size.ravel())
+        self.choice_begin, self.choice_size = begin.ravel() << self.bits, size.ravel()
+        known = np.flatnonzero(self.counts)
+        if len(known):
+            self.begin[known], size = _shares(self.counts[known], 1 << self.bits)
+            self.size[known] = size
+            self.at[:1 << self.bits] = np.repeat(known.astype(np.int32), size)
+
+    def offers(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Offers of order 2 and 1, how sure both are, and where the first is remembered."""
+        pair = (before * 40503 + last * 31337) >> 3 & (_PAIRS - 1)
+        two, one = self.after_two.take(pair), self.after_one.take(last)
+        return two >> 2, one >> 2, (two & 3) << 2 | one & 3, pair
+
+    def interval(self, pick: np.ndarray, choice: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and size of an id's share; ``entry`` is its place among the shares of order 0."""
+        size, offered = self.choice_size.take(pick), choice < _KNOWN
+        return (self.choice_begin.take(pick) + np.where(offered, 0, size * self.begin.take(entry)),
+                size * np.where(offered, 1 << self.bits, self.size.take(entry)))
+
+    def look(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A round's ids with their contexts and choices; ``rows`` has the two steps before it, too."""
+        last, ids = rows[1:-1], rows[2:]
+        two, one, sure, pair = self.offers(rows[:-2], last)
+        order_0 = np.where(self.counts.take(ids) > 0, _KNOWN, _NEW)
+        choice = np.where(two == ids, _TWO, np.where(one == ids, _ONE, order_0))
+        return last, pair, ids, two, one, sure, choice
+
+    def learn(self, last: np.ndarray, pair: np.ndarray, ids: np.ndarray, two: np.ndarray, one: np.ndarray,
+              sure: np.ndarray, choice: np.ndarray) -> None:
+        self.after_two[pair] = ids << 2 | np.where(two == ids, np.minimum((sure >> 2) + 1, _SURE), 0)
+        self.after_one[last] = ids << 2 | np.where(one == ids, np.minimum((sure & 3) + 1, _SURE), 0)
+        self.choices += np.bincount((sure << 2 | choice).ravel(), minlength=64).reshape(16, 4)
+        self.counts += np.bincount(ids[choice >= _KNOWN], minlength=self.n)
+        self._share()
+
+
+def _rounds(steps: int) -> Iterator[tuple[int, int]]:
+    a = 0
+    while a < steps:
+        b = min(steps, a + min(_ROUND, a // 4 + 1))
+        yield a, b
+        a = b
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Code ``ids`` (0 to ``MOST_ID``) as blocks, each with its length and checksum."""
-    if len(ids) and (ids.min() < 0 or ids.max() > MOST_ID):
+    most = int(ids.max(initial=0))
+    if len(ids) and (ids.min() < 0 or most > MOST_ID):
         raise ValueError(f"token ids must be from 0 to {MOST_ID}")
     lanes = -(-len(ids) // BLOCK)
     steps = min(BLOCK, len(ids))
-    rows = np.zeros(lanes * BLOCK, np.int32)
-    rows[:len(ids)] = ids
-    rows = np.ascontiguousarray(rows.reshape(lanes, BLOCK).T[:steps])
-    model, lane = _Model(lanes), np.arange(lanes)
-    digits = np.zeros((3 * steps + 8, lanes), np.uint32)     # 16 bits each, and a carry
-    at = np.zeros(lanes, np.int64)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
-
-    def shift() -> None:
-        full = np.flatnonzero(width <= _LOW)
-        while len(full):
-            done = low[full]
-            digits[at[full], full] = done >> _32
-            at[full] += 1
-            low[full] = (done & _LOW) << _16
-            width[full] <<= _16
-            full = full[width[full] <= _LOW]
-
-    counts = _Counts(lanes)
-    names = np.unique(rows + lane * (MOST_ID + 1), return_inverse=True)[1].reshape(rows.shape)
-    numbers = np.full(names.max(initial=0) + 1, -1)
-    for now, name in zip(rows.astype(np.int64), names):
-        size = _bit_length(now)
-        two, one, chances = model.offer()
-        choice = np.where(two == now, 0, np.where(one == now, 1, np.where(numbers[name] >= 0, _KNOWN, size + 2)))
-        begin = chances[lane, choice].astype(np.uint64)
-        width >>= _BITS_OFF
-        low += width * begin
-        width *= chances[lane, choice + 1].astype(np.uint64) - begin
-        shift()
-        below = _BELOW.take(choice)
-        width >>= below.astype(np.uint64)
-        low += width * (now & ((1 << below) - 1)).astype(np.uint64)
-        known, new = np.flatnonzero(choice == _KNOWN), np.flatnonzero((choice > 1) & (choice < _KNOWN))
-        if len(known):
-            number = numbers[name[known]]
-            share = width[known] // counts.total(known)
-            before, own = counts.count(known, number)
-            low[known] += share * before
-            width[known] = share * own
-        numbers[name[new]] = counts.new(new)
-        shift()
-        model.learn(now, choice, size)
-    for _ in range(3):
-        digits[at, lane] = low >> _32
-        low = (low & _LOW) << _16
-        at += 1
-    digits = digits[:at.max(initial=1)]
+    whole = np.zeros(lanes * BLOCK, np.int64)
+    whole[:len(ids)] = ids
+    rows = np.zeros((steps + 2, lanes), np.int64)
+    rows[2:] = whole.reshape(lanes, BLOCK).T[:steps]
+    model = _Model(most)
+    digits = np.zeros((steps + 1) * lanes, np.uint64)       # 32 bits each, and a carry
+    at = np.arange(lanes)
+    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 63, np.uint64)
+    for a, b in _rounds(steps):
+        seen = model.look(rows[a:b + 2])
+        now, sure, choice = seen[2], seen[5], seen[6]
+        begins, sizes = model.interval(sure << 2 | choice, choice, now + model.n * (choice == _NEW))
+        for begin, size in zip(begins.view(np.uint64), sizes.view(np.uint64)):
+            width >>= _31
+            low += width * begin
+            width *= size
+            full = np.flatnonzero(width <= _LOW)
+            done, place = low[full], at[full]
+            digits[place] = done >> _31
+            at[full] = place + lanes
+            low[full] = (done & _LOW) << _32
+            width[full] <<= _32
+        model.learn(*seen)
+    digits[at] = (low + _LOW) >> _31
+    used = at // lanes + 1
+    digits = digits.reshape(steps + 1, lanes)[:used.max(initial=1)]
     for k in range(len(digits) - 1, 0, -1):
-        digits[k - 1] += digits[k] >> _16
-    blocks = [block[:n].tobytes() for n, block in zip(at, np.ascontiguousarray(digits.astype("<u2").T))]
+        digits[k - 1] += digits[k] >> _32
+    blocks = [block[:n].tobytes() for n, block in zip(used, np.ascontiguousarray(digits.astype("<u4").T))]
     table = np.array([(len(b), zlib.crc32(b)) for b in blocks], "<u4").tobytes()
-    return struct.pack(_HEAD, b"WTOK", _VERSION, len(ids), lanes) + table + b"".join(blocks)
+    return struct.pack(_HEAD, b"WTOK", _VERSION, len(ids), lanes, most) + table + b"".join(blocks)
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids that :func:`encode` was given; raises ValueError on damaged data."""
     if len(data) < _HEAD_BYTES:
         raise ValueError("token data is cut short")
-    mark, version, n, lanes = struct.unpack_from(_HEAD, data)
+    mark, version, n, lanes, most = struct.unpack_from(_HEAD, data)
     if (mark, version) != (b"WTOK", _VERSION) or len(data) < _HEAD_BYTES + 8 * lanes:
         raise ValueError("not token data of a known version")
     table = np.frombuffer(data, "<u4", 2 * lanes, _HEAD_BYTES).reshape(-1, 2).astype(np.int64)
     ends = _HEAD_BYTES + 8 * lanes + np.cumsum(table[:, 0])
-    digits = np.zeros((lanes, int(table[:, 0].max(initial=0)) // 2 + 8), np.uint16)
+    digits = np.zeros((lanes, int(table[:, 0].max(initial=0)) // 4 + 3), np.uint32)
     for i, (end, (size, check)) in enumerate(zip(ends.tolist(), table.tolist())):
         block = data[end - size:end]
         if len(block) != size or zlib.crc32(block) != check:
             raise ValueError(f"block {i} of token data is damaged")
-        digits[i, :size // 2] = np.frombuffer(block, "<u2")
-    digits = np.ascontiguousarray(digits.T)
+        digits[i, :size // 4] = np.frombuffer(block, "<u4")
+    # The first 63 bits of each block, and after them 32 at a time.
+    code = digits[:, 0].astype(np.uint64) << _31 | digits[:, 1] >> np.uint32(1)
+    digits = (digits[:, 1:-1] << np.uint32(31) | digits[:, 2:] >> np.uint32(1))
+    at, digits = np.arange(lanes) * digits.shape[1], digits.ravel()
     steps = min(BLOCK, n)
-    model, lane = _Model(lanes), np.arange(lanes)
-    out = np.zeros((steps, lanes), np.int32)
-    at = np.full(lanes, 3)
-    code = np.zeros(lanes, np.uint64)
-    for k in range(3):
-        code = (code << _16) | digits[k]
-    width = np.full(lanes, 1 << 48, np.uint64)
-
-    def shift() -> None:
-        full = np.flatnonzero(width <= _LOW)
-        while len(full):
-            code[full] = (code[full] << _16) | digits[at[full], full]
-            at[full] += 1
-            width[full] <<= _16
-            full = full[width[full] <= _LOW]
-
-    counts, met = _Counts(lanes), np.zeros((lanes, BLOCK), np.int64)
-    for k in range(steps):
-        two, one, chances = model.offer()
-        width >>= _BITS_OFF
-        found = np.minimum(code // width, (1 << _BITS) - 2).astype(np.int16)
-        # Each comparison is a byte of 0 or 1; three words of eight hold those of a lane.
-        passed = (chances[:, 1:] <= found[:, None]).view(np.uint64)
-        choice = ((passed[:, 0] + passed[:, 1] + passed[:, 2]) * _ADD_BYTES >> _56).astype(np.int64)
-        begin = chances[lane, choice].astype(np.uint64)
-        code -= width * begin
-        width *= chances[lane, choice + 1].astype(np.uint64) - begin
-        shift()
-        below = _BELOW.take(choice)
-        width >>= below.astype(np.uint64)
-        rest = code // width
-        code -= rest * width
-        now = np.where(choice > 2, (1 << below) + rest.astype(np.int64), 0)
-        known, new = np.flatnonzero(choice == _KNOWN), np.flatnonzero((choice > 1) & (choice < _KNOWN))
-        if len(known):
-            total = counts.total(known)
-            share = width[known] // total
-            number = counts.find(known, np.minimum(code[known] // share, total - np.uint64(1)))
-            before, own = counts.count(known, number)
-            code[known] -= share * before
-            width[known] = share * own
-            now[known] = met[known, number]
-        met[new, counts.new(new)] = now[new]
-        shift()
-        now = np.where(choice == 0, two, np.where(choice == 1, one, now))
-        out[k] = now
-        model.learn(now, choice, _bit_length(now))
-    whole = np.zeros((lanes, BLOCK), np.int32)
-    whole[:, :steps] = out.T
-    return whole.ravel()[:n]
+    model = _Model(most)
+    rows = np.zeros((steps + 2, lanes), np.int64)
+    width = np.full(lanes, 1 << 63, np.uint64)
+    for a, b in _rounds(steps):
+        for k in range(a, b):
+            two, one, sure, _ = model.offers(rows[k], rows[k + 1])
+            width >>= _31
+            place = (code // width).view(np.int64)
+            choice = model.choice_at.take((sure.astype(np.int64) << (_BITS - model.bits)) + (place >> model.bits))
+            pick = sure << 2 | choice
+            new = choice == _NEW
+            # Numbers below 2 ** 31 are divided exactly by floating point, which is faster.
+            inside = ((place - model.choice_begin.take(pick)) / model.choice_size.take(pick)).astype(np.int64)
+            entry = model.at.take(inside + (new << model.bits))
+            begin, size = model.interval(pick, choice, entry)
+            code -= width * begin.view(np.uint64)
+            width *= size.view(np.uint64)
+            full = np.flatnonzero(width <= _LOW)
+            place = at[full]
+            code[full] = code[full] << _32 | digits[place]
+            at[full] = place + 1
+            width[full] <<= _32
+            rows[k + 2] = np.where(choice == _TWO, two, np.where(choice == _ONE, one, entry - model.n * new))
+        model.learn(*model.look(rows[a:b + 2]))
+    out = np.zeros((lanes, BLOCK), np.int32)
+    out[:, :steps] = rows[2:].T
+    return out.ravel()[:n]

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,58 +21,144 @@ from pyspark.sql import functions as F
 
 from wattgrid.llm.batches import rows_of, slices
 from wattgrid.llm.range_coder import decode, encode
+from wattgrid.llm.words import WHITESPACE, Words, text_bytes
 
 SEGMENT_IDS = 1 << 21
-KNOWN_CHARS = 1 << 23      # a task remembers the ids of that much text
+KNOWN_CHARS = 1 << 24      # a task remembers the ids of that much text
+PIECES = 1 << 18           # looked up at a time
 SEGMENTS = "part long, first long, doc_id array<long>, n_tokens array<int>, data binary"
 
-# A run of white space and the word after it; white space as Unicode has it, which \s extends by four controls.
-_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_SPACE, _WORD, _SIGN, _QUOTE, _WIDE = range(5)      # kinds of bytes; wide: of characters beyond ASCII
+_KINDS = np.array([_WIDE if i > 127 else _WORD if chr(i).isalnum() else _SIGN for i in range(256)], np.uint8)
+_KINDS[list(WHITESPACE)] = _SPACE
+_KINDS[ord("'")] = _QUOTE
+# Neighbours that are never in one token. An apostrophe may belong to the letters after it.
+_PARTED = np.zeros(64, bool)
+for _left, _right in ((_WORD, _SPACE), (_SIGN, _SPACE), (_QUOTE, _SPACE), (_WIDE, _SPACE),
+                      (_WORD, _SIGN), (_WORD, _QUOTE), (_SIGN, _WORD)):
+    _PARTED[_left << 3 | _right] = True
+_WIDE_SPACES = np.array([int.from_bytes(chr(i).encode(), "big") for i in range(128, 0x3001) if chr(i).isspace()])
 
 
-def _pieces(tokenizer: str) -> Callable[[str], list[str]]:
-    """How to cut a text into pieces whose ids, in a row, are the ids of the text.
+def _cuts_by_word(tokenizer: str) -> bool:
+    """Whether the ids of a text are those of its words, in a row.
 
-    Byte-level tokenizers never join a word with the white space after it, so
-    pieces are words. With any other tokenizer a text is one piece.
+    Byte-level tokenizers never join a word with the white space after it.
     """
     parts = json.loads(tokenizer)
     cut = parts.get("pre_tokenizer") or {}
-    by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space", True)
-               and not any(parts.get(k) for k in ("normalizer", "post_processor", "truncation", "padding"))
-               and all(token["special"] for token in parts.get("added_tokens", [])))
-    return _WORDS.findall if by_word else lambda text: [text] if text else []
+    return (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space", True)
+            and not any(parts.get(k) for k in ("normalizer", "post_processor", "truncation", "padding"))
+            and all(token["special"] for token in parts.get("added_tokens", [])))
+
+
+def _piece_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where pieces of UTF-8 ``data`` begin, in which texts begin at ``at``: words with the space before, and signs."""
+    kinds = _KINDS[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = _PARTED[kinds[:-1] << 3 | kinds[1:]]
+    after = np.flatnonzero((kinds[:-1] == _WIDE) & (kinds[1:] == _SPACE)) + 1
+    two = data[after - 2].astype(np.int64) << 8 | data[after - 1]
+    three = data[np.maximum(after - 3, 0)].astype(np.int64) << 16 | two
+    begins[after[np.isin(two, _WIDE_SPACES) | np.isin(three, _WIDE_SPACES)]] = False     # a run of white space stays whole
+    begins[at] = True
+    return np.flatnonzero(begins[:-1])
+
+
+class _KnownIds:
+    """The ids of pieces met before, found by the hash of a piece in a table with open addressing."""
+
+    def __init__(self):
+        self.hashes, self.numbers = np.zeros(1 << 16, np.uint64), np.zeros(1 << 16, np.int32)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)      # piece n has ids ends[n] to ends[n + 1]
+        self.chars = 0
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash, or the free one where it belongs."""
+        last = len(self.hashes) - 1
+        slots = (hashes & np.uint64(last)).astype(np.int64)
+        there = self.hashes[slots]
+        rest = np.flatnonzero((there != hashes) & (there != 0))
+        while len(rest):
+            slots[rest] = (slots[rest] + 1) & last
+            there = self.hashes[slots[rest]]
+            rest = rest[(there != hashes[rest]) & (there != 0)]
+        return slots
+
+    def _place(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        while len(hashes):
+            slots = self.slots(hashes)
+            self.hashes[slots] = hashes
+            placed = self.hashes[slots] == hashes       # of several in one free slot, one stays
+            self.numbers[slots[placed]] = numbers[placed]
+            hashes, numbers = hashes[~placed], numbers[~placed]
+
+    def add(self, hashes: np.ndarray, ids: Iterator[list[int]]) -> None:
+        """Remember the ids of new pieces with distinct hashes."""
+        n = len(self.ends) - 1
+        if 2 * (n + len(hashes)) > len(self.hashes):
+            held = np.flatnonzero(self.hashes)
+            old, numbers = self.hashes[held], self.numbers[held]
+            size = 1 << (4 * (n + len(hashes))).bit_length()
+            self.hashes, self.numbers = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+            self._place(old, numbers)
+        self._place(hashes, np.arange(n, n + len(hashes), dtype=np.int32))
+        new, ends = array("i"), []
+        for own in ids:
+            new.extend(own)
+            ends.append(len(new))
+        self.ends = np.concatenate([self.ends, np.array(ends) + len(self.ids)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(new, np.int32)])
 
 
 def _encoder(tokenizer: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
-    """A function from texts to their ids, which remembers the ids of pieces.
-
-    When it remembers too much, it forgets the pieces that the texts at hand
-    do not hold.
-    """
+    """A function from texts to their ids, which remembers the ids of pieces until they are too many."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_str(tokenizer)
     encoder.encode_special_tokens = True
-    pieces, known, chars = _pieces(tokenizer), {}, 0
-
-    def ids_of(texts: list[str]) -> Iterator[np.ndarray]:
-        nonlocal known, chars
-        cut = [pieces(text) for text in texts]
-        held = set(chain.from_iterable(cut))
-        new = list(held.difference(known))
-        if chars > KNOWN_CHARS:
-            known = {piece: known[piece] for piece in held.intersection(known)}
-            chars = sum(len(piece) + 16 for piece in known)
-        chars += sum(len(piece) + 16 for piece in new)
-        for a in range(0, len(new), 4096):
-            part = new[a:a + 4096]
-            known.update(zip(part, (tuple(x.ids) for x in encoder.encode_batch_fast(part, add_special_tokens=False))))
-        for words in cut:
-            yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
-
-    return ids_of
+    known = _KnownIds()
+
+    def encoded(texts: list[str]) -> Iterator[list[int]]:
+        return (x.ids for a in range(0, len(texts), 256)
+                for x in encoder.encode_batch_fast(texts[a:a + 256], add_special_tokens=False))
+
+    def ids_of_pieces(pieces: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        nonlocal known
+        if known.chars > KNOWN_CHARS:
+            known = _KnownIds()
+        hashes = np.maximum(pieces.hashes(), np.uint64(1))      # 0 marks a free slot
+        slots = known.slots(hashes)
+        new = np.flatnonzero(known.hashes[slots] == 0)
+        if len(new):
+            new = new[np.unique(hashes[new], return_index=True)[1]]
+            data = pieces.data.tobytes()
+            texts = [data[a:b].decode() for a, b in zip(pieces.starts[new].tolist(), pieces.ends[new].tolist())]
+            known.add(hashes[new], encoded(texts))
+            known.chars += sum(map(len, texts)) + 16 * len(texts)
+            slots = known.slots(hashes)
+        numbers = known.numbers[slots]
+        first = known.ends[numbers]
+        sizes = known.ends[numbers + 1] - first
+        ends = np.cumsum(sizes)
+        return known.ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])], sizes
+
+    def ids_by_word(texts: list[str]) -> Iterator[np.ndarray]:
+        data, at = text_bytes(pa.array(texts, pa.large_string()))
+        starts = _piece_starts(data, at)
+        ends = np.append(starts[1:], len(data))
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for a in range(0, len(starts), PIECES):
+            own, to = starts[a:a + PIECES], ends[a:a + PIECES]
+            found = ids_of_pieces(Words(data[own[0]:to[-1]], own - own[0], to - own[0], at))
+            ids.append(found[0])
+            sizes.append(found[1])
+        ids, edges = np.concatenate(ids), np.cumsum(np.concatenate(sizes))[np.searchsorted(starts, at)]
+        return (ids[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()))
+
+    return ids_by_word if _cuts_by_word(tokenizer) else lambda texts: (np.array(x, np.int32) for x in encoded(texts))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text: str = "text",
